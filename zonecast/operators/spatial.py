@@ -119,7 +119,12 @@ def _cell(value: Column, cell_size: float) -> Column:
 
 
 def cell_index(polygons: DataFrame, cell_size: float = settings.CELL_SIZE, key: str = "zip_code") -> DataFrame:
-    """Grid cell table: (cx, cy, key, edges) for cells that can hold an inside point."""
+    """Grid cell table: one row per cell that can hold an inside point.
+
+    Columns: ``cx``, ``cy`` and ``zones``, an array of ``struct<key, edges>``
+    for the polygons whose test needs that cell.  Its size depends only on the
+    polygons and the cell size.
+    """
     edges = polygon_edges(polygons, key)
     most_parts = polygons.select(F.max(F.size("parts"))).first()[0]
     if most_parts is not None and most_parts > 63:
@@ -145,17 +150,23 @@ def cell_index(polygons: DataFrame, cell_size: float = settings.CELL_SIZE, key:
         _cell(F.greatest("x1", "x2"), cell_size).alias("east_cx"),
         F.struct("part", "x1", "y1", "x2", "y2").alias("edge"),
     )
-    return (
+    per_zone = (
         box_cells.join(band_edges, [key, "cy"])
         .where(F.col("east_cx") >= F.col("cx"))
         .groupBy("cx", "cy", key)
         .agg(F.collect_list("edge").alias("edges"))
     )
+    return per_zone.groupBy("cx", "cy").agg(
+        F.sort_array(F.collect_list(F.struct(key, "edges"))).alias("zones")
+    )
 
 
 def cell_table_bytes(cells: DataFrame) -> int:
     """Estimated in-memory size of a cell table, measured with one small aggregate."""
-    row = cells.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("edges")).alias("e")).first()
+    row = cells.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.aggregate("zones", F.lit(0), lambda acc, z: acc + F.size(z["edges"]) + 1)).alias("e"),
+    ).first()
     return int(row["n"] or 0) * _CELL_ROW_BYTES + int(row["e"] or 0) * _EDGE_BYTES
 
 
@@ -185,31 +196,52 @@ def contains(edges: Column, lon: Column, lat: Column) -> Column:
     return (parity != 0) & ~F.exists(edges, on_edge)
 
 
-def assign_to_polygons(
+def match_polygons(
     points: DataFrame,
     polygons: DataFrame,
     lon: str = "pickup_longitude",
     lat: str = "pickup_latitude",
     cell_size: float = settings.CELL_SIZE,
     key: str = "zip_code",
+    out: str = "matched",
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """Pair every point with every polygon that strictly contains it (inner join).
+    """Every point, once, with ``out``: the sorted keys of all polygons strictly containing it.
 
     ``polygons`` needs ``key`` and parsed ``parts`` (see :func:`valid_polygons`).
-    The result keeps all point columns and adds ``key``.  A point in no
-    polygon disappears; a point in two polygons appears twice.
+    Points keep one row each, so unmatched points (empty array) and points in
+    several polygons are found without a shuffle.  The cell table is broadcast
+    when its measured size is within ``broadcast_limit_bytes``; otherwise the
+    join shuffles on the cell, and adaptive execution splits hot cells.
     """
     cells = cell_index(polygons.select(key, "parts"), cell_size, key)
     x, y = F.col(lon), F.col(lat)
+    usable = x.between(-180.0, 180.0) & y.between(-90.0, 90.0)
     located = points.withColumns(
-        {
-            "_cx": F.when(x.between(-180.0, 180.0) & y.between(-90.0, 90.0), _cell(x, cell_size)),
-            "_cy": F.when(x.between(-180.0, 180.0) & y.between(-90.0, 90.0), _cell(y, cell_size)),
-        }
+        {"_cx": F.when(usable, _cell(x, cell_size)), "_cy": F.when(usable, _cell(y, cell_size))}
     )
     right = cells.withColumnsRenamed({"cx": "_cx", "cy": "_cy"})
     if cell_table_bytes(cells) <= broadcast_limit_bytes:
         right = F.broadcast(right)
-    joined = located.join(right, ["_cx", "_cy"])
-    return joined.where(contains(F.col("edges"), x, y)).drop("_cx", "_cy", "edges")
+    joined = located.join(right, ["_cx", "_cy"], "left")
+    inside = F.filter(F.col("zones"), lambda z: contains(z["edges"], x, y))
+    matched = F.coalesce(F.transform(inside, lambda z: z[key]), F.array().cast("array<string>"))
+    return joined.withColumn(out, matched).drop("_cx", "_cy", "zones")
+
+
+def assign_to_polygons(
+    points: DataFrame,
+    polygons: DataFrame,
+    lon: str = "pickup_longitude",
+    lat: str = "pickup_latitude",
+    cell_size: float = settings.CELL_SIZE,
+    key: str = "zip_code",
+    broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """Pair every point with every polygon that strictly contains it (inner join semantics).
+
+    The result keeps all point columns and adds ``key``.  A point in no
+    polygon disappears; a point in two polygons appears twice.
+    """
+    matched = match_polygons(points, polygons, lon, lat, cell_size, key, "_matched", broadcast_limit_bytes)
+    return matched.withColumn(key, F.explode("_matched")).drop("_matched")

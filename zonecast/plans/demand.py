@@ -36,6 +36,17 @@ def state_polygons(zones: DataFrame, state: str = settings.STATE_CODE) -> DataFr
     return spatial.valid_polygons(zones.where(F.col("state_code") == state).select("zip_code", "zip_code_geom"))
 
 
+def assign_points(
+    points: DataFrame,
+    zones: DataFrame,
+    state: str = settings.STATE_CODE,
+    cell_size: float = settings.CELL_SIZE,
+) -> DataFrame:
+    """Trip rows paired with every zone of ``state`` strictly containing the pickup."""
+    picked = points.select("trip_id", "pickup_datetime", "pickup_longitude", "pickup_latitude")
+    return spatial.assign_to_polygons(picked, state_polygons(zones, state), cell_size=cell_size)
+
+
 def assign(
     trip_rows: DataFrame,
     zones: DataFrame,
@@ -45,10 +56,7 @@ def assign(
 ) -> DataFrame:
     """Valid trips of the year paired with every zone of ``state`` strictly containing the pickup."""
     start, end = period(year)
-    points = trips.valid_trips(trip_rows, start, end).select(
-        "trip_id", "pickup_datetime", "pickup_longitude", "pickup_latitude"
-    )
-    return spatial.assign_to_polygons(points, state_polygons(zones, state), cell_size=cell_size)
+    return assign_points(trips.valid_trips(trip_rows, start, end), zones, state, cell_size)
 
 
 def features_from(counts: DataFrame, year: int) -> DataFrame:
