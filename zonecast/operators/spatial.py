@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast import settings
+from zonecast import settings, workspace
 from zonecast.functions import geometry
 
 # Upper bound, in bytes, on the cell table before it is shipped to every executor.
@@ -43,19 +43,12 @@ def parse_polygons(zones: DataFrame, geom_col: str = "zip_code_geom") -> DataFra
     return zones.withColumn("parts", geometry.parse_parts(F.col(geom_col)))
 
 
-def geometry_problems(zones: DataFrame, key: str = "zip_code", geom_col: str = "zip_code_geom") -> DataFrame:
-    """One row per (key, problem) for polygons that cannot serve containment tests.
-
-    Problems: ``unparsable`` (not POLYGON/MULTIPOLYGON with numeric pairs),
-    ``open_ring`` (last point differs from the first), ``short_ring`` (fewer
-    than 4 points) and ``bad_coordinate`` (longitude outside [-180, 180] or
-    latitude outside [-90, 90]).
-    """
-    parsed = parse_polygons(zones.select(key, geom_col), geom_col)
-    rings = F.flatten(F.col("parts"))
+def problem_list(parts: Column) -> Column:
+    """Array of the geometry problems of one parsed polygon (empty when usable)."""
+    rings = F.flatten(parts)
     points = F.flatten(rings)
     checks = F.array(
-        F.when(F.col("parts").isNull(), F.lit("unparsable")),
+        F.when(parts.isNull(), F.lit("unparsable")),
         F.when(
             F.exists(
                 rings,
@@ -76,17 +69,25 @@ def geometry_problems(zones: DataFrame, key: str = "zip_code", geom_col: str = "
             F.lit("bad_coordinate"),
         ),
     )
-    return (
-        parsed.select(key, F.explode(checks).alias("problem"))
-        .where(F.col("problem").isNotNull())
-        .distinct()
-    )
+    return F.filter(checks, lambda c: c.isNotNull())
+
+
+def geometry_problems(zones: DataFrame, key: str = "zip_code", geom_col: str = "zip_code_geom") -> DataFrame:
+    """One row per (key, problem) for polygons that cannot serve containment tests.
+
+    Problems: ``unparsable`` (not POLYGON/MULTIPOLYGON with numeric pairs),
+    ``open_ring`` (last point differs from the first), ``short_ring`` (fewer
+    than 4 points) and ``bad_coordinate`` (longitude outside [-180, 180] or
+    latitude outside [-90, 90]).
+    """
+    parsed = parse_polygons(zones.select(key, geom_col), geom_col)
+    return parsed.select(key, F.explode(problem_list(F.col("parts"))).alias("problem"))
 
 
 def valid_polygons(zones: DataFrame, key: str = "zip_code", geom_col: str = "zip_code_geom") -> DataFrame:
-    """Zones whose geometry passes every check, with ``parts`` parsed."""
-    bad = geometry_problems(zones, key, geom_col).select(key).distinct()
-    return parse_polygons(zones, geom_col).join(F.broadcast(bad), key, "left_anti")
+    """Zones whose geometry passes every check, with ``parts`` parsed (checked row by row)."""
+    parsed = parse_polygons(zones, geom_col)
+    return parsed.where(F.size(problem_list(F.col("parts"))) == 0)
 
 
 def polygon_edges(polygons: DataFrame, key: str = "zip_code") -> DataFrame:
@@ -122,78 +123,111 @@ def cell_index(polygons: DataFrame, cell_size: float = settings.CELL_SIZE, key:
     """Grid cell table: one row per cell that can hold an inside point.
 
     Columns: ``cx``, ``cy`` and ``zones``, an array of ``struct<key, edges>``
-    for the polygons whose test needs that cell.  Its size depends only on the
-    polygons and the cell size.
+    for the polygons whose test needs that cell.  An edge is needed by the
+    cells of its latitude rows that lie between the polygon's western bound
+    and the edge's eastern end, so each edge is expanded straight to those
+    cells; one shuffle then groups them.  The table's size depends only on
+    the polygons and the cell size.
     """
-    edges = polygon_edges(polygons, key)
-    most_parts = polygons.select(F.max(F.size("parts"))).first()[0]
-    if most_parts is not None and most_parts > 63:
-        raise ValueError("polygons with more than 63 parts are not supported")
-
-    boxes = edges.groupBy(key).agg(
-        _cell(F.least(F.min("x1"), F.min("x2")), cell_size).alias("cx0"),
-        _cell(F.greatest(F.max("x1"), F.max("x2")), cell_size).alias("cx1"),
-        _cell(F.least(F.min("y1"), F.min("y2")), cell_size).alias("cy0"),
-        _cell(F.greatest(F.max("y1"), F.max("y2")), cell_size).alias("cy1"),
+    west = polygons.select(
+        key,
+        "parts",
+        _cell(F.array_min(F.transform(F.flatten(F.flatten("parts")), lambda p: p["lon"])), cell_size).alias("cx0"),
     )
-    box_cells = boxes.select(
-        key, "cy0", "cy1", F.explode(F.sequence("cx0", "cx1")).alias("cx")
-    ).select(key, "cx", F.explode(F.sequence("cy0", "cy1")).alias("cy"))
-
-    band_edges = edges.select(
+    edges = polygon_edges(west.select(key, "parts"), key).join(F.broadcast(west.select(key, "cx0")), key)
+    expanded = edges.select(
         key,
+        "cx0",
         F.explode(
-            F.sequence(
-                _cell(F.least("y1", "y2"), cell_size), _cell(F.greatest("y1", "y2"), cell_size)
-            )
+            F.sequence(_cell(F.least("y1", "y2"), cell_size), _cell(F.greatest("y1", "y2"), cell_size))
         ).alias("cy"),
         _cell(F.greatest("x1", "x2"), cell_size).alias("east_cx"),
-        F.struct("part", "x1", "y1", "x2", "y2").alias("edge"),
-    )
+        edge_terms().alias("edge"),
+    ).select(key, "cy", F.explode(F.sequence("cx0", "east_cx")).alias("cx"), "edge")
     per_zone = (
-        box_cells.join(band_edges, [key, "cy"])
-        .where(F.col("east_cx") >= F.col("cx"))
+        expanded.repartition("cx", "cy")
         .groupBy("cx", "cy", key)
         .agg(F.collect_list("edge").alias("edges"))
     )
-    return per_zone.groupBy("cx", "cy").agg(
-        F.sort_array(F.collect_list(F.struct(key, "edges"))).alias("zones")
-    )
+    return per_zone.groupBy("cx", "cy").agg(F.sort_array(F.collect_list(F.struct(key, "edges"))).alias("zones"))
 
 
 def cell_table_bytes(cells: DataFrame) -> int:
-    """Estimated in-memory size of a cell table, measured with one small aggregate."""
+    """Estimated in-memory size of a cell table, measured with one small aggregate.
+
+    Also rejects polygons with more parts than the parity mask can hold.
+    """
     row = cells.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.aggregate("zones", F.lit(0), lambda acc, z: acc + F.size(z["edges"]) + 1)).alias("e"),
+        F.sum(F.aggregate("zones", F.lit(0), lambda acc, z: acc + F.size(F.filter(z["edges"], lambda e: e["bit"].isNull())))).alias("p"),
     ).first()
+    if row["p"]:
+        raise ValueError(f"polygons with more than {MAX_PARTS} parts are not supported")
     return int(row["n"] or 0) * _CELL_ROW_BYTES + int(row["e"] or 0) * _EDGE_BYTES
 
 
+# Parts are tracked as bits of a 64-bit parity mask; one more bit flags a point on an edge.
+MAX_PARTS = 62
+_ON_EDGE = 1 << MAX_PARTS
+
+
+def edge_terms() -> Column:
+    """Per-edge terms precomputed once, so the per-point test is a handful of operations.
+
+    ``sgn`` is +1 for an edge going north and -1 otherwise: a point lies west
+    of a northbound edge (the eastward ray crosses it) when the cross product
+    is positive, and west of a southbound one when it is negative.
+    """
+    x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
+    return F.struct(
+        F.when(F.col("part") < MAX_PARTS, F.pow(F.lit(2.0), F.col("part")).cast("bigint")).alias("bit"),
+        x1.alias("x1"),
+        y1.alias("y1"),
+        (x2 - x1).alias("dx"),
+        (y2 - y1).alias("dy"),
+        F.when(y2 > y1, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("sgn"),
+        F.least(x1, x2).alias("xmin"),
+        F.greatest(x1, x2).alias("xmax"),
+        F.least(y1, y2).alias("ymin"),
+        F.greatest(y1, y2).alias("ymax"),
+    )
+
+
 def contains(edges: Column, lon: Column, lat: Column) -> Column:
-    """True when the point lies strictly inside some part described by ``edges``."""
+    """True when the point lies strictly inside some part described by ``edges``.
 
-    def cross(e: Column) -> Column:
-        return (e["x2"] - e["x1"]) * (lat - e["y1"]) - (e["y2"] - e["y1"]) * (lon - e["x1"])
+    One pass over the edges: a crossed edge flips its part's parity bit, and an
+    edge through the point sets the on-edge flag.  The point is contained when
+    some part's parity is odd and the flag is clear.
+    """
 
-    def on_edge(e: Column) -> Column:
-        return (
-            (cross(e) == 0.0)
-            & lon.between(F.least(e["x1"], e["x2"]), F.greatest(e["x1"], e["x2"]))
-            & lat.between(F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"]))
+    def step(acc: Column, e: Column) -> Column:
+        cross = e["dx"] * (lat - e["y1"]) - e["dy"] * (lon - e["x1"])
+        crossed = (e["ymin"] <= lat) & (lat < e["ymax"]) & (cross * e["sgn"] > 0.0)
+        on_edge = (
+            (cross == 0.0) & (lon >= e["xmin"]) & (lon <= e["xmax"]) & (lat >= e["ymin"]) & (lat <= e["ymax"])
         )
+        return F.when(crossed, acc.bitwiseXOR(e["bit"])).when(on_edge, acc.bitwiseOR(F.lit(_ON_EDGE))).otherwise(acc)
 
-    def crosses(e: Column) -> Column:
-        straddles = (e["y1"] > lat) != (e["y2"] > lat)
-        east = F.when(e["y2"] > e["y1"], cross(e) > 0.0).otherwise(cross(e) < 0.0)
-        return straddles & east
+    mask = F.aggregate(edges, F.lit(0).cast("bigint"), step)
+    return (mask != 0) & (mask.bitwiseAND(F.lit(_ON_EDGE)) == 0)
 
-    parity = F.aggregate(
-        edges,
-        F.lit(0).cast("bigint"),
-        lambda acc, e: F.when(crosses(e), acc.bitwiseXOR(F.pow(F.lit(2.0), e["part"]).cast("bigint"))).otherwise(acc),
-    )
-    return (parity != 0) & ~F.exists(edges, on_edge)
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that has fewer partitions than the cluster has cores.
+
+    A large input already arrives in many splits and is left alone (no
+    shuffle); a small one, such as a single-row-group file, would otherwise
+    run the containment test in one task.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+    except Exception:
+        pass
+    return df
 
 
 def match_polygons(
@@ -214,7 +248,8 @@ def match_polygons(
     when its measured size is within ``broadcast_limit_bytes``; otherwise the
     join shuffles on the cell, and adaptive execution splits hot cells.
     """
-    cells = cell_index(polygons.select(key, "parts"), cell_size, key)
+    cells = workspace.cut_lineage(cell_index(polygons.select(key, "parts"), cell_size, key))
+    points = spread_small_input(points)
     x, y = F.col(lon), F.col(lat)
     usable = x.between(-180.0, 180.0) & y.between(-90.0, 90.0)
     located = points.withColumns(
