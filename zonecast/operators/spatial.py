@@ -85,8 +85,12 @@ def geometry_problems(zones: DataFrame, key: str = "zip_code", geom_col: str = "
 
 
 def valid_polygons(zones: DataFrame, key: str = "zip_code", geom_col: str = "zip_code_geom") -> DataFrame:
-    """Zones whose geometry passes every check, with ``parts`` parsed (checked row by row)."""
-    parsed = parse_polygons(zones, geom_col)
+    """Zones whose geometry passes every check, with ``parts`` parsed (checked row by row).
+
+    A zone table is small but parsing is costly per row, so it is spread
+    over the cluster's cores first.
+    """
+    parsed = parse_polygons(spread_small_input(zones), geom_col)
     return parsed.where(F.size(problem_list(F.col("parts"))) == 0)
 
 
@@ -128,6 +132,12 @@ def cell_index(polygons: DataFrame, cell_size: float = settings.CELL_SIZE, key:
     and the edge's eastern end, so each edge is expanded straight to those
     cells; one shuffle then groups them.  The table's size depends only on
     the polygons and the cell size.
+
+    Each (cell, polygon) pair is then classified once.  When no edge's
+    bounding box reaches the cell, no point of the cell can lie on or across
+    an edge, so the whole cell shares the containment of its centre: it is
+    kept as ``inside`` with no edges, or dropped when the centre is outside.
+    Only cells that an edge touches keep their edges for the per-point test.
     """
     west = polygons.select(
         key,
@@ -149,7 +159,24 @@ def cell_index(polygons: DataFrame, cell_size: float = settings.CELL_SIZE, key:
         .groupBy("cx", "cy", key)
         .agg(F.collect_list("edge").alias("edges"))
     )
-    return per_zone.groupBy("cx", "cy").agg(F.sort_array(F.collect_list(F.struct(key, "edges"))).alias("zones"))
+    cx, cy = F.col("cx"), F.col("cy")
+    touched = F.exists(
+        "edges",
+        lambda e: (_cell(e["xmin"], cell_size) <= cx)
+        & (_cell(e["xmax"], cell_size) >= cx)
+        & (_cell(e["ymin"], cell_size) <= cy)
+        & (_cell(e["ymax"], cell_size) >= cy),
+    )
+    centre_inside = contains(
+        "edges", (cx + F.lit(0.5)) * F.lit(cell_size), (cy + F.lit(0.5)) * F.lit(cell_size)
+    )
+    classified = per_zone.withColumn("touched", touched).where(F.col("touched") | centre_inside)
+    entry = F.struct(
+        key,
+        (~F.col("touched")).alias("inside"),
+        F.when(F.col("touched"), F.col("edges")).otherwise(F.filter("edges", lambda e: F.lit(False))).alias("edges"),
+    )
+    return classified.groupBy("cx", "cy").agg(F.sort_array(F.collect_list(entry)).alias("zones"))
 
 
 def cell_table_bytes(cells: DataFrame) -> int:
@@ -214,6 +241,38 @@ def contains(edges: Column, lon: Column, lat: Column) -> Column:
     return (mask != 0) & (mask.bitwiseAND(F.lit(_ON_EDGE)) == 0)
 
 
+# Cell tables already built in this process: (polygon plan, cell size, key, cells, bytes).
+_BUILT: list[tuple[DataFrame, float, str, DataFrame, int]] = []
+
+
+def indexed_cells(polygons: DataFrame, cell_size: float, key: str = "zip_code") -> tuple[DataFrame, int]:
+    """The checkpointed cell table of ``polygons`` and its estimated size in bytes.
+
+    The table depends only on the polygons, so it is built once per session
+    and polygon plan (compared with ``sameSemantics``) and then reused by
+    every job that joins points to the same polygons.  Call
+    :func:`forget_cell_tables` after replacing polygon files in place.
+    """
+    source = polygons.select(key, "parts")
+    for plan, size, name, cells, nbytes in _BUILT:
+        if (
+            size == cell_size
+            and name == key
+            and plan.sparkSession is source.sparkSession
+            and plan.sameSemantics(source)
+        ):
+            return cells, nbytes
+    cells = workspace.cut_lineage(cell_index(source, cell_size, key))
+    nbytes = cell_table_bytes(cells)
+    _BUILT.append((source, cell_size, key, cells, nbytes))
+    return cells, nbytes
+
+
+def forget_cell_tables() -> None:
+    """Drop the cell tables kept by :func:`indexed_cells`."""
+    _BUILT.clear()
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread an input that has fewer partitions than the cluster has cores.
 
@@ -248,7 +307,7 @@ def match_polygons(
     when its measured size is within ``broadcast_limit_bytes``; otherwise the
     join shuffles on the cell, and adaptive execution splits hot cells.
     """
-    cells = workspace.cut_lineage(cell_index(polygons.select(key, "parts"), cell_size, key))
+    cells, cells_bytes = indexed_cells(polygons, cell_size, key)
     points = spread_small_input(points)
     x, y = F.col(lon), F.col(lat)
     usable = x.between(-180.0, 180.0) & y.between(-90.0, 90.0)
@@ -256,10 +315,10 @@ def match_polygons(
         {"_cx": F.when(usable, _cell(x, cell_size)), "_cy": F.when(usable, _cell(y, cell_size))}
     )
     right = cells.withColumnsRenamed({"cx": "_cx", "cy": "_cy"})
-    if cell_table_bytes(cells) <= broadcast_limit_bytes:
+    if cells_bytes <= broadcast_limit_bytes:
         right = F.broadcast(right)
     joined = located.join(right, ["_cx", "_cy"], "left")
-    inside = F.filter(F.col("zones"), lambda z: contains(z["edges"], x, y))
+    inside = F.filter(F.col("zones"), lambda z: z["inside"] | contains(z["edges"], x, y))
     matched = F.coalesce(F.transform(inside, lambda z: z[key]), F.array().cast("array<string>"))
     return joined.withColumn(out, matched).drop("_cx", "_cy", "zones")
 
