@@ -4,6 +4,11 @@ Counts are aggregated map-side first (partial aggregation), so a hot zone
 holding a large share of all pickups costs no more shuffle than any other: only
 one partial count per zone-hour and task crosses the network.  The panel that
 follows is bounded by zones x hours of the period, not by the number of trips.
+
+The counts feed the panel three times (observed zones, observed hours and the
+counts themselves).  They are written to the shared checkpoint folder once,
+so the trip scan and the spatial join behind them run once, not three times,
+and a lost executor does not send the job back to the raw trips.
 """
 
 from __future__ import annotations
@@ -13,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonecast import workspace
 from zonecast.functions import civil_time
 
 ZONE = "zip_code"
@@ -54,6 +60,7 @@ def zone_hour_grid(counts: DataFrame, start: dt.datetime, end: dt.datetime, zone
     observed ones.  The observed-hour table is bounded by the period length,
     so broadcasting it is safe at any data size.
     """
+    counts = workspace.cut_lineage(counts.select(zone, HOUR))
     hours = observed_hours(counts)
     calendar = observed_zones(counts, zone).select(zone, F.explode(period_hours(start, end)).alias(HOUR))
     grid = calendar.join(F.broadcast(hours), HOUR)
@@ -68,11 +75,12 @@ def dense_counts(counts: DataFrame, start: dt.datetime, end: dt.datetime, zone:
     left join with zero fill and costs one shuffle, hash-partitioned by zone so
     that the per-zone windows that follow need no further exchange.
     """
+    counts = workspace.cut_lineage(counts.select(zone, HOUR, "cnt"))
     hours = observed_hours(counts)
     calendar = observed_zones(counts, zone).select(zone, F.explode(period_hours(start, end)).alias(HOUR))
     grid = calendar.join(F.broadcast(hours), HOUR).select(zone, HOUR, F.lit(0).cast("bigint").alias("cnt"))
     filled = (
-        grid.unionByName(counts.select(zone, HOUR, "cnt"))
+        grid.unionByName(counts)
         .repartition(zone)
         .groupBy(zone, HOUR)
         .agg(F.sum("cnt").cast("bigint").alias("cnt"))

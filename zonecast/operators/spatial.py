@@ -338,4 +338,11 @@ def assign_to_polygons(
     polygon disappears; a point in two polygons appears twice.
     """
     matched = match_polygons(points, polygons, lon, lat, cell_size, key, "_matched", broadcast_limit_bytes)
-    return matched.withColumn(key, F.explode("_matched")).drop("_matched")
+    # A plain explode makes the optimizer add a non-empty check on the match
+    # array below the projection, which would run the containment test twice;
+    # exploding with outer semantics and filtering the generated column does not.
+    return (
+        matched.withColumn(key, F.explode_outer("_matched"))
+        .where(F.col(key).isNotNull())
+        .drop("_matched")
+    )
