@@ -146,12 +146,51 @@ def write_model_table(df: DataFrame, out_dir: str) -> DataFrame:
     return df.sparkSession.read.schema(schemas.MODEL_TABLE).parquet(out_dir)
 
 
+# Model tables written in this process: (session, data_dir, year, station, folder).
+_WRITTEN: list[tuple[SparkSession, str, int, str, str]] = []
+
+
 def model_table(
     spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR, station: str = settings.STATION_ID
 ) -> DataFrame:
     """Build and write the model table of one year; a rerun replaces that year's output."""
     out_dir = workspace.path(spark, "model_table", f"year={year}")
-    return write_model_table(model_table_frame(spark, data_dir, year, station), out_dir)
+    table = write_model_table(model_table_frame(spark, data_dir, year, station), out_dir)
+    # The folder now holds this build only; forget any other build recorded for it.
+    _WRITTEN[:] = [w for w in _WRITTEN if w[4] != out_dir]
+    _WRITTEN.append((spark, data_dir.rstrip("/"), year, station, out_dir))
+    return table
+
+
+def shared_model_table(
+    spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR, station: str = settings.STATION_ID
+) -> DataFrame:
+    """The model table of one year, built by :func:`model_table` at most once per session.
+
+    Forecasting, encoding and hand-off jobs all start from the same two
+    tables; reading the written table instead of rebuilding it keeps the trip
+    scan and the spatial join to one run per year and session.
+    """
+    key = (data_dir.rstrip("/"), year, station)
+    for session, *rest, out_dir in _WRITTEN:
+        if session is spark and tuple(rest) == key:
+            return spark.read.schema(schemas.MODEL_TABLE).parquet(out_dir)
+    return model_table(spark, data_dir, year, station)
+
+
+def shared_holdout(
+    spark: SparkSession,
+    data_dir: str,
+    train_year: int = settings.TRAIN_YEAR,
+    test_year: int = settings.TEST_YEAR,
+    station: str = settings.STATION_ID,
+) -> DataFrame:
+    """Like :func:`period_holdout`, reusing tables already written in this session."""
+    train = shared_model_table(spark, data_dir, train_year, station)
+    test = shared_model_table(spark, data_dir, test_year, station)
+    return train.select(F.lit("train").alias("split"), "*").unionByName(
+        test.select(F.lit("test").alias("split"), "*")
+    )
 
 
 def period_holdout(

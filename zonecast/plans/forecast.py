@@ -1,7 +1,7 @@
 """Forecasting jobs: fill gaps, encode zones, fit on 2015, score on 2016.
 
-The training and test model tables are written first (see
-``demand.period_holdout``), so model fitting reads short-lineage Parquet.
+The training and test model tables are written first, once per session (see
+``demand.shared_holdout``), so model fitting reads short-lineage Parquet.
 Fitting uses MLlib: least squares from the distributed normal equations, and
 a 20-tree random forest grown from distributed histograms.  Only model
 parameters and category lists reach the driver.
@@ -47,20 +47,22 @@ def fill_by_zone(table: DataFrame) -> DataFrame:
 
 def backfill_global(spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR) -> DataFrame:
     """The model table with each NULL taken from the next row below, crossing zones."""
-    return fill_global(demand.model_table(spark, data_dir, year))
+    return fill_global(demand.shared_model_table(spark, data_dir, year))
 
 
 def backfill_by_zone(spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR) -> DataFrame:
     """The model table with each NULL taken from the next row of the same zone."""
-    return fill_by_zone(demand.model_table(spark, data_dir, year))
+    return fill_by_zone(demand.shared_model_table(spark, data_dir, year))
 
 
 def holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Written training and test model tables, each backfilled on its own."""
-    both = demand.period_holdout(spark, data_dir)
+    both = demand.shared_holdout(spark, data_dir)
     train = both.where(F.col("split") == "train").drop("split")
     test = both.where(F.col("split") == "test").drop("split")
-    return fill_global(train), fill_global(test)
+    # Both tables are bounded by zones x hours; fitting reads them several
+    # times, so the backfilled rows are checkpointed once instead of refilled.
+    return workspace.cut_lineage(fill_global(train)), workspace.cut_lineage(fill_global(test))
 
 
 # Encodings -----------------------------------------------------------------
@@ -68,18 +70,18 @@ def holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def zone_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone codes fitted on training zones; zones seen only in the test year get the next codes."""
-    both = demand.period_holdout(spark, data_dir)
+    both = demand.shared_holdout(spark, data_dir)
     return encoding.label_codes(both.where(F.col("split") == "train"), both.where(F.col("split") == "test"))
 
 
 def zone_label_codes_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone codes refitted on each split's own zones, as the original forecaster did."""
-    return encoding.refit_label_codes(demand.period_holdout(spark, data_dir))
+    return encoding.refit_label_codes(demand.shared_holdout(spark, data_dir))
 
 
 def indicator_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names of the one-hot zone columns fitted on training zones, with their slot."""
-    train = demand.model_table(spark, data_dir, settings.TRAIN_YEAR).select("zip_code")
+    train = demand.shared_model_table(spark, data_dir, settings.TRAIN_YEAR).select("zip_code")
     model = encoding.one_hot_pipeline().fit(train)
     names = [(i, n) for i, n in enumerate(encoding.indicator_names(model))]
     return spark.createDataFrame(names, "pos bigint, name string")
@@ -87,7 +89,7 @@ def indicator_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """0/1 indicators over training zones for every holdout row; unseen zones get all zeros."""
-    both = demand.period_holdout(spark, data_dir)
+    both = demand.shared_holdout(spark, data_dir)
     model = encoding.one_hot_pipeline().fit(both.where(F.col("split") == "train").select("zip_code"))
     return encoding.with_indicators(model, both).select(
         "split", "zip_code", "pickup_hour", encoding.indicator_array().alias("indicators")
@@ -141,7 +143,7 @@ NAIVE_PREDICTORS = ["lag_1d_cnt", "lag_7d_cnt", "lag_14d_cnt", "avg_14d_cnt", "a
 
 def naive_lag_score(spark: SparkSession, data_dir: str, year: int = settings.TEST_YEAR) -> DataFrame:
     """Error of using each lag or trailing mean as the forecast, over rows where it exists."""
-    table = demand.model_table(spark, data_dir, year)
+    table = demand.shared_model_table(spark, data_dir, year)
     pairs = ", ".join(f"'{p}', cast(`{p}` as double)" for p in NAIVE_PREDICTORS)
     long = table.selectExpr("cnt", f"stack({len(NAIVE_PREDICTORS)}, {pairs}) as (predictor, p)")
     diff = F.col("cnt") - F.col("p")

@@ -28,12 +28,12 @@ def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_table_csv_export(spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR) -> DataFrame:
     """Write the year's model table as the CSV hand-off and return the file read back."""
     out_dir = workspace.path(spark, "model_table_csv", f"year={year}")
-    handoff.write_model_csv(demand.model_table(spark, data_dir, year), out_dir)
+    handoff.write_model_csv(demand.shared_model_table(spark, data_dir, year), out_dir)
     return handoff.read_model_csv(spark, out_dir, keep_row_number=True)
 
 
 def model_table_csv_import(spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR) -> DataFrame:
     """Round trip: write the CSV to a fresh folder and read it back with declared types."""
     out_dir = workspace.fresh(spark, f"model_table_csv_{year}")
-    handoff.write_model_csv(demand.model_table(spark, data_dir, year), out_dir)
+    handoff.write_model_csv(demand.shared_model_table(spark, data_dir, year), out_dir)
     return handoff.read_model_csv(spark, out_dir)

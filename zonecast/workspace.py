@@ -56,10 +56,14 @@ def fresh(spark: SparkSession, name: str) -> str:
     return path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` to the shared checkpoint folder and return the reloaded frame.
+def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared folder and return it re-read.
 
-    Reliable checkpoints survive executor loss, unlike cached blocks.
+    A written table survives executor loss, unlike cached blocks, and the
+    plan runs once (an eager RDD checkpoint of an unpersisted plan would run
+    it twice: once to count, once to save).  The re-read frame has a short
+    lineage and column statistics for the optimizer.
     """
-    root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    out = fresh(df.sparkSession, name)
+    df.write.parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out)
