@@ -1,10 +1,23 @@
 """Reference SQL (DuckDB dialect) stating what several queries return.
 
-Each entry reads the raw tables as views named ``taxi_trips``, ``zip_areas``
-and ``station_obs`` and computes the query's result with plain SQL, written
-independently of the Spark plans; the tests compare the two.
+Each statement reads the raw tables as views named ``taxi_trips``,
+``zip_areas`` and ``station_obs`` and computes a query's result for the
+default year and station with plain SQL, written independently of the Spark
+plans; the tests compare the two.  The statements live beside each query's
+code; this module only collects them by query name.
 """
 
 from __future__ import annotations
 
-QUERIES: dict[str, str] = {}
+from zonecast.plans import reports, weather
+
+QUERIES: dict[str, str] = {
+    "weather_long": weather.WEATHER_LONG_SQL,
+    "daily_weather_wide": weather.DAILY_WEATHER_WIDE_SQL,
+    "weather_by_position": weather.WEATHER_BY_POSITION_SQL,
+    "station_daily_wide": weather.STATION_DAILY_WIDE_SQL,
+    "weather_gaps": weather.WEATHER_GAPS_SQL,
+    "weather_flagged_values": weather.WEATHER_FLAGGED_VALUES_SQL,
+    "repeated_trip_records": reports.REPEATED_TRIP_RECORDS_SQL,
+    "trip_quarantine": reports.TRIP_QUARANTINE_SQL,
+}

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonecast import settings
+from zonecast import schemas, settings, workspace
 from zonecast.operators import spatial, trips, weather
 from zonecast.plans import demand
 from zonecast.sources import tables
@@ -94,9 +94,15 @@ def zone_activity_summary(spark: SparkSession, data_dir: str, year: int = settin
 
 
 def trip_quarantine(spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR) -> DataFrame:
-    """Trips of the period whose pickup latitude fails the input rule, with the reason."""
+    """Trips of the period whose pickup latitude fails the input rule, with the reason.
+
+    The rows are written to their own table (one folder per year) and read
+    back; the valid rows are the ones the zone assignment keeps.
+    """
     start, end = demand.period(year)
-    return trips.quarantined_trips(tables.read_trips(spark, data_dir), start, end)
+    out_dir = workspace.path(spark, "trip_quarantine", f"year={year}")
+    trips.quarantined_trips(tables.read_trips(spark, data_dir), start, end).write.mode("overwrite").parquet(out_dir)
+    return spark.read.schema(schemas.QUARANTINE).parquet(out_dir)
 
 
 def unmatched_trips(spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR) -> DataFrame:
@@ -159,3 +165,24 @@ def weather_dropped_hours(
     return dense.join(F.broadcast(daily.select("month", "day")), ["month", "day"], "left_anti").select(
         "zip_code", "pickup_hour", "cnt"
     )
+
+
+# Reference SQL (DuckDB) for the default year 2015 over the raw table
+# registered as ``taxi_trips``.  Written independently of the plans above;
+# tests compare the two.
+
+REPEATED_TRIP_RECORDS_SQL = """
+SELECT trip_id, CAST(count(*) AS BIGINT) AS copies
+FROM taxi_trips
+GROUP BY trip_id
+HAVING count(*) >= 2
+"""
+
+TRIP_QUARANTINE_SQL = """
+SELECT trip_id, pickup_datetime, pickup_longitude, pickup_latitude,
+       CASE WHEN pickup_latitude IS NULL THEN 'missing' ELSE 'out_of_range' END AS reason
+FROM taxi_trips
+WHERE pickup_datetime >= TIMESTAMP '2015-01-01 00:00:00'
+  AND pickup_datetime < TIMESTAMP '2015-04-01 00:00:00'
+  AND (pickup_latitude IS NULL OR NOT (pickup_latitude BETWEEN -90 AND 90))
+"""

@@ -66,3 +66,101 @@ def weather_flagged_values(
     return _long(spark, data_dir, year, station).where(F.col("qflag").isNotNull()).select(
         "date", "element", "value", "qflag"
     )
+
+
+# Reference SQL (DuckDB) for the default year 2015 and the city-centre station,
+# over the raw table registered as ``station_obs``.  Written independently of
+# the plans above; tests compare the two.
+
+_STATION_LONG_SQL = """
+SELECT DISTINCT * FROM station_obs
+WHERE id = 'USW00077001'
+  AND element IN ('TMAX', 'TMIN', 'PRCP', 'SNOW', 'SNWD')
+  AND date >= DATE '2015-01-01' AND date < DATE '2015-04-01'
+"""
+
+WEATHER_LONG_SQL = f"""
+WITH long AS ({_STATION_LONG_SQL})
+SELECT CAST(row_number() OVER (ORDER BY date, element) - 1 AS BIGINT) AS pos,
+       CAST(month(date) AS BIGINT) AS month,
+       CAST(day(date) AS BIGINT) AS day,
+       element,
+       value
+FROM long
+"""
+
+DAILY_WEATHER_WIDE_SQL = f"""
+WITH long AS ({_STATION_LONG_SQL}),
+numbered AS (SELECT *, row_number() OVER (ORDER BY date, element) - 1 AS pos FROM long)
+SELECT CAST(max(CASE WHEN element = 'TMAX' THEN pos END) AS BIGINT) AS "index",
+       CAST(month(date) AS BIGINT) AS month,
+       CAST(day(date) AS BIGINT) AS day,
+       max(CASE WHEN element = 'TMAX' THEN value END) AS value,
+       max(CASE WHEN element = 'TMAX' THEN value END) AS TMAX,
+       max(CASE WHEN element = 'TMIN' THEN value END) AS TMIN,
+       max(CASE WHEN element = 'PRCP' THEN value END) AS PRCP,
+       max(CASE WHEN element = 'SNOW' THEN value END) AS SNOW,
+       max(CASE WHEN element = 'SNWD' THEN value END) AS SNWD
+FROM numbered
+GROUP BY date
+HAVING count(CASE WHEN element = 'TMAX' THEN 1 END) > 0
+"""
+
+WEATHER_BY_POSITION_SQL = f"""
+WITH long AS ({_STATION_LONG_SQL}),
+numbered AS (
+  SELECT *,
+         row_number() OVER (ORDER BY date, element) - 1 AS pos,
+         row_number() OVER (PARTITION BY element ORDER BY date) AS n
+  FROM long
+)
+SELECT CAST(t.pos AS BIGINT) AS "index",
+       CAST(month(t.date) AS BIGINT) AS month,
+       CAST(day(t.date) AS BIGINT) AS day,
+       t.value AS value,
+       t.value AS TMAX,
+       tmin.value AS TMIN,
+       prcp.value AS PRCP,
+       snow.value AS SNOW,
+       snwd.value AS SNWD
+FROM numbered t
+LEFT JOIN numbered tmin ON tmin.element = 'TMIN' AND tmin.n = t.n
+LEFT JOIN numbered prcp ON prcp.element = 'PRCP' AND prcp.n = t.n
+LEFT JOIN numbered snow ON snow.element = 'SNOW' AND snow.n = t.n
+LEFT JOIN numbered snwd ON snwd.element = 'SNWD' AND snwd.n = t.n
+WHERE t.element = 'TMAX'
+"""
+
+STATION_DAILY_WIDE_SQL = """
+WITH rows AS (
+  SELECT DISTINCT * FROM station_obs WHERE element IN ('TMAX', 'TMIN', 'PRCP', 'SNOW', 'SNWD')
+)
+SELECT id, date,
+       max(CASE WHEN element = 'TMAX' THEN value END) AS TMAX,
+       max(CASE WHEN element = 'TMIN' THEN value END) AS TMIN,
+       max(CASE WHEN element = 'PRCP' THEN value END) AS PRCP,
+       max(CASE WHEN element = 'SNOW' THEN value END) AS SNOW,
+       max(CASE WHEN element = 'SNWD' THEN value END) AS SNWD,
+       CAST(count(qflag) AS BIGINT) AS flagged
+FROM rows
+GROUP BY id, date
+"""
+
+WEATHER_GAPS_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS date
+  FROM generate_series(TIMESTAMP '2015-01-01', TIMESTAMP '2015-03-31', INTERVAL 1 DAY) AS g(d)
+),
+elements AS (SELECT * FROM (VALUES ('TMAX'), ('TMIN'), ('PRCP'), ('SNOW'), ('SNWD')) AS v(element))
+SELECT days.date, elements.element
+FROM days, elements
+WHERE NOT EXISTS (
+  SELECT 1 FROM station_obs s
+  WHERE s.id = 'USW00077001' AND s.date = days.date AND s.element = elements.element
+)
+"""
+
+WEATHER_FLAGGED_VALUES_SQL = f"""
+WITH long AS ({_STATION_LONG_SQL})
+SELECT date, element, value, qflag FROM long WHERE qflag IS NOT NULL
+"""

@@ -123,3 +123,14 @@ ZONE_CODES = StructType(
         StructField("seen", BooleanType()),
     ]
 )
+
+# Trips set aside by the latitude rule, with the reason.
+QUARANTINE = StructType(
+    [
+        StructField("trip_id", LongType()),
+        StructField("pickup_datetime", TimestampNTZType()),
+        StructField("pickup_longitude", DoubleType()),
+        StructField("pickup_latitude", DoubleType()),
+        StructField("reason", StringType()),
+    ]
+)

@@ -51,19 +51,16 @@ def ingest_trips(
     out_dir: str,
     quarantine_dir: str,
     periods: Sequence[tuple[dt.datetime, dt.datetime]],
-    files_per_day: int = 4,
 ) -> None:
     """Write usable trips partitioned by civil pickup date, and failing rows to quarantine.
 
-    Rows are spread over ``files_per_day`` writers per date by a hash of the
-    trip id, so a day holding a large share of all trips is split across
-    tasks, and each task writes few files.
+    Rows are rebalanced on the date before writing: each task then writes one
+    date's files only, and adaptive execution splits a date larger than the
+    advisory partition size over several tasks and merges small dates, so
+    file sizes follow the data instead of a fixed writer count.
     """
     good, bad = split_trips(raw, periods)
-    spread = F.pmod(F.xxhash64("trip_id"), F.lit(files_per_day))
-    laid_out = good.withColumn(DATE_PARTITION, F.to_date("pickup_datetime")).repartition(
-        DATE_PARTITION, spread
-    )
+    laid_out = good.withColumn(DATE_PARTITION, F.to_date("pickup_datetime")).hint("rebalance", DATE_PARTITION)
     _write_partitioned(laid_out, out_dir, [DATE_PARTITION])
     bad.write.mode("overwrite").parquet(quarantine_dir)
 
