@@ -6,9 +6,20 @@ import os
 import duckdb
 import pytest
 
-from zonecast.plans import reference_sql, reports, weather
+from zonecast.plans import demand, reference_sql, reports, weather
 
 PLANS = {
+    "trip_zone_assignment": demand.trip_zone_assignment,
+    "hourly_demand": demand.hourly_demand,
+    "observed_hours": demand.observed_hours,
+    "observed_zones": demand.observed_zones,
+    "daily_zone_demand": reports.daily_zone_demand,
+    "zone_share": reports.zone_share,
+    "zone_activity_summary": reports.zone_activity_summary,
+    "peak_hour_per_zone": reports.peak_hour_per_zone,
+    "multi_zone_trips": reports.multi_zone_trips,
+    "unmatched_trips": reports.unmatched_trips,
+    "year_over_year_zone_demand": reports.year_over_year_zone_demand,
     "weather_long": weather.weather_long,
     "daily_weather_wide": weather.daily_weather_wide,
     "weather_by_position": weather.weather_by_position,

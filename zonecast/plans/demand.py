@@ -215,3 +215,93 @@ def panel_preview(spark: SparkSession, data_dir: str, year: int = settings.TRAIN
     return top.select(
         (F.row_number().over(in_order) - 1).cast("int").alias("pos"), *schemas.MODEL_TABLE_COLUMNS
     )
+
+
+# Reference SQL (DuckDB) for the default year 2015 over the raw tables
+# registered as ``taxi_trips`` and ``zip_areas``.  It tests every edge of every
+# NY polygon whose bounding box holds the point, with no grid, and is written
+# independently of the plans above; tests compare the two.  Containment is the
+# library's rule: inside some part by an eastward ray (half-open in latitude,
+# sign of the cross product), and on no edge.
+
+NY_ZONE_EDGES_SQL = """
+WITH zones AS (
+  SELECT zip_code, regexp_replace(zip_code_geom, '^\\s*[A-Za-z]+\\s*', '') AS body
+  FROM zip_areas WHERE state_code = 'NY'
+),
+parts AS (
+  SELECT zip_code, p.part, p.text
+  FROM zones,
+       LATERAL (SELECT generate_subscripts(s, 1) AS part, unnest(s) AS text
+                FROM (SELECT regexp_split_to_array(body, '\\)\\s*\\)\\s*,\\s*\\(\\s*\\(') AS s)) AS p
+),
+rings AS (
+  SELECT zip_code, part, unnest(list_filter(regexp_extract_all(text, '[^()]+'), lambda r: regexp_matches(r, '[0-9]'))) AS ring
+  FROM parts
+),
+points AS (
+  SELECT zip_code, part, ring_id,
+         list_transform(string_split(trim(ring), ','), lambda p: regexp_split_to_array(trim(p), '\\s+')) AS pts
+  FROM (SELECT *, row_number() OVER () AS ring_id FROM rings)
+)
+SELECT zip_code, part,
+       CAST(pts[i][1] AS DOUBLE) AS x1, CAST(pts[i][2] AS DOUBLE) AS y1,
+       CAST(pts[i + 1][1] AS DOUBLE) AS x2, CAST(pts[i + 1][2] AS DOUBLE) AS y2
+FROM points, LATERAL (SELECT unnest(range(1, len(pts))) AS i)
+"""
+
+NY_MATCHES_CTES_SQL = f"""
+edges AS ({NY_ZONE_EDGES_SQL}),
+boxes AS (
+  SELECT zip_code, least(min(x1), min(x2)) AS xmin, greatest(max(x1), max(x2)) AS xmax,
+         least(min(y1), min(y2)) AS ymin, greatest(max(y1), max(y2)) AS ymax
+  FROM edges GROUP BY zip_code
+),
+trips AS (
+  SELECT trip_id, pickup_datetime, pickup_longitude, pickup_latitude,
+         pickup_longitude AS px, pickup_latitude AS py, year(pickup_datetime) AS yr,
+         row_number() OVER () AS row_id
+  FROM taxi_trips
+  WHERE ((pickup_datetime >= TIMESTAMP '2015-01-01 00:00:00' AND pickup_datetime < TIMESTAMP '2015-04-01 00:00:00')
+      OR (pickup_datetime >= TIMESTAMP '2016-01-01 00:00:00' AND pickup_datetime < TIMESTAMP '2016-04-01 00:00:00'))
+    AND pickup_latitude BETWEEN -90 AND 90
+),
+candidates AS (
+  SELECT t.*, b.zip_code FROM trips t JOIN boxes b
+    ON t.px BETWEEN b.xmin AND b.xmax AND t.py BETWEEN b.ymin AND b.ymax
+),
+tested AS (
+  SELECT c.row_id, c.yr, c.trip_id, c.pickup_datetime, c.zip_code, e.part,
+         sum(CASE WHEN (e.y1 > c.py) <> (e.y2 > c.py)
+                   AND ((e.x2 - e.x1) * (c.py - e.y1) - (e.y2 - e.y1) * (c.px - e.x1))
+                       * (CASE WHEN e.y2 > e.y1 THEN 1 ELSE -1 END) > 0
+                  THEN 1 ELSE 0 END) AS crossings,
+         max(CASE WHEN (e.x2 - e.x1) * (c.py - e.y1) - (e.y2 - e.y1) * (c.px - e.x1) = 0
+                   AND c.px BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
+                   AND c.py BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)
+                  THEN 1 ELSE 0 END) AS on_edge
+  FROM candidates c JOIN edges e ON c.zip_code = e.zip_code
+  GROUP BY c.row_id, c.yr, c.trip_id, c.pickup_datetime, c.zip_code, e.part
+),
+matches AS (
+  SELECT row_id, yr, trip_id, pickup_datetime, zip_code
+  FROM tested
+  GROUP BY row_id, yr, trip_id, pickup_datetime, zip_code
+  HAVING max(crossings % 2) = 1 AND max(on_edge) = 0
+),
+hourly AS (
+  SELECT zip_code, date_trunc('hour', pickup_datetime) AS pickup_hour, CAST(count(*) AS BIGINT) AS cnt
+  FROM matches WHERE yr = 2015 GROUP BY 1, 2
+)
+"""
+
+TRIP_ZONE_ASSIGNMENT_SQL = f"""
+WITH {NY_MATCHES_CTES_SQL}
+SELECT trip_id, pickup_datetime, zip_code FROM matches WHERE yr = 2015
+"""
+
+HOURLY_DEMAND_SQL = f"WITH {NY_MATCHES_CTES_SQL} SELECT zip_code, pickup_hour, cnt FROM hourly"
+
+OBSERVED_HOURS_SQL = f"WITH {NY_MATCHES_CTES_SQL} SELECT DISTINCT pickup_hour FROM hourly"
+
+OBSERVED_ZONES_SQL = f"WITH {NY_MATCHES_CTES_SQL} SELECT DISTINCT zip_code FROM hourly"

@@ -186,3 +186,59 @@ WHERE pickup_datetime >= TIMESTAMP '2015-01-01 00:00:00'
   AND pickup_datetime < TIMESTAMP '2015-04-01 00:00:00'
   AND (pickup_latitude IS NULL OR NOT (pickup_latitude BETWEEN -90 AND 90))
 """
+
+_M = demand.NY_MATCHES_CTES_SQL  # the shared CTE chain: edges, trips, matches, hourly
+
+DAILY_ZONE_DEMAND_SQL = f"""
+WITH {_M}
+SELECT zip_code, CAST(pickup_datetime AS DATE) AS date, CAST(count(*) AS BIGINT) AS trips
+FROM matches WHERE yr = 2015 GROUP BY 1, 2
+"""
+
+ZONE_SHARE_SQL = f"""
+WITH {_M},
+per_zone AS (SELECT zip_code, CAST(count(*) AS BIGINT) AS trips FROM matches WHERE yr = 2015 GROUP BY 1)
+SELECT zip_code, trips, trips / sum(trips) OVER () AS share FROM per_zone
+"""
+
+ZONE_ACTIVITY_SUMMARY_SQL = f"""
+WITH {_M}
+SELECT zip_code, CAST(sum(cnt) AS BIGINT) AS trips, CAST(count(*) AS BIGINT) AS active_hours,
+       min(pickup_hour) AS first_hour, max(pickup_hour) AS last_hour
+FROM hourly GROUP BY zip_code
+"""
+
+PEAK_HOUR_PER_ZONE_SQL = f"""
+WITH {_M},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY zip_code ORDER BY cnt DESC, pickup_hour) AS rk FROM hourly
+)
+SELECT zip_code, pickup_hour, cnt FROM ranked WHERE rk = 1
+"""
+
+MULTI_ZONE_TRIPS_SQL = f"""
+WITH {_M},
+pairs AS (SELECT DISTINCT trip_id, zip_code FROM matches WHERE yr = 2015)
+SELECT trip_id, CAST(count(*) AS BIGINT) AS n_zones, list_sort(list(zip_code)) AS zip_codes
+FROM pairs GROUP BY trip_id HAVING count(*) >= 2
+"""
+
+UNMATCHED_TRIPS_SQL = f"""
+WITH {_M}
+SELECT trip_id, pickup_datetime, pickup_longitude, pickup_latitude
+FROM trips
+WHERE yr = 2015 AND row_id NOT IN (SELECT row_id FROM matches)
+"""
+
+YEAR_OVER_YEAR_ZONE_DEMAND_SQL = f"""
+WITH {_M},
+per_zone AS (
+  SELECT zip_code,
+         CAST(count(CASE WHEN yr = 2015 THEN 1 END) AS BIGINT) AS trips_2015,
+         CAST(count(CASE WHEN yr = 2016 THEN 1 END) AS BIGINT) AS trips_2016
+  FROM matches GROUP BY zip_code
+)
+SELECT zip_code, trips_2015, trips_2016,
+       CASE WHEN trips_2015 > 0 THEN CAST(trips_2016 AS DOUBLE) / trips_2015 END AS ratio
+FROM per_zone
+"""
