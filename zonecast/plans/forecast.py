@@ -234,7 +234,13 @@ def fit_forest(
     seed: int = settings.FOREST_SEED,
     trees: int = settings.FOREST_TREES,
 ) -> RandomForestRegressionModel:
-    """Bootstrap forest with every feature considered at each split; a prediction is the tree mean."""
+    """Bootstrap forest with every feature considered at each split; a prediction is the tree mean.
+
+    Node ids are cached with the training rows (checkpointed to the shared
+    folder every 10 levels) and each pass may split up to 1 GiB of nodes at
+    once, which keeps deep trees from re-deriving every row's node on every
+    level.
+    """
     rf = RandomForestRegressor(
         featuresCol="features",
         labelCol="label",
@@ -244,6 +250,9 @@ def fit_forest(
         maxBins=max_bins,
         seed=seed,
         bootstrap=True,
+        cacheNodeIds=True,
+        checkpointInterval=10,
+        maxMemoryInMB=1024,
     )
     return rf.fit(train_rows)
 
