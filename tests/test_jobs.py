@@ -87,7 +87,12 @@ def test_streams_equal_batch_and_restart_adds_nothing(spark, small_dir):
     assert _same(trip_streams.run_zone_assignment(spark, small_dir), assign)
     assert _same(trip_streams.run_zone_assignment(spark, small_dir), assign)
     dedup = trip_streams.run_trip_dedup(spark, small_dir)
-    assert dedup.count() == dedup.select("trip_id").distinct().count()
+    ids = spark.read.parquet(f"{small_dir}/taxi_trips.parquet").select("trip_id").distinct().count()
+    assert dedup.count() == dedup.select("trip_id").distinct().count() == ids
+    # A restart from the checkpoint emits nothing new.
+    assert trip_streams.run_trip_dedup(spark, small_dir).count() == ids
+    key = "spark.sql.streaming.stateStore.providerClass"
+    assert "RocksDB" not in (spark.conf.get(key, "") or "")
 
 
 def test_weather_upsert_equals_batch_pivot(spark, small_dir):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from zonecast import schemas
 from zonecast.sources import tables
@@ -45,3 +45,28 @@ def drain(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query {query.name} failed: {error}")
+
+
+# State store that keeps state on local disk of the executors (and in the
+# checkpoint), not in memory: needed when the state grows with the data, as
+# in exact de-duplication over every trip id.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def start_with_disk_state(spark: SparkSession, writer: DataStreamWriter, path: str | None = None) -> StreamingQuery:
+    """Start ``writer`` with the RocksDB state store, leaving the session's setting as it was.
+
+    A streaming query copies the session configuration when it starts (and
+    records the provider in its checkpoint), so the setting is scoped to this
+    query.
+    """
+    previous = spark.conf.get(_PROVIDER_KEY, None)
+    spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    try:
+        return writer.start(path) if path else writer.start()
+    finally:
+        if previous is None:
+            spark.conf.unset(_PROVIDER_KEY)
+        else:
+            spark.conf.set(_PROVIDER_KEY, previous)

@@ -3,8 +3,8 @@
 The zone polygons are a static table joined to the stream; the grid cell
 table is built once and broadcast.  Counting state is keyed by zone and hour,
 so it is bounded by zones x hours of the modelled periods.  De-duplication
-keeps every seen trip id in checkpointed state; with very many ids, configure
-the RocksDB state store provider for it.
+keeps every seen trip id in checkpointed state, held in the disk-backed
+RocksDB state store.
 """
 
 from __future__ import annotations
@@ -133,17 +133,21 @@ def run_demand_features(spark: SparkSession, data_dir: str, years: Sequence[int]
 
 
 def run_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each trip id once; seen ids live in checkpointed state, so a restart re-emits none."""
+    """Keep each trip id once; seen ids live in checkpointed state, so a restart re-emits none.
+
+    The de-duplication is exact, so its state holds every trip id ever seen
+    and grows with the data; it is kept in the disk-backed RocksDB state store.
+    """
     base = workspace.path(spark, "streams", "trip_dedup")
     stream = sources.read_trip_stream(spark, data_dir)
-    query = (
+    writer = (
         stream.dropDuplicates(["trip_id"])
         .select("trip_id", "pickup_datetime", "pickup_longitude", "pickup_latitude")
         .writeStream.format("parquet")
         .option("checkpointLocation", _checkpoint(base, "unique"))
         .trigger(availableNow=True)
-        .start(f"{base}/unique")
     )
+    query = sources.start_with_disk_state(spark, writer, f"{base}/unique")
     sources.drain(query)
     return spark.read.schema(
         "trip_id bigint, pickup_datetime timestamp_ntz, pickup_longitude double, pickup_latitude double"
