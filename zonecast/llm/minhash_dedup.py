@@ -4,12 +4,12 @@ A document's signature has 64 positions of 8 bits, each the hash of the
 smallest of its shingles under one permutation.  Two documents with Jaccard
 similarity J differ in about 64 * (1 - J) positions.
 
-The positions are split into 11 chunks.  If two signatures differ in at most
-21 positions, some chunk differs in at most one, so leaving out each position
-of each chunk in turn gives 64 keys of which the two share at least one: the
-join finds every pair within that distance.  At J = 0.85 a larger distance has
-a probability below 0.0001.  Every pair found is confirmed on the full shingle
-sets.
+The positions are split into c chunks.  If two signatures differ in at most
+2c - 1 positions, some chunk differs in at most one, so leaving out each
+position of each chunk in turn gives 64 keys of which the two share at least
+one: the join finds every pair within that distance.  c is chosen so that a pair
+at the least similarity is further apart with a probability below 0.0001; it is
+11 for 0.85.  Every pair found is confirmed on the full shingle sets.
 
 Documents with equal sets form one class before anything is joined.  In each
 bucket of a key, members are first compared with one leader only; what the
@@ -18,6 +18,7 @@ links found so far already connect is not compared again.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,8 +33,8 @@ from zonecast.llm.components import connected_components
 
 POSITIONS = 64
 BITS = 8
-CHUNKS = 11
-MAX_DISTANCE = 2 * CHUNKS - 1
+#: Accepted chance that a pair at the least similarity lies beyond the signature distance.
+MISS_CHANCE = 1e-4
 #: Rounds in which bucket members are compared with one leader, before all that is still apart is compared.
 LEADER_ROUNDS = 2
 
@@ -41,6 +42,13 @@ _PERMUTATIONS = np.random.default_rng(20240229).integers(0, 2**63, POSITIONS, np
 _PROFILE = "doc_id long, n_shingles long, set_hash binary, " + ", ".join(f"p{i} long" for i in range(BITS))
 
 
+def chunks_for(percent: int) -> int:
+    """The fewest chunks that miss a pair with that similarity with a chance below MISS_CHANCE."""
+    differ = 1 - percent / 100
+    chances = [math.comb(POSITIONS, k) * differ**k * (1 - differ) ** (POSITIONS - k) for k in range(POSITIONS + 1)]
+    return next(chunks for chunks in range(1, POSITIONS // 2 + 1) if chunks == POSITIONS // 2 or sum(chances[2 * chunks :]) < MISS_CHANCE)
+
+
 def signature_planes(shingles: np.ndarray) -> np.ndarray:
     """The signature as one 64-bit word per bit: bit i of word k is bit k of position i."""
     least = np.full(POSITIONS, np.iinfo(np.uint64).max)
@@ -69,10 +77,10 @@ def _profiler(width: int):
     return profile
 
 
-def with_bucket_keys(sets: DataFrame) -> DataFrame:
+def with_bucket_keys(sets: DataFrame, chunks: int) -> DataFrame:
     """``id`` and ``key``: for each set its 64 keys, each chunk without each of its positions."""
     masks = []
-    for chunk in np.array_split(np.arange(POSITIONS), CHUNKS):
+    for chunk in np.array_split(np.arange(POSITIONS), chunks):
         for left_out in chunk:
             kept = sum(1 << int(i) for i in chunk if i != left_out)
             masks.append(F.lit(kept - (1 << 64) if kept >= 1 << 63 else kept).cast("long"))
@@ -91,7 +99,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, documents: DataFrame, width: int
         differing = differing.bitwiseOR(F.col(f"a{k}").bitwiseXOR(F.col(f"b{k}")))
     near = (
         pairs.join(sides["a"], "a").join(sides["b"], "b")
-        .where((F.bit_count(differing) <= MAX_DISTANCE) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
+        .where((F.bit_count(differing) <= 2 * chunks_for(percent) - 1) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
         .select("a", "b")
     )
     near = workspace.cut_lineage(near, "near")
@@ -133,7 +141,7 @@ def near_duplicates(documents: DataFrame, width: int = 3, percent: int = 85) ->
     classes = known.groupBy("set_hash").agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("n_shingles"), *(F.max(p).alias(p) for p in planes))
     sets = workspace.cut_lineage(classes, "sets")
 
-    keys = with_bucket_keys(sets)
+    keys = with_bucket_keys(sets, chunks_for(percent))
     buckets = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key")
     shared = workspace.cut_lineage(keys.join(buckets, "key"), "shared_keys")
 

@@ -47,3 +47,26 @@ def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 16 << 20) -> Iter
         step = max(1, int(batch.num_rows * max_bytes / max(batch.nbytes, 1)))
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
+
+
+_BYTE_VALUES = np.random.default_rng(64).integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+
+
+def hash_all_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and 64-bit hash of each word in an array of bytes, all at once.
+
+    A word's hash is a polynomial over its bytes, taken as a difference of
+    running totals over the whole array.
+    """
+    space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], space, [True]]).astype(np.int8)))
+    starts, ends = edges[::2], edges[1::2]
+    one = np.ones(1, np.uint64)
+    powers = np.cumprod(np.concatenate([one, np.full(len(data), _BASE, np.uint64)]))
+    back = np.cumprod(np.concatenate([one, np.full(len(data), _INVERSE, np.uint64)]))
+    totals = np.concatenate([one, np.cumsum(_BYTE_VALUES[data] * powers[:-1]) + one])
+    hashes = (totals[ends] - totals[starts]) * back[starts]
+    hashes ^= hashes >> np.uint64(32)
+    return starts, hashes * np.uint64(0xD6E8FEB86659FD93)
