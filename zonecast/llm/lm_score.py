@@ -47,7 +47,7 @@ def written(value: bytes | None) -> bytes:
 
 def _counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words, and of each byte with the DEPTH bytes before it."""
-    for batch in texts.slices(batches, 4 << 20):
+    for batch in texts.slices(batches, 1 << 20):
         data = np.frombuffer(b"".join(map(written, texts.utf8_values(batch.column(0)))), np.uint8)
         _, words = texts.hash_all_words(data)
         keys, counts = np.unique(words, return_counts=True)
@@ -169,7 +169,7 @@ _SCORED = "row_id long, doc_id long, held_out boolean, n_tokens long, score doub
 def _scorer(tree: SuffixTree, common: np.ndarray, common_logs: np.ndarray):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row_id = TaskContext.get().partitionId() << 40
-        for batch in texts.slices(batches, 4 << 20):
+        for batch in texts.slices(batches, 1 << 20):
             rows = [written(value) for value in texts.utf8_values(batch.column(2))]
             data = np.frombuffer(b"".join(rows), np.uint8)
             begins = np.cumsum([0, *map(len, rows)])

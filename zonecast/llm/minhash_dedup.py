@@ -14,6 +14,11 @@ at the least similarity is further apart with a probability below 0.0001; it is
 Documents with equal sets form one class before anything is joined.  In each
 bucket of a key, members are first compared with one leader only; what the
 links found so far already connect is not compared again.
+
+An odd sketch spares most other comparisons: 1024 bits, each telling whether an
+odd number of shingles fell on it.  Two sketches differ in at most as many bits as
+their sets differ in shingles, so a pair whose sketches differ in more than the
+similarity allows is left out without any risk.
 """
 
 from __future__ import annotations
@@ -24,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast import workspace
@@ -35,11 +40,14 @@ POSITIONS = 64
 BITS = 8
 #: Accepted chance that a pair at the least similarity lies beyond the signature distance.
 MISS_CHANCE = 1e-4
+SKETCH_WORDS = 16
 #: Rounds in which bucket members are compared with one leader, before all that is still apart is compared.
 LEADER_ROUNDS = 2
 
 _PERMUTATIONS = np.random.default_rng(20240229).integers(0, 2**63, POSITIONS, np.uint64) * np.uint64(2) + np.uint64(1)
-_PROFILE = "doc_id long, n_shingles long, set_hash binary, " + ", ".join(f"p{i} long" for i in range(BITS))
+_PLANES = [f"p{i}" for i in range(BITS)]
+_SKETCH = [f"o{i}" for i in range(SKETCH_WORDS)]
+_PROFILE = "doc_id long, n_shingles long, set_hash binary, " + ", ".join(f"{name} long" for name in _PLANES + _SKETCH)
 
 
 def chunks_for(percent: int) -> int:
@@ -59,19 +67,33 @@ def signature_planes(shingles: np.ndarray) -> np.ndarray:
     return np.array([(((values >> np.uint64(k)) & np.uint64(1)) << at).sum(dtype=np.uint64) for k in range(BITS)]).view(np.int64)
 
 
+def odd_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bit i tells whether an odd number of shingles has the hash i."""
+    odd = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def may_be_similar(percent: int, one: str, other: str) -> Column:
+    """False only for pairs whose sizes or sketches rule out the similarity."""
+    at = lambda side, name: F.col(f"{side}.{name}")
+    differing = sum((F.bit_count(at(one, name).bitwiseXOR(at(other, name))) for name in _SKETCH[1:]), F.bit_count(at(one, _SKETCH[0]).bitwiseXOR(at(other, _SKETCH[0]))))
+    sizes = [at(one, "n_shingles"), at(other, "n_shingles")]
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differing * (100 + percent) <= (100 - percent) * (sizes[0] + sizes[1]))
+
+
 def _profiler(width: int):
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text.slices(batches):
-            sizes, hashes, planes = [], [], []
+            sizes, hashes, bits = [], [], []
             for value in text.utf8_values(batch.column(1)):
                 shingles = text.shingle_set(value, width)
                 sizes.append(len(shingles))
                 hashes.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-                planes.append(signature_planes(shingles))
-            columns = np.array(planes).reshape(-1, BITS).T
+                bits.append(np.concatenate([signature_planes(shingles), odd_sketch(shingles)]))
+            columns = np.array(bits).reshape(-1, BITS + SKETCH_WORDS).T
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(hashes, pa.binary()), *map(pa.array, columns)],
-                ["doc_id", "n_shingles", "set_hash", *(f"p{i}" for i in range(BITS))],
+                ["doc_id", "n_shingles", "set_hash", *_PLANES, *_SKETCH],
             )
 
     return profile
@@ -84,22 +106,18 @@ def with_bucket_keys(sets: DataFrame, chunks: int) -> DataFrame:
         for left_out in chunk:
             kept = sum(1 << int(i) for i in chunk if i != left_out)
             masks.append(F.lit(kept - (1 << 64) if kept >= 1 << 63 else kept).cast("long"))
-    planes = [f"p{k}" for k in range(BITS)]
-    masked = sets.select("id", *planes, F.explode(F.array(*masks)).alias("mask"))
-    return masked.select("id", F.xxhash64("mask", *(F.col(p).bitwiseAND(F.col("mask")) for p in planes)).alias("key"))
+    masked = sets.select("id", *_PLANES, F.explode(F.array(*masks)).alias("mask"))
+    return masked.select("id", F.xxhash64("mask", *(F.col(p).bitwiseAND(F.col("mask")) for p in _PLANES)).alias("key"))
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose full shingle sets are similar enough."""
-    sides = {}
-    for side in "ab":
-        sides[side] = sets.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"), *(F.col(f"p{k}").alias(f"{side}{k}") for k in range(BITS)))
-    differing = F.col("a0").bitwiseXOR(F.col("b0"))
-    for k in range(1, BITS):
-        differing = differing.bitwiseOR(F.col(f"a{k}").bitwiseXOR(F.col(f"b{k}")))
+    differing = F.col("x.p0").bitwiseXOR(F.col("y.p0"))
+    for name in _PLANES[1:]:
+        differing = differing.bitwiseOR(F.col(f"x.{name}").bitwiseXOR(F.col(f"y.{name}")))
     near = (
-        pairs.join(sides["a"], "a").join(sides["b"], "b")
-        .where((F.bit_count(differing) <= 2 * chunks_for(percent) - 1) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
+        pairs.join(sets.alias("x"), F.col("a") == F.col("x.id")).join(sets.alias("y"), F.col("b") == F.col("y.id"))
+        .where((F.bit_count(differing) <= 2 * chunks_for(percent) - 1) & may_be_similar(percent, "x", "y"))
         .select("a", "b")
     )
     near = workspace.cut_lineage(near, "near")
@@ -137,8 +155,7 @@ def near_duplicates(documents: DataFrame, width: int = 3, percent: int = 85) ->
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = workspace.cut_lineage(documents.mapInArrow(_profiler(width), _PROFILE), "profiles")
     known = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    planes = [f"p{k}" for k in range(BITS)]
-    classes = known.groupBy("set_hash").agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("n_shingles"), *(F.max(p).alias(p) for p in planes))
+    classes = known.groupBy("set_hash").agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("n_shingles"), *(F.max(p).alias(p) for p in _PLANES + _SKETCH))
     sets = workspace.cut_lineage(classes, "sets")
 
     keys = with_bucket_keys(sets, chunks_for(percent))
@@ -158,8 +175,9 @@ def near_duplicates(documents: DataFrame, width: int = 3, percent: int = 85) ->
             leading = "first" if round_number % 2 == 0 else "last"
             pairs = placed.join(apart.select("key", F.col(leading).alias("leader")), "key").where("component_id != leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
         else:
-            open_keys = placed.join(apart.select("key"), "key")
-            pairs = open_keys.alias("x").join(open_keys.alias("y"), "key").where("x.component_id < y.component_id").select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+            open_keys = placed.join(apart.select("key"), "key").join(sets.select("id", "n_shingles", *_SKETCH), "id")
+            open_pairs = open_keys.alias("x").join(open_keys.alias("y"), "key").where(F.col("x.component_id") < F.col("y.component_id"))
+            pairs = open_pairs.where(may_be_similar(percent, "x", "y")).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         pairs = workspace.cut_lineage(pairs.distinct() if compared is None else pairs.distinct().join(compared, ["a", "b"], "left_anti"), "pairs")
         compared = pairs if compared is None else compared.union(pairs)
         found = workspace.cut_lineage(_confirm(pairs, sets, documents, width, percent), "confirmed")

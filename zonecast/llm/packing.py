@@ -31,11 +31,11 @@ from zonecast.llm import text as texts
 WINDOW = 2048
 UNIT = 8
 END_ID = 1
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 2_000_000
 #: Distinct words that a worker process remembers.
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 300_000
 
-_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary"
+_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids_crc32 long, tokens binary"
 
 
 def tokenizer_json(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -184,16 +184,21 @@ def pack_lengths(lengths: np.ndarray, window: int = WINDOW) -> list[tuple[int, i
     return pieces
 
 
-def pack_documents(documents: DataFrame, definition: str, window: int = WINDOW, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+def pack_documents(
+    documents: DataFrame, definition: str, window: int = WINDOW, block_tokens: int = BLOCK_TOKENS, with_tokens: bool = True
+) -> DataFrame:
     """Pieces of the tokenized ``text`` of each row, placed in sequences of at most ``window`` tokens.
 
     Returns per piece ``doc_id``, ``start`` (tokens of the document before it),
-    ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence and
-    ``tokens`` (little-endian unsigned 32-bit ids).  Each document ends with
+    ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence,
+    ``ids_crc32`` and, unless ``with_tokens`` is false, ``tokens`` (little-endian
+    unsigned 32-bit ids, of which the checksum is taken).  Each document ends with
     END_ID; a NULL or empty text is that token alone.  Rows with the same
     doc_id are packed separately.  ``window`` is a power of two.
     """
 
+    schema = _PIECES if with_tokens else _PIECES.removesuffix(", tokens binary")
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(definition)
         end = np.array([END_ID], "<u4").tobytes()
@@ -205,11 +210,13 @@ def pack_documents(documents: DataFrame, definition: str, window: int = WINDOW,
             lengths = np.array([len(own) // 4 for own in tokens], np.int64)
             document, start, length, sequence, offset = map(np.array, zip(*pack_lengths(lengths, window), strict=True))
             held = [tokens[d][4 * s : 4 * (s + n)] for d, s, n in zip(document, start, length, strict=True)]
-            columns = [pa.array(ids, pa.int64()).take(pa.array(document)), start, length, lengths[document], sequence + first, offset, pa.array(held, pa.binary())]
+            columns = [pa.array(ids, pa.int64()).take(pa.array(document)), start, length, lengths[document], sequence + first, offset, pa.array([zlib.crc32(own) for own in held], pa.int64())]
+            if with_tokens:
+                columns.append(pa.array(held, pa.binary()))
             first += int(sequence.max()) + 1
-            return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], [c.split()[0] for c in _PIECES.split(", ")])
+            return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], [c.split()[0] for c in schema.split(", ")])
 
-        for batch in texts.slices(batches, 4 << 20):
+        for batch in texts.slices(batches, 1 << 20):
             encoded = [own + end for own in tokenizer.encode(texts.utf8_values(batch.column(1)))]
             ids += batch.column(0).to_pylist()
             tokens += encoded
@@ -220,23 +227,11 @@ def pack_documents(documents: DataFrame, definition: str, window: int = WINDOW,
         if ids:
             yield packed()
 
-    return documents.selectExpr("CAST(doc_id AS long) doc_id", "text").mapInArrow(pack, _PIECES)
-
-
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Pieces with the CRC-32 of their ids in place of the ids."""
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = pa.array([zlib.crc32(own) for own in batch.column("tokens").to_pylist()], pa.int64())
-            names = [name for name in batch.schema.names if name != "tokens"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in names), sums], [*names, "ids_crc32"])
-
-    return pieces.mapInArrow(digest, _PIECES.replace("tokens binary", "ids_crc32 long"))
+    return documents.selectExpr("CAST(doc_id AS long) doc_id", "text").mapInArrow(pack, schema)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens, each piece with a checksum of its ids."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    pieces = with_checksums(pack_documents(documents, tokenizer_json(tokenizer_dir)))
+    pieces = pack_documents(documents, tokenizer_json(tokenizer_dir), with_tokens=False)
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
