@@ -38,19 +38,17 @@ def test_sql_statement_equals_dataframe_plan(spark, small_dir):
     assert _same(catalog_sql.demand_features_sql(spark, small_dir), demand.demand_features(spark, small_dir))
 
 
-def _written_model_table(spark, year=2015):
-    from zonecast import workspace
-
-    return spark.read.schema(schemas.MODEL_TABLE).parquet(workspace.path(spark, "model_table", f"year={year}"))
+def _written_model_table(spark, small_dir, year=2015):
+    return demand.shared_model_table(spark, small_dir, year)
 
 
 def test_csv_round_trip_is_lossless(spark, small_dir):
     back = loading.model_table_csv_import(spark, small_dir)
-    table = _written_model_table(spark)
+    table = _written_model_table(spark, small_dir)
     assert back.schema == table.schema
     assert _same(back, table)
     exported = loading.model_table_csv_export(spark, small_dir)
-    table = _written_model_table(spark)
+    table = _written_model_table(spark, small_dir)
     assert exported.select(F.min("row_number"), F.max("row_number")).first() == (0, table.count() - 1)
     assert _same(exported.drop("row_number"), table)
 
@@ -70,7 +68,7 @@ def test_ingest_keeps_every_row(spark, small_dir):
     from zonecast.sources import tables
 
     kept = loading.ingest_trips(spark, small_dir).count()
-    quarantined = spark.read.parquet(workspace.path(spark, "trips_quarantine")).count()
+    quarantined = spark.read.parquet(workspace.path(spark, "trips_quarantine", workspace.folder_id(small_dir))).count()
     assert kept + quarantined == tables.read_trips(spark, small_dir).count()
     again = loading.ingest_trips(spark, small_dir).count()
     assert again == kept

@@ -23,5 +23,7 @@ def rounded_mean(n: Column, s: Column) -> Column:
 
 def rounded_stddev(n: Column, s: Column, q: Column) -> Column:
     """Sample standard deviation of the frame rounded half-up to an integer."""
-    spread = (n * q - s * s).cast("double") / (n * (n - F.lit(1))).cast("double")
+    # Sums of squares of large counts leave no room in a bigint for another factor.
+    wide = lambda value: value.cast("decimal(38,0)")
+    spread = (wide(n) * wide(q) - wide(s) * wide(s)).cast("double") / (n * (n - F.lit(1))).cast("double")
     return F.when(n > 1, F.floor(F.sqrt(spread) + F.lit(0.5)).cast("bigint"))

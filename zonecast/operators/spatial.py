@@ -35,7 +35,9 @@ from zonecast.functions import geometry
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 # Estimated bytes per cell row and per edge inside it (unsafe-row sizes, rounded up).
 _CELL_ROW_BYTES = 64
-_EDGE_BYTES = 48
+_EDGE_BYTES = 96
+#: Tasks that parse a zone table, which often is a single small file.
+ZONE_TASKS = 32
 
 
 def parse_polygons(zones: DataFrame, geom_col: str = "zip_code_geom") -> DataFrame:
@@ -90,7 +92,7 @@ def valid_polygons(zones: DataFrame, key: str = "zip_code", geom_col: str = "zip
     A zone table is small but parsing is costly per row, so it is spread
     over the cluster's cores first.
     """
-    parsed = parse_polygons(spread_small_input(zones), geom_col)
+    parsed = parse_polygons(zones.repartition(ZONE_TASKS), geom_col)
     return parsed.where(F.size(problem_list(F.col("parts"))) == 0)
 
 
@@ -168,35 +170,35 @@ def cell_index(polygons: DataFrame, cell_size: float = settings.CELL_SIZE, key:
         & (_cell(e["ymax"], cell_size) >= cy),
     )
     centre_inside = contains(
-        "edges", (cx + F.lit(0.5)) * F.lit(cell_size), (cy + F.lit(0.5)) * F.lit(cell_size)
+        by_part(F.col("edges")), (cx + F.lit(0.5)) * F.lit(cell_size), (cy + F.lit(0.5)) * F.lit(cell_size)
     )
     classified = per_zone.withColumn("touched", touched).where(F.col("touched") | centre_inside)
     entry = F.struct(
         key,
         (~F.col("touched")).alias("inside"),
-        F.when(F.col("touched"), F.col("edges")).otherwise(F.filter("edges", lambda e: F.lit(False))).alias("edges"),
+        F.when(F.col("touched"), by_part(F.col("edges"))).otherwise(F.filter(by_part(F.col("edges")), lambda part: F.lit(False))).alias("edges"),
     )
     return classified.groupBy("cx", "cy").agg(F.sort_array(F.collect_list(entry)).alias("zones"))
 
 
 def cell_table_bytes(cells: DataFrame) -> int:
-    """Estimated in-memory size of a cell table, measured with one small aggregate.
-
-    Also rejects polygons with more parts than the parity mask can hold.
-    """
+    """Estimated in-memory size of a cell table, measured with one small aggregate."""
     row = cells.agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.aggregate("zones", F.lit(0), lambda acc, z: acc + F.size(z["edges"]) + 1)).alias("e"),
-        F.sum(F.aggregate("zones", F.lit(0), lambda acc, z: acc + F.size(F.filter(z["edges"], lambda e: e["bit"].isNull())))).alias("p"),
+        F.sum(F.aggregate("zones", F.lit(0), lambda acc, z: acc + F.size(F.flatten(z["edges"])) + 1)).alias("e"),
     ).first()
-    if row["p"]:
-        raise ValueError(f"polygons with more than {MAX_PARTS} parts are not supported")
     return int(row["n"] or 0) * _CELL_ROW_BYTES + int(row["e"] or 0) * _EDGE_BYTES
 
 
-# Parts are tracked as bits of a 64-bit parity mask; one more bit flags a point on an edge.
-MAX_PARTS = 62
-_ON_EDGE = 1 << MAX_PARTS
+# Bits of a part's containment state: whether an odd number of edges was crossed, and whether the point is on an edge.
+_ODD = 1
+_ON_EDGE = 2
+
+
+def by_part(edges: Column) -> Column:
+    """Edges as one array per part of their polygon."""
+    numbers = F.array_distinct(F.transform(edges, lambda e: e["part"]))
+    return F.transform(numbers, lambda part: F.filter(edges, lambda e: e["part"] == part))
 
 
 def edge_terms() -> Column:
@@ -208,7 +210,7 @@ def edge_terms() -> Column:
     """
     x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
     return F.struct(
-        F.when(F.col("part") < MAX_PARTS, F.pow(F.lit(2.0), F.col("part")).cast("bigint")).alias("bit"),
+        F.col("part"),
         x1.alias("x1"),
         y1.alias("y1"),
         (x2 - x1).alias("dx"),
@@ -222,11 +224,11 @@ def edge_terms() -> Column:
 
 
 def contains(edges: Column, lon: Column, lat: Column) -> Column:
-    """True when the point lies strictly inside some part described by ``edges``.
+    """True when the point lies strictly inside some part described by ``edges``, an array per part.
 
-    One pass over the edges: a crossed edge flips its part's parity bit, and an
+    One pass over the edges: a crossed edge flips its part's parity, and an
     edge through the point sets the on-edge flag.  The point is contained when
-    some part's parity is odd and the flag is clear.
+    some part's parity is odd and no flag is set.
     """
 
     def step(acc: Column, e: Column) -> Column:
@@ -235,14 +237,14 @@ def contains(edges: Column, lon: Column, lat: Column) -> Column:
         on_edge = (
             (cross == 0.0) & (lon >= e["xmin"]) & (lon <= e["xmax"]) & (lat >= e["ymin"]) & (lat <= e["ymax"])
         )
-        return F.when(crossed, acc.bitwiseXOR(e["bit"])).when(on_edge, acc.bitwiseOR(F.lit(_ON_EDGE))).otherwise(acc)
+        return F.when(crossed, acc.bitwiseXOR(F.lit(_ODD))).when(on_edge, acc.bitwiseOR(F.lit(_ON_EDGE))).otherwise(acc)
 
-    mask = F.aggregate(edges, F.lit(0).cast("bigint"), step)
-    return (mask != 0) & (mask.bitwiseAND(F.lit(_ON_EDGE)) == 0)
+    state = F.aggregate(edges, F.lit(0), lambda acc, part: acc.bitwiseOR(F.aggregate(part, F.lit(0), step)))
+    return state == _ODD
 
 
-# Cell tables already built in this process: (polygon plan, cell size, key, cells, bytes).
-_BUILT: list[tuple[DataFrame, float, str, DataFrame, int]] = []
+# Cell tables already built in this process: (polygon plan, (cell size, key, input files), cells, bytes).
+_BUILT: list[tuple[DataFrame, tuple[float, str, str], DataFrame, int]] = []
 
 
 def indexed_cells(polygons: DataFrame, cell_size: float, key: str = "zip_code") -> tuple[DataFrame, int]:
@@ -250,45 +252,24 @@ def indexed_cells(polygons: DataFrame, cell_size: float, key: str = "zip_code")
 
     The table depends only on the polygons, so it is built once per session
     and polygon plan (compared with ``sameSemantics``) and then reused by
-    every job that joins points to the same polygons.  Call
-    :func:`forget_cell_tables` after replacing polygon files in place.
+    every job that joins points to the same polygons, until their files change.
     """
     source = polygons.select(key, "parts")
-    for plan, size, name, cells, nbytes in _BUILT:
+    files = source.inputFiles()
+    made_of = (cell_size, key, workspace.files_id(source.sparkSession, files) if files else "")
+    for plan, own, cells, nbytes in _BUILT:
         if (
-            size == cell_size
-            and name == key
+            own == made_of
             and plan.sparkSession is source.sparkSession
             and plan.sameSemantics(source)
         ):
             return cells, nbytes
     cells = workspace.cut_lineage(cell_index(source, cell_size, key))
     nbytes = cell_table_bytes(cells)
-    _BUILT.append((source, cell_size, key, cells, nbytes))
+    _BUILT.append((source, made_of, cells, nbytes))
     return cells, nbytes
 
 
-def forget_cell_tables() -> None:
-    """Drop the cell tables kept by :func:`indexed_cells`."""
-    _BUILT.clear()
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that has fewer partitions than the cluster has cores.
-
-    A large input already arrives in many splits and is left alone (no
-    shuffle); a small one, such as a single-row-group file, would otherwise
-    run the containment test in one task.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            return df.repartition(cores)
-    except Exception:
-        pass
-    return df
-
-
 def match_polygons(
     points: DataFrame,
     polygons: DataFrame,
@@ -308,7 +289,6 @@ def match_polygons(
     join shuffles on the cell, and adaptive execution splits hot cells.
     """
     cells, cells_bytes = indexed_cells(polygons, cell_size, key)
-    points = spread_small_input(points)
     x, y = F.col(lon), F.col(lat)
     usable = x.between(-180.0, 180.0) & y.between(-90.0, 90.0)
     located = points.withColumns(

@@ -134,7 +134,7 @@ def demand_features(spark: SparkSession, data_dir: str, year: int = settings.TRA
 def model_table_frame(
     spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR, station: str = settings.STATION_ID
 ) -> DataFrame:
-    """The 21-column model table as a lazy plan (nothing written)."""
+    """The 21-column model table as a plan; the hourly counts are written on the way."""
     feats = demand_features(spark, data_dir, year)
     daily = daily_weather(tables.read_weather(spark, data_dir), year, station)
     return join_weather(feats, daily)
@@ -146,35 +146,41 @@ def write_model_table(df: DataFrame, out_dir: str) -> DataFrame:
     return df.sparkSession.read.schema(schemas.MODEL_TABLE).parquet(out_dir)
 
 
-# Model tables written in this process: (session, data_dir, year, station, folder).
-_WRITTEN: list[tuple[SparkSession, str, int, str, str]] = []
+# Newest model table written in this process by (session, data_dir, year, station): state of the input files, folder.
+_WRITTEN: dict[tuple[SparkSession, str, int, str], tuple[str, str]] = {}
+
+
+def _input_state(spark: SparkSession, data_dir: str) -> str:
+    return workspace.files_id(spark, [f"{data_dir.rstrip('/')}/{name}.parquet" for name in ("taxi_trips", "zip_areas", "station_obs")])
 
 
 def model_table(
     spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR, station: str = settings.STATION_ID
 ) -> DataFrame:
-    """Build and write the model table of one year; a rerun replaces that year's output."""
-    out_dir = workspace.path(spark, "model_table", f"year={year}")
+    """Build and write the model table of one year.
+
+    Each build gets a folder of its own, so tables returned earlier stay
+    readable; later jobs use the newest one.
+    """
+    state = _input_state(spark, data_dir)
+    out_dir = workspace.fresh(spark, f"model_table_{year}")
     table = write_model_table(model_table_frame(spark, data_dir, year, station), out_dir)
-    # The folder now holds this build only; forget any other build recorded for it.
-    _WRITTEN[:] = [w for w in _WRITTEN if w[4] != out_dir]
-    _WRITTEN.append((spark, data_dir.rstrip("/"), year, station, out_dir))
+    _WRITTEN[spark, data_dir.rstrip("/"), year, station] = (state, out_dir)
     return table
 
 
 def shared_model_table(
     spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR, station: str = settings.STATION_ID
 ) -> DataFrame:
-    """The model table of one year, built by :func:`model_table` at most once per session.
+    """The model table of one year, built by :func:`model_table` once per session and state of the input files.
 
     Forecasting, encoding and hand-off jobs all start from the same two
     tables; reading the written table instead of rebuilding it keeps the trip
     scan and the spatial join to one run per year and session.
     """
-    key = (data_dir.rstrip("/"), year, station)
-    for session, *rest, out_dir in _WRITTEN:
-        if session is spark and tuple(rest) == key:
-            return spark.read.schema(schemas.MODEL_TABLE).parquet(out_dir)
+    state, out_dir = _WRITTEN.get((spark, data_dir.rstrip("/"), year, station), ("", ""))
+    if out_dir and state == _input_state(spark, data_dir):
+        return spark.read.schema(schemas.MODEL_TABLE).parquet(out_dir)
     return model_table(spark, data_dir, year, station)
 
 

@@ -9,10 +9,10 @@ parameters and category lists reach the driver.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.regression import (
     LinearRegression,
-    LinearRegressionModel,
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
@@ -161,18 +161,33 @@ def naive_lag_score(spark: SparkSession, data_dir: str, year: int = settings.TES
 # Linear forecaster ---------------------------------------------------------
 
 
+def linear_features(onehot: PipelineModel) -> list[str]:
+    return schemas.FEATURE_COLUMNS + encoding.indicator_names(onehot)
+
+
+def left_out(onehot: PipelineModel) -> set[str]:
+    """Features that others determine; their coefficient is 0."""
+    return {"value", *encoding.indicator_names(onehot)[-1:]}
+
+
 def fit_linear(train: DataFrame, test: DataFrame):
     """Least squares with an intercept and no penalty on 18 features plus zone indicators.
 
-    Returns (one-hot model, assembler, linear model).  The design is singular
-    (indicators sum to the intercept), so predictions, not coefficients, are
-    the stable output.
+    Returns (one-hot model, preparing stages, linear model).  ``value`` repeats
+    TMAX, and the zone indicators add up to the intercept.  So the fit leaves out
+    ``value`` and the last indicator, which makes the optimum unique.
     """
     require_filled(train, test)
     onehot = encoding.one_hot_pipeline().fit(train.select("zip_code"))
-    assembler = VectorAssembler(inputCols=schemas.FEATURE_COLUMNS + ["zone_vec"], outputCol="features")
+    kept = [i for i, name in enumerate(linear_features(onehot)) if name not in left_out(onehot)]
+    assembler = PipelineModel(
+        [
+            VectorAssembler(inputCols=schemas.FEATURE_COLUMNS + ["zone_vec"], outputCol="all_features"),
+            VectorSlicer(inputCol="all_features", outputCol="features", indices=kept),
+        ]
+    )
     rows = assembler.transform(encoding.with_indicators(onehot, train)).withColumn("label", F.col("cnt").cast("double"))
-    lr = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, elasticNetParam=0.0, solver="normal")
+    lr = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, elasticNetParam=0.0, solver="auto", tol=1e-13, maxIter=5000)
     return onehot, assembler, lr.fit(rows)
 
 
@@ -198,19 +213,13 @@ def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intercept and one coefficient per feature and per training-zone indicator."""
     train, test = holdout(spark, data_dir)
     onehot, _, model = fit_linear(train, test)
-    names = schemas.FEATURE_COLUMNS + encoding.indicator_names(onehot)
+    fitted = iter(model.coefficients.toArray())
     rows = [("intercept", float(model.intercept))] + [
-        (n, float(c)) for n, c in zip(names, model.coefficients.toArray())
+        (name, 0.0 if name in left_out(onehot) else float(next(fitted))) for name in linear_features(onehot)
     ]
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
-def save_linear(model: LinearRegressionModel, spark: SparkSession) -> str:
-    out = workspace.path(spark, "models", "linear")
-    model.write().overwrite().save(out)
-    return out
-
-
 # Forest forecaster ---------------------------------------------------------
 
 
@@ -277,7 +286,7 @@ def forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     require_filled(train, test)
     train_rows, _ = forest_inputs(train, test)
     model = fit_forest(train_rows)
-    out = workspace.path(spark, "models", "forest")
+    out = workspace.path(spark, "models", "forest", workspace.folder_id(data_dir))
     model.write().overwrite().save(out)
     names = schemas.FEATURE_COLUMNS + ["zip_code_le"]
     rows = [(n, float(v), model.getNumTrees, out) for n, v in zip(names, model.featureImportances.toArray())]
@@ -308,6 +317,8 @@ def forest_depth_parity(spark: SparkSession, data_dir: str, depths=(5, 12, 30))
 
 def forecast_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both holdout tables, fit both forecasters on 2015, score on 2016, write the scores."""
+    for year in (settings.TRAIN_YEAR, settings.TEST_YEAR):
+        demand.model_table(spark, data_dir, year)
     train, test = holdout(spark, data_dir)
     require_filled(train, test)
     onehot, assembler, lin = fit_linear(train, test)
@@ -317,6 +328,6 @@ def forecast_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = metrics.score(lin_pred).select(F.lit("linear").alias("model"), "*").unionByName(
         metrics.score(forest.transform(test_rows)).select(F.lit("forest").alias("model"), "*")
     )
-    out = workspace.path(spark, "scores")
+    out = workspace.path(spark, "scores", workspace.folder_id(data_dir))
     scores.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -11,8 +11,8 @@ from zonecast.sources import handoff, ingest, tables
 
 def ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable trips of both modelled periods, written partitioned by pickup date; the rest quarantined."""
-    out_dir = workspace.path(spark, "trips")
-    quarantine_dir = workspace.path(spark, "trips_quarantine")
+    out_dir = workspace.path(spark, "trips", workspace.folder_id(data_dir))
+    quarantine_dir = workspace.path(spark, "trips_quarantine", workspace.folder_id(data_dir))
     periods = [demand.period(settings.TRAIN_YEAR), demand.period(settings.TEST_YEAR)]
     ingest.ingest_trips(tables.read_trips(spark, data_dir), out_dir, quarantine_dir, periods)
     return spark.read.parquet(out_dir).drop(ingest.DATE_PARTITION)
@@ -20,14 +20,14 @@ def ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stations' observations, copies dropped, written partitioned by year."""
-    out_dir = workspace.path(spark, "weather")
+    out_dir = workspace.path(spark, "weather", workspace.folder_id(data_dir))
     ingest.ingest_weather(tables.read_weather(spark, data_dir), out_dir)
     return spark.read.parquet(out_dir)
 
 
 def model_table_csv_export(spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR) -> DataFrame:
     """Write the year's model table as the CSV hand-off and return the file read back."""
-    out_dir = workspace.path(spark, "model_table_csv", f"year={year}")
+    out_dir = workspace.path(spark, "model_table_csv", workspace.folder_id(data_dir), f"year={year}")
     handoff.write_model_csv(demand.shared_model_table(spark, data_dir, year), out_dir)
     return handoff.read_model_csv(spark, out_dir, keep_row_number=True)
 

@@ -100,7 +100,7 @@ def trip_quarantine(spark: SparkSession, data_dir: str, year: int = settings.TRA
     back; the valid rows are the ones the zone assignment keeps.
     """
     start, end = demand.period(year)
-    out_dir = workspace.path(spark, "trip_quarantine", f"year={year}")
+    out_dir = workspace.path(spark, "trip_quarantine", workspace.folder_id(data_dir), f"year={year}")
     trips.quarantined_trips(tables.read_trips(spark, data_dir), start, end).write.mode("overwrite").parquet(out_dir)
     return spark.read.schema(schemas.QUARANTINE).parquet(out_dir)
 

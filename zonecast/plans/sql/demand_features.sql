@@ -104,12 +104,12 @@ matched AS (
   FROM points p
   JOIN cells c ON p.cx = c.cx AND p.cy = c.cy
   LATERAL VIEW explode(filter(c.zones, z ->
-      aggregate(z.edges, 0L, (acc, e) ->
-        CASE WHEN ((e.y1 > p.lat) <> (e.y2 > p.lat))
+      exists(array_distinct(transform(z.edges, e -> e.part)), part -> aggregate(z.edges, 0, (acc, e) ->
+        CASE WHEN e.part = part AND ((e.y1 > p.lat) <> (e.y2 > p.lat))
                   AND (CASE WHEN e.y2 > e.y1
                             THEN (e.x2 - e.x1) * (p.lat - e.y1) - (e.y2 - e.y1) * (p.lon - e.x1) > 0
                             ELSE (e.x2 - e.x1) * (p.lat - e.y1) - (e.y2 - e.y1) * (p.lon - e.x1) < 0 END)
-             THEN acc ^ CAST(pow(2, e.part) AS BIGINT) ELSE acc END) <> 0
+             THEN 1 - acc ELSE acc END) = 1)
       AND NOT exists(z.edges, e ->
         (e.x2 - e.x1) * (p.lat - e.y1) - (e.y2 - e.y1) * (p.lon - e.x1) = 0
         AND p.lon BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
@@ -160,6 +160,6 @@ SELECT zip_code, pickup_hour,
        lag_1d_cnt, lag_7d_cnt, lag_14d_cnt,
        CASE WHEN n7 > 0 THEN CAST(floor((200 * s7 + n7) / (2 * n7)) AS DOUBLE) / 100 END AS avg_14d_cnt,
        CASE WHEN n14 > 0 THEN CAST(floor((200 * s14 + n14) / (2 * n14)) AS DOUBLE) / 100 END AS avg_21d_cnt,
-       CASE WHEN n7 > 1 THEN CAST(floor(sqrt(CAST(n7 * q7 - s7 * s7 AS DOUBLE) / CAST(n7 * (n7 - 1) AS DOUBLE)) + 0.5) AS BIGINT) END AS std_14d_cnt,
-       CASE WHEN n14 > 1 THEN CAST(floor(sqrt(CAST(n14 * q14 - s14 * s14 AS DOUBLE) / CAST(n14 * (n14 - 1) AS DOUBLE)) + 0.5) AS BIGINT) END AS std_21d_cnt
+       CASE WHEN n7 > 1 THEN CAST(floor(sqrt(CAST(CAST(n7 AS DECIMAL(38, 0)) * CAST(q7 AS DECIMAL(38, 0)) - CAST(s7 AS DECIMAL(38, 0)) * CAST(s7 AS DECIMAL(38, 0)) AS DOUBLE) / CAST(n7 * (n7 - 1) AS DOUBLE)) + 0.5) AS BIGINT) END AS std_14d_cnt,
+       CASE WHEN n14 > 1 THEN CAST(floor(sqrt(CAST(CAST(n14 AS DECIMAL(38, 0)) * CAST(q14 AS DECIMAL(38, 0)) - CAST(s14 AS DECIMAL(38, 0)) * CAST(s14 AS DECIMAL(38, 0)) AS DOUBLE) / CAST(n14 * (n14 - 1) AS DOUBLE)) + 0.5) AS BIGINT) END AS std_21d_cnt
 FROM framed

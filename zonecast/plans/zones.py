@@ -22,10 +22,10 @@ def zone_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = spatial.parse_polygons(tables.read_zones(spark, data_dir)).select(
         "zip_code", "state_code", F.col("parts").cast(PARTS_TYPE).alias("parts")
     )
-    bad = [r.zip_code for r in parsed.where(F.col("parts").isNull()).select("zip_code").limit(50).collect()]
+    bad = [r.zip_code for r in parsed.where(F.col("parts").isNull()).select("zip_code").collect()]
     if bad:
         raise ValueError(f"zone boundaries that are not POLYGON or MULTIPOLYGON: {', '.join(map(str, bad))}")
-    out_dir = workspace.path(spark, "zone_polygons")
+    out_dir = workspace.path(spark, "zone_polygons", workspace.folder_id(data_dir))
     parsed.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
@@ -61,8 +61,8 @@ def zone_geometry_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     zones = tables.read_zones(spark, data_dir)
     problems = spatial.geometry_problems(zones)
-    problems.write.mode("overwrite").parquet(workspace.path(spark, "zone_quarantine"))
-    written = spark.read.parquet(workspace.path(spark, "zone_quarantine"))
+    problems.write.mode("overwrite").parquet(workspace.path(spark, "zone_quarantine", workspace.folder_id(data_dir)))
+    written = spark.read.parquet(workspace.path(spark, "zone_quarantine", workspace.folder_id(data_dir)))
     clean = zones.join(F.broadcast(written.select("zip_code").distinct()), "zip_code", "left_anti")
-    clean.write.mode("overwrite").parquet(workspace.path(spark, "zones_clean"))
+    clean.write.mode("overwrite").parquet(workspace.path(spark, "zones_clean", workspace.folder_id(data_dir)))
     return written

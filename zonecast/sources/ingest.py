@@ -1,8 +1,7 @@
 """Ingest raw deliveries into partitioned tables.
 
-Both jobs read with a declared schema and overwrite only the partitions they
-produce, so a rerun after a failure replaces the same partitions and leaves
-the rest of the table alone.
+Both jobs read with a declared schema and replace the whole table, so a rerun
+after a failure or on a smaller delivery leaves no partition of an earlier one.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ DATE_PARTITION = "pickup_date"
 def _write_partitioned(df: DataFrame, out_dir: str, partition_cols: Sequence[str]) -> None:
     (
         df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(*partition_cols)
         .parquet(out_dir)
     )

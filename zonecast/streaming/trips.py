@@ -48,7 +48,7 @@ def _checkpoint(base: str, name: str) -> str:
 
 def run_zone_assignment(spark: SparkSession, data_dir: str, years: Sequence[int] = YEARS) -> DataFrame:
     """Append zone matches to a sink table and latitude failures to a quarantine table."""
-    base = workspace.path(spark, "streams", "zone_assignment")
+    base = workspace.path(spark, "streams", "zone_assignment", workspace.folder_id(data_dir))
     stream = sources.read_trip_stream(spark, data_dir)
     zones = tables.read_zones(spark, data_dir)
     matches = (
@@ -81,7 +81,7 @@ def hourly_counts_stream(stream: DataFrame, zones: DataFrame, years: Sequence[in
 
 def run_hourly_demand(spark: SparkSession, data_dir: str, years: Sequence[int] = YEARS) -> DataFrame:
     """Maintain zone-hour counts; every micro-batch rewrites the target with the full counts."""
-    base = workspace.path(spark, "streams", "hourly_demand")
+    base = workspace.path(spark, "streams", "hourly_demand", workspace.folder_id(data_dir))
     target = f"{base}/counts"
     counts = hourly_counts_stream(sources.read_trip_stream(spark, data_dir), tables.read_zones(spark, data_dir), years)
 
@@ -106,7 +106,7 @@ def run_demand_features(spark: SparkSession, data_dir: str, years: Sequence[int]
     moves lags and frames of every later row of that year, so the features of
     the bounded zone-hour panel are recomputed from the full counts.
     """
-    base = workspace.path(spark, "streams", "demand_features")
+    base = workspace.path(spark, "streams", "demand_features", workspace.folder_id(data_dir))
     target = f"{base}/features"
     counts = hourly_counts_stream(sources.read_trip_stream(spark, data_dir), tables.read_zones(spark, data_dir), years)
 
@@ -138,7 +138,7 @@ def run_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     The de-duplication is exact, so its state holds every trip id ever seen
     and grows with the data; it is kept in the disk-backed RocksDB state store.
     """
-    base = workspace.path(spark, "streams", "trip_dedup")
+    base = workspace.path(spark, "streams", "trip_dedup", workspace.folder_id(data_dir))
     stream = sources.read_trip_stream(spark, data_dir)
     writer = (
         stream.dropDuplicates(["trip_id"])
@@ -161,23 +161,20 @@ def run_late_records(spark: SparkSession, data_dir: str, allowed_lateness_hours:
     it is written per batch, so a replayed batch sees the same mark and writes
     the same late rows.
     """
-    base = workspace.path(spark, "streams", "late_records")
+    base = workspace.path(spark, "streams", "late_records", workspace.folder_id(data_dir))
     marks_dir, late_dir = f"{base}/high_water", f"{base}/late"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        try:
-            marks = spark.read.parquet(marks_dir).where(F.col("batch_id") < batch_id)
-            mark = marks.agg(F.max("high_water")).first()[0]
-        except Exception:
-            mark = None
+        marks = workspace.read_if_written(spark, "high_water timestamp_ntz, batch_id int", marks_dir)
+        mark = marks.where(F.col("batch_id") < batch_id).agg(F.max("high_water")).first()[0] if marks else None
         if mark is not None:
-            cutoff = F.lit(mark).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(allowed_lateness_hours)} HOURS")
+            cutoff = civil_time.ntz_literal(mark) - F.expr(f"INTERVAL {int(allowed_lateness_hours)} HOURS")
             late = batch.where(F.col("pickup_datetime") < cutoff).select(
                 "trip_id",
                 "pickup_datetime",
                 "store_and_fwd_flag",
                 F.lit(batch_id).cast("bigint").alias("arrival_batch"),
-                F.lit(mark).cast("timestamp_ntz").alias("high_water"),
+                civil_time.ntz_literal(mark).alias("high_water"),
             )
             late.write.mode("overwrite").parquet(f"{late_dir}/batch_id={batch_id}")
         newest = batch.agg(F.max("pickup_datetime").alias("high_water"))
@@ -195,7 +192,5 @@ def run_late_records(spark: SparkSession, data_dir: str, allowed_lateness_hours:
         "trip_id bigint, pickup_datetime timestamp_ntz, store_and_fwd_flag string, "
         "arrival_batch bigint, high_water timestamp_ntz, batch_id int"
     )
-    try:
-        return spark.read.schema(schema).parquet(late_dir).drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], schema).drop("batch_id")
+    late = workspace.read_if_written(spark, schema, late_dir)
+    return (spark.createDataFrame([], schema) if late is None else late).drop("batch_id")

@@ -55,17 +55,15 @@ def as_table(state: DataFrame) -> DataFrame:
 
 
 def run_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = workspace.path(spark, "streams", "weather_upsert")
+    base = workspace.path(spark, "streams", "weather_upsert", workspace.folder_id(data_dir))
     changes_dir = f"{base}/changes"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         incoming = batch_changes(batch)
-        try:
-            earlier = spark.read.schema(CHANGE_SCHEMA).parquet(changes_dir).where(F.col("batch_id") < batch_id)
+        written = workspace.read_if_written(spark, CHANGE_SCHEMA, changes_dir)
+        if written is not None:
+            earlier = written.where(F.col("batch_id") < batch_id)
             previous = latest(earlier.join(incoming.select(*KEY), KEY, "left_semi"))
-        except Exception:
-            previous = None
-        if previous is not None:
             merged = incoming.alias("n").join(previous.alias("o"), KEY, "left").select(
                 *KEY,
                 *[F.coalesce(F.col(f"n.{e}"), F.col(f"o.{e}")).alias(e) for e in ELEMENTS],

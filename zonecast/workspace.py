@@ -9,10 +9,13 @@ folder would not be visible to the other executors.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
@@ -56,6 +59,28 @@ def fresh(spark: SparkSession, name: str) -> str:
     return path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def folder_id(data_dir: str) -> str:
+    """A short name for an input folder, which keeps the outputs of different inputs apart."""
+    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def files_id(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short name for the present state of some files or folders: it changes with any name, size or time."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    files = sorted((row["path"], str(row["modificationTime"]), row["length"]) for row in listed.select("path", "modificationTime", "length").collect())
+    return hashlib.sha256(repr(files).encode()).hexdigest()[:12]
+
+
+def read_if_written(spark: SparkSession, schema: str, location: str) -> DataFrame | None:
+    """The Parquet table at ``location``, or None if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(location)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` as Parquet to a new folder under the shared folder and return it re-read.
 
