@@ -33,7 +33,7 @@ UNIT = 8
 END_ID = 1
 BLOCK_TOKENS = 2_000_000
 #: Distinct words that a worker process remembers.
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 700_000
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids_crc32 long, tokens binary"
 
