@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonecast import schemas, settings, workspace
-from zonecast.operators import spatial, trips, weather
+from zonecast.operators import panel, spatial, trips, weather
 from zonecast.plans import demand
 from zonecast.sources import tables
 
@@ -242,3 +242,14 @@ SELECT zip_code, trips_2015, trips_2016,
        CASE WHEN trips_2015 > 0 THEN CAST(trips_2016 AS DOUBLE) / trips_2015 END AS ratio
 FROM per_zone
 """
+
+
+def zone_hour_balance(spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR) -> DataFrame:
+    """Pickups and drop-offs per NY zone and clock hour; each end of a trip counts by its own time and place."""
+    rows = tables.read_trips(spark, data_dir)
+    ends = ("datetime", "longitude", "latitude")
+    arrivals = rows.select("trip_id", *(F.col(f"dropoff_{name}").alias(f"pickup_{name}") for name in ends))
+    zones = tables.read_zones(spark, data_dir)
+    counts = [panel.hourly_counts(demand.assign(side, zones, year)).select("zip_code", F.col("pickup_hour").alias("hour_start"), "cnt") for side in (rows, arrivals)]
+    both = counts[0].select("*", F.lit(0).cast("bigint").alias("other")).union(counts[1].select("zip_code", "hour_start", F.lit(0).cast("bigint"), "cnt"))
+    return both.groupBy("zip_code", "hour_start").agg(F.sum("cnt").alias("pickups"), F.sum("other").alias("dropoffs")).withColumn("net", F.col("dropoffs") - F.col("pickups"))

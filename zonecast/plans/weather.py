@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast import settings
+from zonecast.functions import civil_time
 from zonecast.operators import weather
 from zonecast.plans import demand
 from zonecast.sources import tables
@@ -164,3 +167,22 @@ WEATHER_FLAGGED_VALUES_SQL = f"""
 WITH long AS ({_STATION_LONG_SQL})
 SELECT date, element, value, qflag FROM long WHERE qflag IS NOT NULL
 """
+
+
+def station_coverage(spark: SparkSession, data_dir: str, years: Sequence[int] = (settings.TRAIN_YEAR, settings.TEST_YEAR)) -> DataFrame:
+    """Share of each period's days on which a station reported an element, for every station and element.
+
+    Stations and elements come from the whole table; repeated rows count once.
+    """
+    rows = tables.read_weather(spark, data_dir).select("id", "element", "date")
+    periods = []
+    for year in years:
+        start, end = (moment.date() for moment in civil_time.period_bounds(year))
+        periods.append(F.struct(F.lit(year).alias("year"), F.lit(start).alias("start"), F.lit(end).alias("end")))
+    every = rows.select("id").distinct().crossJoin(rows.select("element").distinct()).select("id", "element", F.explode(F.array(*periods)).alias("period"))
+    days = rows.distinct().select("id", "element", "date", F.explode(F.array(*periods)).alias("period")).where("date >= period.start AND date < period.end")
+    observed = days.groupBy("id", "element", F.col("period.year").alias("year")).agg(F.count("*").alias("days_observed"))
+    found = F.coalesce("days_observed", F.lit(0))
+    return every.select("id", "element", "period", "period.year").join(observed, ["id", "element", "year"], "left").select(
+        "id", "element", "year", found.alias("days_observed"), (found / F.datediff("period.end", "period.start")).alias("share")
+    )
