@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from zonecast import settings
@@ -29,6 +29,28 @@ def add_lags(
     return panel.withColumns({name: F.lag(value, offset).over(w) for name, offset in lags.items()})
 
 
+def with_running_sums(panel: DataFrame, window: WindowSpec, value: str = "cnt") -> DataFrame:
+    """Add each row's position in ``window`` and the running sums that :func:`frame_sums` reads."""
+    running = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return panel.withColumns(
+        {
+            "_pos": F.row_number().over(window) - 1,
+            "_run_s": F.sum(F.col(value)).over(running),
+            "_run_q": F.sum(F.col(value) * F.col(value)).over(running),
+        }
+    )
+
+
+def frame_sums(window: WindowSpec, rows: int) -> tuple[Column, Column, Column]:
+    """Count, sum and sum of squares over the previous ``rows`` rows, current row excluded."""
+
+    def trailing(name: str) -> Column:
+        zero = F.lit(0).cast("bigint")
+        return F.coalesce(F.lag(name, 1).over(window), zero) - F.coalesce(F.lag(name, rows + 1).over(window), zero)
+
+    return F.least(F.col("_pos"), F.lit(rows)).cast("bigint"), trailing("_run_s"), trailing("_run_q")
+
+
 def add_rolling(
     panel: DataFrame,
     frames: Mapping[str, tuple[str, int]] = settings.ROLLING,
@@ -42,23 +64,13 @@ def add_rolling(
     the value column must hold integers.
     """
     w = Window.partitionBy(partition_by).orderBy(order_by)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    staged = panel.withColumns(
-        {
-            "_pos": F.row_number().over(w) - 1,
-            "_run_s": F.sum(F.col(value)).over(running),
-            "_run_q": F.sum(F.col(value) * F.col(value)).over(running),
-        }
-    )
-    zero = F.lit(0).cast("bigint")
+    staged = with_running_sums(panel, w, value)
     cols = {}
     for name, (kind, rows) in frames.items():
-        n = F.least(F.col("_pos"), F.lit(rows)).cast("bigint")
-        s = F.coalesce(F.lag("_run_s", 1).over(w), zero) - F.coalesce(F.lag("_run_s", rows + 1).over(w), zero)
+        n, s, q = frame_sums(w, rows)
         if kind == "mean":
             cols[name] = rolling.rounded_mean(n, s)
         elif kind == "std":
-            q = F.coalesce(F.lag("_run_q", 1).over(w), zero) - F.coalesce(F.lag("_run_q", rows + 1).over(w), zero)
             cols[name] = rolling.rounded_stddev(n, s, q)
         else:
             raise ValueError(f"unknown rolling statistic {kind!r}")

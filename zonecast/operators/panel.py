@@ -67,18 +67,23 @@ def zone_hour_grid(counts: DataFrame, start: dt.datetime, end: dt.datetime, zone
     return grid.select(zone, HOUR, *[c.alias(n) for n, c in civil_time.calendar_parts(HOUR).items()])
 
 
-def dense_counts(counts: DataFrame, start: dt.datetime, end: dt.datetime, zone: str = ZONE) -> DataFrame:
+def dense_counts(
+    counts: DataFrame, start: dt.datetime, end: dt.datetime, zone: str = ZONE, every_hour: bool = False
+) -> DataFrame:
     """Gap-filled panel: (zone, pickup_hour, month, day, weekday, hour, cnt) with 0 where no count.
 
     The grid and the counts are unioned and summed instead of left-joined: the
     counts' keys are a subset of the grid by construction, so this equals a
     left join with zero fill and costs one shuffle, hash-partitioned by zone so
     that the per-zone windows that follow need no further exchange.
+
+    With ``every_hour``, hours without a count in any zone are kept too.
     """
     counts = workspace.cut_lineage(counts.select(zone, HOUR, "cnt"))
-    hours = observed_hours(counts)
-    calendar = observed_zones(counts, zone).select(zone, F.explode(period_hours(start, end)).alias(HOUR))
-    grid = calendar.join(F.broadcast(hours), HOUR).select(zone, HOUR, F.lit(0).cast("bigint").alias("cnt"))
+    grid = observed_zones(counts, zone).select(zone, F.explode(period_hours(start, end)).alias(HOUR))
+    if not every_hour:
+        grid = grid.join(F.broadcast(observed_hours(counts)), HOUR)
+    grid = grid.select(zone, HOUR, F.lit(0).cast("bigint").alias("cnt"))
     filled = (
         grid.unionByName(counts)
         .repartition(zone)

@@ -93,12 +93,39 @@ def wide_by_position(long_with_pos: DataFrame, elements: Sequence[str] = setting
 
 
 def wide_by_station_day(weather: DataFrame, elements: Sequence[str] = settings.WEATHER_ELEMENTS) -> DataFrame:
-    """One row per (id, date) with any chosen element; ``flagged`` counts its flagged rows."""
-    rows = distinct_observations(weather.where(F.col("element").isin(list(elements))))
-    return rows.groupBy("id", "date").agg(
+    """One row per (id, date) with any chosen element; ``flagged`` counts its flagged elements.
+
+    A maximum ignores repeated rows, so one shuffle does for both.
+    """
+    flagged = [F.coalesce(F.max(F.when(F.col("element") == e, F.col("qflag").isNotNull().cast("bigint"))), F.lit(0)) for e in elements]
+    return weather.where(F.col("element").isin(list(elements))).groupBy("id", "date").agg(
         *[F.max(F.when(F.col("element") == e, F.col("value"))).alias(e) for e in elements],
-        F.count(F.when(F.col("qflag").isNotNull(), F.lit(1))).cast("bigint").alias("flagged"),
+        sum(flagged[1:], flagged[0]).cast("bigint").alias("flagged"),
+    )
+
+
+def with_fallback(
+    weather: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    station: str = settings.STATION_ID,
+    elements: Sequence[str] = settings.WEATHER_ELEMENTS,
+) -> DataFrame:
+    """One reading per date of [start, end) and element: the station's own, else another station's.
+
+    Of the others that have a reading, the one with readings of that element on
+    most dates stands in, and of equal ones the smallest id.  ``value`` and
+    ``source_id`` are NULL when no station has a reading.
+    """
+    days = F.explode(F.sequence(F.lit(start), F.lit(end - dt.timedelta(days=1)))).alias("date")
+    expected = weather.sparkSession.range(1).select(days).select("date", F.explode(F.array(*map(F.lit, elements))).alias("element"))
+    readings = distinct_observations(
+        weather.where(F.col("element").isin(list(elements)) & (F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end))).select(*KEY, "value")
     )
+    coverage = readings.groupBy("id", "element").agg(F.count("*").alias("dates"))
+    preference = F.struct(F.col("id") != station, -F.col("dates"), F.col("id"))
+    chosen = readings.join(coverage, ["id", "element"]).groupBy("date", "element").agg(F.min_by(F.struct("value", "id"), preference).alias("best"))
+    return expected.join(chosen, ["date", "element"], "left").select("date", "element", "best.value", F.col("best.id").alias("source_id"))
 
 
 def missing_elements(

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonecast import settings
-from zonecast.functions import civil_time
 from zonecast.operators import panel, trips
 from zonecast.plans import demand
 from zonecast.sources import tables
@@ -34,10 +33,12 @@ def approx_zone_demand_quantiles(spark: SparkSession, data_dir: str, year: int =
 
 
 def approx_active_hours(spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR) -> DataFrame:
-    """Estimated number of distinct active clock hours per zone (HyperLogLog sketch per zone)."""
-    assigned = demand.trip_zone_assignment(spark, data_dir, year)
-    hours = civil_time.truncate_hour("pickup_datetime").cast("string")
-    return assigned.groupBy("zip_code").agg(
+    """Estimated number of distinct active clock hours per zone (HyperLogLog sketch per zone).
+
+    The trips are counted into zone-hours first, so the sketches see bounded input.
+    """
+    hours = F.col("pickup_hour").cast("string")
+    return demand.hourly_demand(spark, data_dir, year).groupBy("zip_code").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(hours, HLL_LG_K)).cast("double").alias("active_hours_est")
     )
 

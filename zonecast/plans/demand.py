@@ -17,6 +17,7 @@ composable operators; functions taking ``(spark, data_dir, ...)`` are jobs.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -60,28 +61,38 @@ def assign(
 
 
 def features_from(counts: DataFrame, year: int) -> DataFrame:
+    """The features of one year's period."""
+    return features_between(counts, *period(year))
+
+
+def features_between(counts: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Dense panel with lags and rolling statistics, in the model table's column order."""
-    start, end = period(year)
     dense = panel.dense_counts(counts, start, end)
     return features.add_rolling(features.add_lags(dense)).select(*schemas.DEMAND_FEATURE_COLUMNS)
 
 
 def daily_weather(weather_rows: DataFrame, year: int, station: str = settings.STATION_ID) -> DataFrame:
-    """The station's weather for the period, one row per day with a TMAX reading."""
-    start, end = period(year)
+    """The station's weather for one year's period."""
+    return weather_between(weather_rows, *period(year), station)
+
+
+def weather_between(
+    weather_rows: DataFrame, start: dt.datetime, end: dt.datetime, station: str = settings.STATION_ID
+) -> DataFrame:
+    """The station's weather, one row per day with a TMAX reading."""
     long = weather.station_long(weather_rows, start.date(), end.date(), station)
     return weather.wide_by_date(weather.with_position(long))
 
 
-def join_weather(feature_rows: DataFrame, daily: DataFrame) -> DataFrame:
-    """Inner join on (month, day): a day without TMAX loses its rows.
+def join_weather(feature_rows: DataFrame, daily: DataFrame, on: Sequence[str] = ("month", "day"), how: str = "inner") -> DataFrame:
+    """Join the day's weather; by default, a day without TMAX loses its rows.
 
+    (month, day) is enough within a year; longer spans need ``on=["date"]``.
     The daily table holds at most one row per day of the period, so it is
     broadcast without measuring.
     """
-    return feature_rows.join(F.broadcast(daily.drop("date")), ["month", "day"]).select(
-        *schemas.MODEL_TABLE_COLUMNS
-    )
+    unused = [c for c in ("date", "month", "day") if c not in on]
+    return feature_rows.join(F.broadcast(daily.drop(*unused)), list(on), how).select(*schemas.MODEL_TABLE_COLUMNS)
 
 
 # Jobs ---------------------------------------------------------------------
@@ -169,6 +180,26 @@ def model_table(
     return table
 
 
+def span_model_table(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.date = settings.SPAN_START,
+    end: dt.date = settings.SPAN_END,
+    station: str = settings.STATION_ID,
+) -> DataFrame:
+    """Build and write the model table of any span of dates, ``end`` excluded.
+
+    The span is one panel: lags and frames count rows across months without
+    trips and across the turn of the year.
+    """
+    first, after = (dt.datetime.combine(day, dt.time()) for day in (start, end))
+    points = trips.valid_trips(tables.read_trips(spark, data_dir), first, after)
+    counts = panel.hourly_counts(assign_points(points, tables.read_zones(spark, data_dir)))
+    dated = features_between(counts, first, after).withColumn("date", F.to_date("pickup_hour"))
+    daily = weather_between(tables.read_weather(spark, data_dir), first, after, station)
+    return write_model_table(join_weather(dated, daily, on=["date"]), workspace.fresh(spark, f"model_table_{start}_{end}"))
+
+
 def shared_model_table(
     spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR, station: str = settings.STATION_ID
 ) -> DataFrame:

@@ -9,6 +9,8 @@ parameters and category lists reach the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.regression import (
@@ -16,12 +18,14 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonecast import schemas, settings, workspace
-from zonecast.operators import encoding, metrics, ordered
-from zonecast.plans import demand
+from zonecast.functions import civil_time
+from zonecast.operators import encoding, features, metrics, ordered, panel
+from zonecast.plans import demand, weather
+from zonecast.sources import tables
 
 KEY = ["zip_code", "pickup_hour"]
 # Columns that can hold NULLs in a model table; the others never do.
@@ -191,14 +195,42 @@ def fit_linear(train: DataFrame, test: DataFrame):
     return onehot, assembler, lr.fit(rows)
 
 
-def linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per test row: the true count and the least-squares prediction (unclipped, unrounded)."""
-    train, test = holdout(spark, data_dir)
+def predict_linear(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Fit least squares on ``train``; the test rows with their unclipped, unrounded prediction."""
     onehot, assembler, model = fit_linear(train, test)
     scored = model.transform(assembler.transform(encoding.with_indicators(onehot, test)))
     return scored.select("zip_code", "pickup_hour", "cnt", F.col("prediction").cast("double"))
 
 
+def linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test row: the true count and the least-squares prediction."""
+    return predict_linear(*holdout(spark, data_dir))
+
+
+def next_day_forecast(
+    spark: SparkSession, data_dir: str, year: int = settings.TEST_YEAR, station: str = settings.STATION_ID
+) -> DataFrame:
+    """Forecast and write each zone's pickups for the 24 hours after the year's period.
+
+    The coming hours are appended to the panel for their lags.  Their trailing
+    statistics are those of the first of them, which sees known counts only.
+    """
+    start, day = demand.period(year)
+    after = day + dt.timedelta(days=1)
+    train = workspace.cut_lineage(fill_global(demand.shared_model_table(spark, data_dir, year, station)))
+    known = workspace.cut_lineage(demand.dense_demand(spark, data_dir, year).select(*KEY, "cnt"))
+    coming = train.select("zip_code").distinct().select(
+        "zip_code", F.explode(panel.period_hours(day, after)).alias("pickup_hour"), F.lit(None).cast("bigint").alias("cnt")
+    )
+    rows = features.add_rolling(features.add_lags(known.unionByName(coming))).where(F.col("pickup_hour") >= civil_time.ntz_literal(day))
+    in_order = Window.partitionBy("zip_code").orderBy("pickup_hour")
+    rows = rows.withColumns({name: F.first(name).over(in_order) for name in settings.ROLLING} | civil_time.calendar_parts("pickup_hour"))
+    daily = demand.weather_between(tables.read_weather(spark, data_dir), start, after, station).where(F.col("date") == F.lit(day.date()))
+    dated = rows.withColumn("date", F.to_date("pickup_hour"))
+    future = workspace.cut_lineage(demand.join_weather(dated, daily, on=["date"], how="left"))
+    return workspace.cut_lineage(predict_linear(train, future).select(*KEY, "prediction"), f"forecast_{day.date()}")
+
+
 def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute and squared error of the least-squares forecaster on the test year."""
     return metrics.score(linear_predictions(spark, data_dir))
@@ -223,17 +255,27 @@ def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 # Forest forecaster ---------------------------------------------------------
 
 
-def forest_inputs(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add the zone code (fitted on train, next free codes for unseen) and the feature vector."""
-    codes = encoding.label_codes(train, test).select("zip_code", F.col("zip_code_le").cast("double"))
+def forest_inputs(train: DataFrame, test: DataFrame, refit_codes: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Add the zone code and the feature vector.
+
+    Codes are fitted on train, with the next free ones for unseen zones.
+    ``refit_codes`` numbers each table's zones on their own instead, so one code
+    can mean two zones.
+    """
+    if refit_codes:
+        both = train.select(F.lit("train").alias("split"), "zip_code").union(test.select(F.lit("test").alias("split"), "zip_code"))
+        refitted = encoding.refit_label_codes(both)
+        train_codes, test_codes = (refitted.where(F.col("split") == split).drop("split") for split in ("train", "test"))
+    else:
+        train_codes = test_codes = encoding.label_codes(train, test).drop("seen")
     assembler = VectorAssembler(inputCols=schemas.FEATURE_COLUMNS + ["zip_code_le"], outputCol="features")
     # One row per zone: broadcasting the code table is bounded by the zone count.
-    def prep(df: DataFrame) -> DataFrame:
+    def prep(df: DataFrame, codes: DataFrame) -> DataFrame:
         return assembler.transform(df.join(F.broadcast(codes), "zip_code")).withColumn(
             "label", F.col("cnt").cast("double")
         )
 
-    return prep(train), prep(test)
+    return prep(train, train_codes), prep(test, test_codes)
 
 
 def fit_forest(
@@ -266,13 +308,16 @@ def fit_forest(
     return rf.fit(train_rows)
 
 
+def predict_forest(train: DataFrame, test: DataFrame, refit_codes: bool = False) -> DataFrame:
+    """Fit the forest on ``train``; the test rows with their prediction."""
+    require_filled(train, test)
+    train_rows, test_rows = forest_inputs(train, test, refit_codes)
+    return fit_forest(train_rows).transform(test_rows).select("zip_code", "pickup_hour", "cnt", "prediction")
+
+
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per test row: the true count and the forest's prediction."""
-    train, test = holdout(spark, data_dir)
-    require_filled(train, test)
-    train_rows, test_rows = forest_inputs(train, test)
-    model = fit_forest(train_rows)
-    return model.transform(test_rows).select("zip_code", "pickup_hour", "cnt", "prediction")
+    return predict_forest(*holdout(spark, data_dir))
 
 
 def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,19 +360,44 @@ def forest_depth_parity(spark: SparkSession, data_dir: str, depths=(5, 12, 30))
     return spark.createDataFrame(rows, "max_depth int, max_bins int, mae double, mse double, ratio_to_deepest double")
 
 
+def predict_both(train: DataFrame, test: DataFrame, refit_codes: bool = False) -> DataFrame:
+    """The test rows once per forecaster, named in ``model``."""
+    return predict_linear(train, test).withColumn("model", F.lit("linear")).unionByName(
+        predict_forest(train, test, refit_codes).withColumn("model", F.lit("forest"))
+    )
+
+
+def zone_group_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of both forecasters pooled by county; zones without a county form one group."""
+    counties = tables.read_zones(spark, data_dir).select("zip_code", "county")
+    placed = predict_both(*holdout(spark, data_dir)).join(F.broadcast(counties), "zip_code", "left")
+    return placed.groupBy("model", "county").agg(
+        F.count_distinct("zip_code").alias("zones"), F.count("*").alias("rows"), F.avg("cnt").alias("mean_cnt"), *metrics.error_columns()
+    )
+
+
+def original_forecast_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both forecasters on weather aligned by position and zone codes refitted per table.
+
+    That is how the forecast was first made; beside :func:`forecast_evaluation`
+    the scores show what it costs.  Rows that stay incomplete are left out.
+    """
+
+    def prepared(year: int) -> DataFrame:
+        table = demand.shared_model_table(spark, data_dir, year).drop("index", "value", *settings.WEATHER_ELEMENTS)
+        aligned = demand.join_weather(table, weather.weather_by_position(spark, data_dir, year))
+        return workspace.cut_lineage(fill_global(workspace.cut_lineage(aligned)).dropna(subset=schemas.FEATURE_COLUMNS))
+
+    train, test = prepared(settings.TRAIN_YEAR), prepared(settings.TEST_YEAR)
+    scores = metrics.score(predict_both(train, test, refit_codes=True), by=["model"])
+    return scores.select("model", F.lit(train.count()).cast("bigint").alias("train_rows"), F.col("rows").alias("test_rows"), "mae", "mse")
+
+
 def forecast_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both holdout tables, fit both forecasters on 2015, score on 2016, write the scores."""
     for year in (settings.TRAIN_YEAR, settings.TEST_YEAR):
         demand.model_table(spark, data_dir, year)
-    train, test = holdout(spark, data_dir)
-    require_filled(train, test)
-    onehot, assembler, lin = fit_linear(train, test)
-    lin_pred = lin.transform(assembler.transform(encoding.with_indicators(onehot, test)))
-    train_rows, test_rows = forest_inputs(train, test)
-    forest = fit_forest(train_rows)
-    scores = metrics.score(lin_pred).select(F.lit("linear").alias("model"), "*").unionByName(
-        metrics.score(forest.transform(test_rows)).select(F.lit("forest").alias("model"), "*")
-    )
+    scores = metrics.score(predict_both(*holdout(spark, data_dir)), by=["model"]).drop("rows")
     out = workspace.path(spark, "scores", workspace.folder_id(data_dir))
     scores.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonecast import schemas, settings, workspace
-from zonecast.operators import panel, spatial, trips, weather
+from zonecast.operators import features, panel, spatial, trips, weather
 from zonecast.plans import demand
 from zonecast.sources import tables
 
@@ -167,6 +167,66 @@ def weather_dropped_hours(
     )
 
 
+def anomalous_hours(dense: DataFrame, rows: int = 168, deviations: int = 3) -> DataFrame:
+    """Rows of an every-hour panel that depart from the zone's trailing mean, with the reason.
+
+    ``outage``: no zone has a pickup in the hour.  ``high`` and ``low``: the count is
+    more than ``deviations`` sample deviations from the mean of the previous
+    ``rows`` rows.  The comparison is made on whole numbers, so ties are exact.
+    """
+    in_order = Window.partitionBy("zip_code").orderBy("pickup_hour")
+    with_total = dense.withColumn("total", F.sum("cnt").over(Window.partitionBy("pickup_hour")))
+    n, s, q = features.frame_sums(in_order, rows)
+    framed = features.with_running_sums(with_total, in_order).select("zip_code", "pickup_hour", "cnt", "total", n.alias("n"), s.alias("s"), q.alias("q"))
+
+    wide = lambda value: value.cast("decimal(38,0)")
+    n, s, q = F.col("n"), F.col("s"), F.col("q")
+    gap = n * F.col("cnt") - s
+    spread = wide(n) * wide(q) - wide(s) * wide(s)
+    departs = (n > 1) & (wide(gap) * wide(gap) * wide(n - 1) > spread * wide(n) * wide(F.lit(deviations**2)))
+    reason = F.when(F.col("total") == 0, "outage").when(departs & (gap > 0), "high").when(departs, "low")
+    return framed.select(
+        "zip_code",
+        "pickup_hour",
+        "cnt",
+        F.when(n > 0, s / n).alias(f"mean_{rows}h"),
+        F.when(n > 1, F.sqrt(spread.cast("double") / (n * (n - 1)))).alias(f"dev_{rows}h"),
+        reason.alias("reason"),
+    ).where("reason IS NOT NULL")
+
+
+def demand_anomaly_hours(spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR) -> DataFrame:
+    """Zone-hours far from the zone's past week, and hours in which pickups stopped everywhere."""
+    start, end = demand.period(year)
+    return anomalous_hours(panel.dense_counts(demand.hourly_demand(spark, data_dir, year), start, end, every_hour=True))
+
+
+def adjoining_zones(polygons: DataFrame) -> DataFrame:
+    """(zip_code, neighbour) for every two polygons whose boundaries have an edge in common."""
+    one, other = (F.struct(F.col(x).alias("x"), F.col(y).alias("y")) for x, y in (("x1", "y1"), ("x2", "y2")))
+    edges = spatial.polygon_edges(polygons).where(one != other).select("zip_code", F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+    facing = edges.withColumnRenamed("zip_code", "neighbour")
+    return edges.join(facing, ["a", "b"]).where("zip_code != neighbour").select("zip_code", "neighbour").distinct()
+
+
+def neighbour_demand_features(spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR) -> DataFrame:
+    """Each zone-hour of the panel with the adjoining zones' total demand 1 and 24 rows earlier."""
+    dense = workspace.cut_lineage(demand.dense_demand(spark, data_dir, year).select("zip_code", "pickup_hour", "cnt"))
+    pairs = adjoining_zones(demand.state_polygons(tables.read_zones(spark, data_dir)))
+    # Every zone of the panel has every hour, so the rows of an hour are the neighbours.
+    around = dense.join(pairs, "zip_code").groupBy(F.col("neighbour").alias("zip_code"), "pickup_hour").agg(F.count("*").alias("neighbours"), F.sum("cnt").alias("around"))
+    joined = dense.join(around, ["zip_code", "pickup_hour"], "left").fillna(0, ["neighbours", "around"])
+    in_order = Window.partitionBy("zip_code").orderBy("pickup_hour")
+    return joined.select(
+        "zip_code",
+        "pickup_hour",
+        "cnt",
+        "neighbours",
+        F.lag("around", 1).over(in_order).alias("nbr_lag_1h_cnt"),
+        F.lag("around", 24).over(in_order).alias("nbr_lag_1d_cnt"),
+    )
+
+
 # Reference SQL (DuckDB) for the default year 2015 over the raw table
 # registered as ``taxi_trips``.  Written independently of the plans above;
 # tests compare the two.

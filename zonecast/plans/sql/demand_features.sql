@@ -122,9 +122,11 @@ hourly AS (
          COUNT(*) AS cnt
   FROM matched
   GROUP BY 1, 2
+  HAVING zip_code IS NOT NULL AND pickup_hour IS NOT NULL
 ),
-hours AS (SELECT DISTINCT pickup_hour FROM hourly),
-seen_zones AS (SELECT DISTINCT zip_code FROM hourly),
+-- Both need the counts as well, so that Spark runs the aggregate above once for all its readers.
+hours AS (SELECT pickup_hour FROM hourly GROUP BY pickup_hour HAVING MAX(cnt) > 0),
+seen_zones AS (SELECT zip_code FROM hourly GROUP BY zip_code HAVING MAX(cnt) > 0),
 grid AS (
   SELECT /*+ BROADCAST(h) */ z.zip_code, h.pickup_hour
   FROM (SELECT zip_code, hr AS pickup_hour
@@ -137,18 +139,27 @@ dense AS (
   SELECT g.zip_code, g.pickup_hour, coalesce(c.cnt, 0) AS cnt
   FROM grid g LEFT JOIN hourly c ON g.zip_code = c.zip_code AND g.pickup_hour = c.pickup_hour
 ),
-framed AS (
+running AS (
   SELECT *,
+         ROW_NUMBER() OVER w - 1 AS pos,
+         SUM(cnt) OVER (PARTITION BY zip_code ORDER BY pickup_hour ROWS UNBOUNDED PRECEDING) AS s,
+         SUM(cnt * cnt) OVER (PARTITION BY zip_code ORDER BY pickup_hour ROWS UNBOUNDED PRECEDING) AS q
+  FROM dense
+  WINDOW w AS (PARTITION BY zip_code ORDER BY pickup_hour)
+),
+-- A frame's sums are differences of the running ones.
+framed AS (
+  SELECT zip_code, pickup_hour, cnt,
          LAG(cnt, 24) OVER w AS lag_1d_cnt,
          LAG(cnt, 168) OVER w AS lag_7d_cnt,
          LAG(cnt, 336) OVER w AS lag_14d_cnt,
-         COUNT(cnt) OVER (PARTITION BY zip_code ORDER BY pickup_hour ROWS BETWEEN 168 PRECEDING AND 1 PRECEDING) AS n7,
-         SUM(cnt) OVER (PARTITION BY zip_code ORDER BY pickup_hour ROWS BETWEEN 168 PRECEDING AND 1 PRECEDING) AS s7,
-         SUM(cnt * cnt) OVER (PARTITION BY zip_code ORDER BY pickup_hour ROWS BETWEEN 168 PRECEDING AND 1 PRECEDING) AS q7,
-         COUNT(cnt) OVER (PARTITION BY zip_code ORDER BY pickup_hour ROWS BETWEEN 336 PRECEDING AND 1 PRECEDING) AS n14,
-         SUM(cnt) OVER (PARTITION BY zip_code ORDER BY pickup_hour ROWS BETWEEN 336 PRECEDING AND 1 PRECEDING) AS s14,
-         SUM(cnt * cnt) OVER (PARTITION BY zip_code ORDER BY pickup_hour ROWS BETWEEN 336 PRECEDING AND 1 PRECEDING) AS q14
-  FROM dense
+         CAST(least(pos, 168) AS BIGINT) AS n7,
+         coalesce(LAG(s, 1) OVER w, 0) - coalesce(LAG(s, 169) OVER w, 0) AS s7,
+         coalesce(LAG(q, 1) OVER w, 0) - coalesce(LAG(q, 169) OVER w, 0) AS q7,
+         CAST(least(pos, 336) AS BIGINT) AS n14,
+         coalesce(LAG(s, 1) OVER w, 0) - coalesce(LAG(s, 337) OVER w, 0) AS s14,
+         coalesce(LAG(q, 1) OVER w, 0) - coalesce(LAG(q, 337) OVER w, 0) AS q14
+  FROM running
   WINDOW w AS (PARTITION BY zip_code ORDER BY pickup_hour)
 )
 SELECT zip_code, pickup_hour,

@@ -62,6 +62,14 @@ def weather_gaps(
     return weather.missing_elements(tables.read_weather(spark, data_dir), start.date(), end.date(), station)
 
 
+def weather_with_fallback(
+    spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR, station: str = settings.STATION_ID
+) -> DataFrame:
+    """The station's readings of the period, its gaps filled from the best-covered other station."""
+    start, end = demand.period(year)
+    return weather.with_fallback(tables.read_weather(spark, data_dir), start.date(), end.date(), station)
+
+
 def weather_flagged_values(
     spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR, station: str = settings.STATION_ID
 ) -> DataFrame:

@@ -6,6 +6,8 @@ defaults a caller gets when it passes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 # Zones of this state take part in the spatial join.
 STATE_CODE = "NY"
 
@@ -22,6 +24,10 @@ PERIOD_END_MONTH = 4  # exclusive
 TRAIN_YEAR = 2015
 TEST_YEAR = 2016
 
+# All history at hand, for tables that aren't tied to one year's months (end exclusive).
+SPAN_START = dt.date(2015, 1, 1)
+SPAN_END = dt.date(2016, 4, 1)
+
 # Row offsets of the lag features: one day, one week and two weeks of hourly rows.
 LAGS = {"lag_1d_cnt": 24, "lag_7d_cnt": 168, "lag_14d_cnt": 336}
 
