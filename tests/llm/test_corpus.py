@@ -155,6 +155,15 @@ def test_token_totals_follow_changes(spark, tmp_path):
     assert [tuple(r) for r in totals.totals().collect()] == [("s", None, "v1", 2, 14)]
 
 
+def test_token_totals_count_each_text_once(spark, tmp_path):
+    rows = [(3, "one two", "en", "s"), (1, "one two", None, "t"), (2, "one two", "en", "s"), (4, None, "en", "s"), (5, "", "en", "s"), (6, "", "en", "s"), (7, "one", "en", "s")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    totals = {(r.source, r.lang): (r.documents, r.tokens) for r in token_rollup.document_token_totals(spark, str(tmp_path)).collect()}
+    tokenizer = Tokenizer.from_str(packing.tokenizer_json())
+    length = lambda value: len(tokenizer.encode(value, add_special_tokens=False).ids)
+    assert totals == {("t", None): (1, length("one two")), ("s", "en"): (3, length("one"))}
+
+
 def test_preferences_share_a_prompt(spark):
     # Made-up conversations.
     turns = [(1, c, i, role, said) for c, last in ((True, "yes"), (False, "no")) for i, (role, said) in enumerate([("user", "hi"), ("assistant", "hello"), ("user", "ok?"), ("assistant", last)])]

@@ -62,13 +62,16 @@ class TokenTotals:
 def document_token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokens of the distinct texts by source, language and tokenizer.
 
-    One batch adds every document; a second one removes those whose text a
-    document with a smaller id has too.
+    One batch adds every document.  A second one corrects the totals for copies:
+    it takes back all documents with a text and adds the one with the smallest id
+    again.  NULL texts have no copies.
     """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", "lang", "text", F.md5("text").alias("digest"))
     counted = workspace.cut_lineage(with_token_counts(documents, tokenizer_json(tokenizer_dir), "word_bpe_49k"), "counted")
     rollup = TokenTotals(spark, workspace.fresh(spark, "token_totals"))
     rollup.commit("added", counted.withColumn("sign", F.lit(1)))
-    first = counted.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    rollup.commit("copies_removed", counted.join(first, "digest").where("doc_id != first").withColumn("sign", F.lit(-1)))
+    # Copies are combined before they are shuffled, so a text with very many costs one row per task.
+    with_text = counted.where("digest IS NOT NULL")
+    first = with_text.groupBy("digest").agg(F.min(F.struct("doc_id", *KEYS, "n_tokens")).alias("first")).select("first.*", F.lit(1).alias("sign"))
+    rollup.commit("copies_removed", with_text.select("doc_id", *KEYS, "n_tokens", F.lit(-1).alias("sign")).union(first))
     return rollup.totals()
