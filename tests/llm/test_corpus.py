@@ -155,13 +155,17 @@ def test_token_totals_follow_changes(spark, tmp_path):
     assert [tuple(r) for r in totals.totals().collect()] == [("s", None, "v1", 2, 14)]
 
 
-def test_token_totals_count_each_text_once(spark, tmp_path):
-    rows = [(3, "one two", "en", "s"), (1, "one two", None, "t"), (2, "one two", "en", "s"), (4, None, "en", "s"), (5, "", "en", "s"), (6, "", "en", "s"), (7, "one", "en", "s")]
+def test_token_totals_cover_every_document(spark, tmp_path):
+    rows = [(i, "one two" if i % 3 else "one", None if i % 5 == 0 else "en", "st"[i % 2]) for i in range(60)] + [(60, None, "en", "s"), (61, "", "en", "s"), (None, "one", "en", "u")]
+    assert {zlib.crc32(str(i).encode()) % 10 for i in range(60)} >= {token_rollup.REVISED, token_rollup.REMOVED}
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(str(tmp_path / "documents.parquet"))
-    totals = {(r.source, r.lang): (r.documents, r.tokens) for r in token_rollup.document_token_totals(spark, str(tmp_path)).collect()}
     tokenizer = Tokenizer.from_str(packing.tokenizer_json())
-    length = lambda value: len(tokenizer.encode(value, add_special_tokens=False).ids)
-    assert totals == {("t", None): (1, length("one two")), ("s", "en"): (3, length("one"))}
+    want = {}
+    for _, value, lang, source in rows:
+        documents, tokens = want.get((source, lang), (0, 0))
+        want[source, lang] = documents + 1, tokens + len(tokenizer.encode(value or "", add_special_tokens=False).ids)
+    got = token_rollup.document_token_totals(spark, str(tmp_path)).collect()
+    assert len(got) == len(want) and {(r.source, r.lang): (r.documents, r.tokens) for r in got} == want
 
 
 def test_preferences_share_a_prompt(spark):

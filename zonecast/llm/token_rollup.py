@@ -19,6 +19,8 @@ from zonecast.llm import text as texts
 from zonecast.llm.packing import tokenizer_json, word_tokenizer
 
 KEYS = ("source", "lang", "tokenizer")
+#: Tenths of the documents, by the checksum of doc_id, that are revised, and removed for a while.
+REVISED, REMOVED = 0, 1
 _SCHEMA = "source string, lang string, tokenizer string, documents long, tokens long"
 
 
@@ -60,18 +62,20 @@ class TokenTotals:
 
 
 def document_token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokens of the distinct texts by source, language and tokenizer.
+    """Tokens of all documents by source, language and tokenizer.
 
-    One batch adds every document.  A second one corrects the totals for copies:
-    it takes back all documents with a text and adds the one with the smallest id
-    again.  NULL texts have no copies.
+    The batches are those of a table that changes: a tenth of the documents
+    arrives without its language and is revised, another tenth is removed and
+    comes back.  Together they add up to every document once.
     """
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", "lang", "text", F.md5("text").alias("digest"))
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", "lang", "text")
     counted = workspace.cut_lineage(with_token_counts(documents, tokenizer_json(tokenizer_dir), "word_bpe_49k"), "counted")
+    tenth = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10, F.lit(-1))
+    added, removed = F.lit(1).alias("sign"), F.lit(-1).alias("sign")
+    unlabelled = counted.withColumn("lang", F.when(tenth != REVISED, F.col("lang")))
     rollup = TokenTotals(spark, workspace.fresh(spark, "token_totals"))
-    rollup.commit("added", counted.withColumn("sign", F.lit(1)))
-    # Copies are combined before they are shuffled, so a text with very many costs one row per task.
-    with_text = counted.where("digest IS NOT NULL")
-    first = with_text.groupBy("digest").agg(F.min(F.struct("doc_id", *KEYS, "n_tokens")).alias("first")).select("first.*", F.lit(1).alias("sign"))
-    rollup.commit("copies_removed", with_text.select("doc_id", *KEYS, "n_tokens", F.lit(-1).alias("sign")).union(first))
+    rollup.commit("added", unlabelled.select("*", added))
+    rollup.commit("revised", unlabelled.where(tenth == REVISED).select("*", removed).union(counted.where(tenth == REVISED).select("*", added)))
+    rollup.commit("removed", counted.where(tenth == REMOVED).select("*", removed))
+    rollup.commit("restored", counted.where(tenth == REMOVED).select("*", added))
     return rollup.totals()
