@@ -14,8 +14,8 @@ from zonecast.llm import language_id, minhash_dedup, mixing, packing, quality
 
 #: Least probability of the predicted language for a document to stay.
 MIN_LANGUAGE_SCORE = 0.5
-#: Short texts can be clean, so only those of a few words go.
-RULES = quality.Rules(min_words=10)
+#: Short texts can be clean, also with a line that comes twice, so no text is too short and only near-total repetition goes.
+RULES = quality.Rules(min_words=1, max_repeat_percent=80)
 #: Share of the remaining words to train on.
 MIXED_SHARE = 0.6
 

@@ -209,3 +209,13 @@ def test_pipeline_returns_packed_pieces(spark, small_dir):
 
     pieces = workspace.cut_lineage(corpus_pipeline.run(spark, small_dir))
     assert pieces.count() and pieces.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
+
+
+def test_pipeline_keeps_clean_documents(spark, data_root):
+    import corpus_pipeline
+
+    folder = os.path.join(data_root, "sf0.1")
+    documents = spark.read.parquet(f"{folder}/documents.parquet").join(spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality"), "doc_id")
+    total = dict(documents.groupBy("quality").count().collect())
+    kept = dict(corpus_pipeline.cleaned(spark, documents, folder).groupBy("quality").count().collect())
+    assert kept[1] == total[1] and kept.get(0, 0) < 0.02 * total[0]
