@@ -1,5 +1,6 @@
 """Corpus operators against brute force, exact round trips and held-out accuracy, on small made-up rows."""
 
+import functools
 import itertools
 import os
 import random
@@ -113,13 +114,44 @@ def test_text_scores(spark, varied):
     for i, own in enumerate(tokens):
         base = sum(np.log10((counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in own)
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(own), sum(counts[t] > 0 for t in own), total)
-        assert rows[i].base_score == pytest.approx(base) and rows[i].score < 0
+        assert rows[i].base_score == pytest.approx(base)
+    following = {}
+    grams = lambda value: [(data[i - 6 : i], data[i]) for data in [lm_score.written((value or "").encode())] for i in range(6, len(data))]
+    for context, symbol in (gram for i, value in enumerate(varied) if i % 4 for gram in grams(value)):
+        for k in range(7):
+            following.setdefault(context[6 - k :], Counter())[symbol] += 1
+
+    @functools.cache
+    def smoothed(context, symbol):
+        shorter = smoothed(context[1:], symbol) if context else 1 / 256
+        return (following[context][symbol] + lm_score.PRIOR * shorter) / (following[context].total() + lm_score.PRIOR)
+
+    @functools.cache
+    def is_state(context):
+        seen = following.get(context, Counter())
+        shares = [(n / seen.total(), symbol) for symbol, n in seen.items()]
+        return not context or seen.total() >= lm_score.MIN_COUNT and sum(p * np.log2(p / smoothed(context[1:], symbol)) for p, symbol in shares) >= lm_score.MIN_DIVERGENCE
+
+    for i, value in enumerate(varied):
+        want = sum(np.log10(smoothed(next(c[k:] for k in range(7) if is_state(c[k:])), symbol)) for c, symbol in grams(value))
+        assert rows[i].score == pytest.approx(want)
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    # Made-up texts: 4 MB of filler, in which a word that comes 60 times is a very small share.
+    draw = random.Random(5)
+    filler = [" ".join("".join(draw.choices("abcdefgh", k=7)) for _ in range(12500)) for _ in range(40)]
+    documents = _documents(spark, [*filler, *["qzxwvkj"] * 61])
+    last = F.col("doc_id") == len(filler) + 60
+    assert lm_score.score_texts(documents, last).where("held_out").first().score > -10
 
 
 def test_suffix_tree_probabilities_add_up():
-    tree = lm_score.grow_tree({b"": {97: 6, 98: 4}, b"a": {98: 4, 97: 1}, b"ba": {97: 5}})
-    seen = 10.0**tree.log_chance
-    assert np.allclose(seen[:, :-1].sum(axis=1) + (256 - 2) * seen[:, -1], 1, atol=1e-4)
+    counts = {b"xyzaba": {97: 60, 98: 40}, b"xyzabb": {98: 70, 97: 1}, b"xyyabb": {97: 500}}
+    grams = {int.from_bytes(context + bytes([symbol])): counts[context].get(symbol, 0) for context in counts for symbol in range(256)}
+    keys = np.array(sorted(grams), np.uint64)
+    tree = lm_score.grow(keys, np.array([grams[int(key)] for key in keys]), 0, 6)
+    assert np.allclose(tree.chance.reshape(len(counts), 256).sum(axis=1), 1)
 
 
 def test_embedding_links_equal_all_pairs(spark):

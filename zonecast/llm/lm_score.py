@@ -8,8 +8,14 @@ so far predicts the next byte, so unseen words get a probability too.
 
 A text is written as its words, each followed by a space, and an end mark.
 Next to the tree's score stands that of a smoothed word-frequency model as a
-plain baseline.  Both learn from all training texts: counts are made per task,
-shuffled and added up.
+plain baseline.
+
+Both models learn from all training texts and grow with them, so neither is held
+in one place.  Texts are dealt into chunks, and each chunk lists its distinct
+words and grams (a byte after its context) with their counts.  The lists are
+shuffled by context, where counts are added up, states are chosen and every
+listed gram gets the chance that its longest state gives it.  Each chunk is then
+joined with its own answers and scored.
 """
 
 from __future__ import annotations
@@ -27,17 +33,24 @@ from zonecast import workspace
 from zonecast.llm import text as texts
 
 DEPTH = 6
-#: A state's share of all bytes at least, so there are at most DEPTH / MIN_SHARE of them, whatever the corpus.
-MIN_SHARE = 2e-5
+#: Times that a state was seen at least, whatever the corpus: more text gives more states.
+MIN_COUNT = 50
 #: Bits of divergence from the shorter context that keep a context.
 MIN_DIVERGENCE = 0.02
 #: Weight of the shorter context's distribution, in observations.
 PRIOR = 20.0
-#: Words above this share of all tokens are scored from a table of at most 1 / COMMON_SHARE rows in each task.
-COMMON_SHARE = 4e-6
+#: Longest contexts that every task knows; longer ones are dealt by their last HEAD + 1 bytes.
+HEAD = 2
+#: Bytes of text that share one list of words and grams.
+CHUNK_BYTES = 32 << 20
+#: Listed words and grams in a task that counts them.
+TASK_ROWS = 1 << 20
 _END = b"\n"
 _END_HASH = 0
 _WORD, _GRAM = 0, 1
+_LISTED = "chunk long, kind int, key long, n long"
+_ANSWERED = "chunk long, kind int, key long, value double"
+_SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 def written(value: bytes | None) -> bytes:
@@ -45,157 +58,144 @@ def written(value: bytes | None) -> bytes:
     return _END * DEPTH + b"".join(word + b" " for word in (value or b"").lower().split()) + _END
 
 
-def _counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words, and of each byte with the DEPTH bytes before it."""
+def _joined(values: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Written texts in one array, where each begins, which bytes are predicted, and the grams of these."""
+    rows = [written(value) for value in values]
+    data = np.frombuffer(b"".join(rows), np.uint8)
+    begins = np.cumsum([0, *map(len, rows)])
+    predicted = np.ones(len(data), bool)
+    predicted[(begins[:-1, None] + np.arange(DEPTH)).ravel()] = False
+    grams = np.zeros(max(len(data) - DEPTH, 0), np.uint64)
+    for k in range(DEPTH + 1):
+        grams |= data[k : k + len(grams)].astype(np.uint64) << np.uint64(8 * (DEPTH - k))
+    return data, begins, predicted, grams[predicted[DEPTH:]]
+
+
+def _columns(names: str, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], [part.split()[0] for part in names.split(", ")])
+
+
+def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the chunks of a task's texts."""
+    chunk, size = TaskContext.get().partitionId() << 32, 0
     for batch in texts.slices(batches, 1 << 20):
-        data = np.frombuffer(b"".join(map(written, texts.utf8_values(batch.column(0)))), np.uint8)
-        _, words = texts.hash_all_words(data)
-        keys, counts = np.unique(words, return_counts=True)
-        keys, counts = np.append(keys, np.uint64(_END_HASH)), np.append(counts, batch.num_rows)
-        grams = np.zeros(len(data) - DEPTH, np.uint64)
-        for k in range(DEPTH + 1):
-            grams |= data[k : k + len(grams)].astype(np.uint64) << np.uint64(8 * (DEPTH - k))
-        # The marks before a text aren't predicted: they follow another text's end.
-        grams = grams[~_leading(data)[DEPTH:]]
-        gram_keys, gram_counts = np.unique(grams, return_counts=True)
-        kinds = np.repeat([_WORD, _GRAM], [len(keys), len(gram_keys)]).astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(kinds), pa.array(np.concatenate([keys, gram_keys]).view(np.int64)), pa.array(np.concatenate([counts, gram_counts]))], ["kind", "key", "n"]
-        )
-
-
-def _leading(data: np.ndarray) -> np.ndarray:
-    """Which end marks stand before a text: those with an end mark or nothing before them, but for a text that is empty."""
-    ends = data == _END[0]
-    run = np.flatnonzero(np.diff(np.concatenate([[False], ends, [False]]).astype(np.int8)))
-    leading = ends.copy()
-    # Each run is the end of the texts before, DEPTH marks each with one end for every empty text, and a text's start.
-    for start, stop in zip(run[::2], run[1::2], strict=True):
-        first = start if start == 0 else start + 1
-        leading[start:first] = False
-        leading[first + DEPTH : stop : DEPTH + 1] = False
-    return leading
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(batch.num_rows, chunk)), *batch.columns], ["chunk", *batch.schema.names])
+        size += batch.nbytes
+        if size >= CHUNK_BYTES:
+            chunk, size = chunk + 1, 0
+
+
+def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and their summed counts."""
+    keys, at = np.unique(np.concatenate([keys for keys, _ in parts]), return_inverse=True)
+    return keys, np.bincount(at, np.concatenate([counts for _, counts in parts]), len(keys)).astype(np.int64)
+
+
+def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words and grams of each chunk, with their counts in training texts: 0 if only others hold them."""
+    current, found = None, {_WORD: [], _GRAM: []}
+
+    def listed() -> Iterator[pa.RecordBatch]:
+        for kind, parts in found.items():
+            if parts:
+                keys, counts = _added(parts)
+                yield _columns(_LISTED, np.full(len(keys), current), np.full(len(keys), kind, np.int32), keys.view(np.int64), counts)
+
+    for batch in texts.slices(batches, 1 << 20):
+        chunks, held_out = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
+        values = texts.utf8_values(batch.column(2))
+        for chunk in np.unique(chunks):
+            if chunk != current:
+                yield from listed()
+                current, found = chunk, {_WORD: [], _GRAM: []}
+            for trains in (True, False):
+                own = [values[i] for i in np.flatnonzero((chunks == chunk) & (held_out != trains))]
+                if own:
+                    data, _, _, grams = _joined(own)
+                    keys, counts = np.unique(texts.hash_all_words(data)[1], return_counts=True)
+                    found[_WORD].append((np.append(keys, np.uint64(_END_HASH)), np.append(counts, len(own)) * trains))
+                    keys, counts = np.unique(grams, return_counts=True)
+                    found[_GRAM].append((keys, counts * trains))
+            if len(found[_GRAM]) >= 16:
+                found = {kind: [_added(parts)] for kind, parts in found.items()}
+    yield from listed()
 
 
 @dataclass
-class SuffixTree:
-    """An automaton over states: log10 probability and next state by state and symbol."""
-
-    symbols: np.ndarray
-    log_chance: np.ndarray
-    following: np.ndarray
-
-    def score(self, data: np.ndarray) -> np.ndarray:
-        """Log10 probability of each byte after those before it.
-
-        The array is cut into rows that advance together.  A row starts DEPTH
-        bytes early, which is all that a state depends on.
-        """
-        rows = max(1, min(4096, len(data) // 64))
-        width = -(-len(data) // rows)
-        padded = np.full(rows * width + DEPTH, self.symbols[_END[0]], np.uint8)
-        padded[DEPTH : DEPTH + len(data)] = self.symbols[data]
-        columns = np.lib.stride_tricks.as_strided(padded, (rows, width + DEPTH), (width, 1)).T.copy()
-        n = self.log_chance.shape[1]
-        chance, following = self.log_chance.ravel(), self.following.ravel()
-        state = np.zeros(rows, np.int64)
-        out = np.empty((width, rows), np.float32)
-        for step, symbol in enumerate(columns):
-            at = state * n + symbol
-            if step >= DEPTH:
-                out[step - DEPTH] = chance[at]
-            state = following[at].astype(np.int64)
-        return out.T.ravel()[: len(data)]
-
-
-def grow_tree(contexts: dict[bytes, dict[int, int]]) -> SuffixTree:
-    """Build the automaton from the next-byte counts of frequent contexts, b"" included.
-
-    A context stays if it diverges from the next shorter one.  Substrings of
-    such contexts are added with the distribution of their longest state, so
-    that the automaton never loses a longer match.
+class Grams:
+    """Sorted grams of one length: the chance of the last byte by their own context, and by its longest state."""
+
+    keys: np.ndarray
+    own: np.ndarray
+    chance: np.ndarray
+
+
+def grow(keys: np.ndarray, counts: np.ndarray, shortest: int, longest: int, shorter: Grams | None = None) -> Grams:
+    """Choose the states among contexts of ``shortest`` to ``longest`` bytes.
+
+    ``keys`` hold a context and the byte after it, and all that was counted after
+    each of their contexts.  ``shorter`` has the grams one byte below ``shortest``.
     """
-    seen = sorted(set().union(*contexts.values())) if contexts else []
-    symbols = np.full(256, len(seen), np.uint8 if len(seen) < 256 else np.int16)
-    symbols[seen] = np.arange(len(seen))
-    size = len(seen) + 1
-    # Bytes never seen share the last column: one chance in 256 of the smoothing mass each.
-    chances = {}
-    kept = set()
-    for context in sorted(contexts, key=lambda c: (len(c), c)):
-        counts = np.zeros(size)
-        for symbol, n in contexts[context].items():
-            counts[symbols[symbol]] = n
-        shorter = np.full(size, 1 / 256) if not context else next(chances[context[k:]] for k in range(1, len(context) + 1) if context[k:] in chances)
-        chances[context] = (counts + PRIOR * shorter) / (counts.sum() + PRIOR)
-        used = counts > 0
-        share = counts[used] / counts.sum()
-        if not context or (share * np.log2(share / shorter[used])).sum() >= MIN_DIVERGENCE:
-            kept.add(context)
-    states = sorted({c[i:j] for c in kept for i in range(len(c) + 1) for j in range(i, len(c) + 1)} | {b""}, key=lambda c: (len(c), c))
-    number = {context: i for i, context in enumerate(states)}
-    log_chance = np.empty((len(states), size), np.float32)
-    following = np.zeros((len(states), size), np.int32)
-    for i, context in enumerate(states):
-        if context in kept or not context:
-            log_chance[i] = np.log10(chances.get(context, np.full(size, 1 / 256)))
+    for length in range(shortest, longest + 1):
+        grams, at = np.unique(keys & np.uint64((1 << 8 * (length + 1)) - 1), return_inverse=True)
+        n = np.bincount(at, counts, len(grams))
+        context = np.unique(grams >> np.uint64(8), return_inverse=True)[1]
+        total = np.bincount(context, n)
+        if shorter is None:
+            below = Grams(grams, np.full(len(grams), 1 / 256), np.full(len(grams), 1 / 256))
         else:
-            log_chance[i] = log_chance[number[context[1:]]]
-        if context:
-            following[i] = following[number[context[1:]]]
-        for column, symbol in enumerate(seen):
-            longer = number.get(context + bytes([symbol]))
-            if longer is not None:
-                following[i, column] = longer
-    return SuffixTree(symbols, log_chance, following)
-
-
-def _frequent_contexts(grams: DataFrame) -> dict[bytes, dict[int, int]]:
-    """Next-byte counts of the contexts of 0 to DEPTH bytes that make up MIN_SHARE of all bytes each."""
-    total = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    lengths = F.explode(F.array(*(F.struct(F.lit(k).alias("length"), F.lit((1 << 8 * (k + 1)) - 1).alias("mask")) for k in range(DEPTH + 1)))).alias("cut")
-    cut = grams.select("key", "n", lengths).groupBy(F.col("cut.length").alias("length"), F.col("key").bitwiseAND(F.col("cut.mask")).alias("gram")).agg(F.sum("n").alias("n"))
-    cut = workspace.cut_lineage(cut.select("length", F.shiftright("gram", 8).alias("context"), F.col("gram").bitwiseAND(F.lit(255)).alias("next"), "n"), "contexts")
-    frequent = cut.groupBy("length", "context").agg(F.sum("n").alias("total")).where(F.col("total") >= MIN_SHARE * total).drop("total")
-    found: dict[bytes, dict[int, int]] = {}
-    for length, context, following, n in cut.join(frequent, ["length", "context"]).select("length", "context", "next", "n").toArrow().to_pandas().itertuples(index=False):
-        found.setdefault(int(context).to_bytes(length, "big"), {})[following] = n
-    return found
-
-
-_SCORED = "row_id long, doc_id long, held_out boolean, n_tokens long, score double, common_sum double, common_known long, rare array<long>"
-
-
-def _scorer(tree: SuffixTree, common: np.ndarray, common_logs: np.ndarray):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row_id = TaskContext.get().partitionId() << 40
-        for batch in texts.slices(batches, 1 << 20):
-            rows = [written(value) for value in texts.utf8_values(batch.column(2))]
-            data = np.frombuffer(b"".join(rows), np.uint8)
-            begins = np.cumsum([0, *map(len, rows)])
-            chances = tree.score(data).astype(np.float64)
-            totals = np.concatenate([[0.0], np.cumsum(chances)])
-            scores = totals[begins[1:]] - totals[begins[:-1] + DEPTH]
+            at = np.searchsorted(shorter.keys, grams & np.uint64((1 << 8 * length) - 1))
+            below = Grams(grams, shorter.own[at], shorter.chance[at])
+        own = (n + PRIOR * below.own) / (total[context] + PRIOR)
+        share = n / np.maximum(total[context], 1)
+        divergence = np.bincount(context, share * np.log2(np.where(n > 0, share / below.own, 1.0)))
+        state = (total >= MIN_COUNT) & (divergence >= MIN_DIVERGENCE) | (length == 0)
+        shorter = Grams(grams, own, np.where(state[context], own, below.chance))
+    return shorter
+
+
+def _answerer(head: Grams):
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What each chunk asks for: the count of a word, the log10 chance of a gram."""
+        rows = [batch for batch in batches if batch.num_rows]
+        if not rows:
+            return
+        chunks, kinds, keys, counts = (column.to_numpy() for column in pa.Table.from_batches(rows).columns)
+        for kind in (_WORD, _GRAM):
+            own = kinds == kind
+            distinct, at = np.unique(keys[own].view(np.uint64), return_inverse=True)
+            values = np.bincount(at, counts[own], len(distinct))
+            if kind == _GRAM:
+                values = np.log10(grow(distinct, values, HEAD + 1, DEPTH, head).chance)
+            yield _columns(_ANSWERED, chunks[own], kinds[own], keys[own], values[at])
+
+    return answer
+
+
+def _scorer(below: float):
+    def score(documents: pa.Table, answers: pa.Table) -> pa.Table:
+        """Scores of a chunk's texts, whose words and grams are all among the answers."""
+        kinds, keys, values = (answers[name].to_numpy() for name in ("kind", "key", "value"))
+        known = {}
+        for kind in (_WORD, _GRAM):
+            own = keys[kinds == kind].view(np.uint64)
+            order = np.argsort(own)
+            known[kind] = own[order], values[kinds == kind][order]
+        look_up = lambda kind, wanted: known[kind][1][np.searchsorted(known[kind][0], wanted)]
+        end = look_up(_WORD, np.uint64(_END_HASH))
+        scored = []
+        for batch in texts.slices(documents.select(["doc_id", "held_out", "text"]).to_batches(), 1 << 20):
+            data, begins, predicted, grams = _joined(texts.utf8_values(batch.column(2)))
+            chances = np.zeros(len(data))
+            chances[predicted] = look_up(_GRAM, grams)
             starts, words = texts.hash_all_words(data)
-            at = np.minimum(np.searchsorted(common, words), len(common) - 1)
-            known = common[at] == words
+            counts = look_up(_WORD, words)
             first = np.searchsorted(starts, begins)
-            running = lambda values: np.concatenate([[0], np.cumsum(values)])[first]
-            rare = words[~known].view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.arange(row_id, row_id + len(rows))),
-                    batch.column(0),
-                    batch.column(1),
-                    pa.array(np.diff(first) + 1),
-                    pa.array(scores),
-                    pa.array(np.diff(running(np.where(known, common_logs[at], 0.0)))),
-                    pa.array(np.diff(running(known))),
-                    pa.ListArray.from_arrays(pa.array(running(~known).astype(np.int32)), pa.array(rare)),
-                ],
-                [part.split()[0] for part in _SCORED.split(", ")],
-            )
-            row_id += len(rows)
+            total = lambda values, at: np.diff(np.concatenate([[0], np.cumsum(values)])[at])
+            n_tokens = np.diff(first) + 1
+            base = total(np.log10(counts + 0.1), first) + np.log10(end + 0.1) - n_tokens * below
+            scored.append(_columns(_SCORED, batch.column(0), batch.column(1), n_tokens, total(counts > 0, first) + int(end > 0), base, total(chances, begins)))
+        return pa.Table.from_batches(scored)
 
     return score
 
@@ -209,33 +209,19 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     per row.  A NULL text is empty: an end alone.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    counted = documents.where("NOT held_out").select("text").mapInArrow(_counter, "kind int, key long, n long")
-    counts = workspace.cut_lineage(counted.groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
-    words = counts.where(F.col("kind") == _WORD).select("key", "n")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    dealt = workspace.cut_lineage(documents.mapInArrow(_deal, "chunk long, doc_id long, held_out boolean, text string"), "dealt")
+    listed = workspace.cut_lineage(dealt.select("chunk", "held_out", "text").mapInArrow(_list, _LISTED), "listed")
+    tokens, distinct = listed.where((F.col("kind") == _WORD) & (F.col("n") > 0)).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_distinct("key")).first()
+    short = F.col("key").bitwiseAND(F.lit((1 << 8 * (HEAD + 1)) - 1)).alias("key")
+    rows = listed.where(F.col("kind") == _GRAM).groupBy(short).agg(F.sum("n").alias("n")).toArrow()
+    head = grow(rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy(), 0, HEAD)
+
+    context = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * (HEAD + 1)) - 1))
+    place = F.when(F.col("kind") == _GRAM, context).otherwise(F.col("key"))
+    answers = listed.repartition(1 + listed.count() // TASK_ROWS, "kind", place).mapInArrow(_answerer(head), _ANSWERED)
     below = float(np.log10(tokens + 0.1 * (distinct + 1)))
-    tree = grow_tree(_frequent_contexts(counts.where(F.col("kind") == _GRAM)))
-    rows = words.where((F.col("n") >= COMMON_SHARE * tokens) & (F.col("key") != _END_HASH)).toArrow()
-    common, found = rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy()
-    order = np.argsort(common)
-    common, logs = np.append(common[order], np.uint64(2**64 - 1)), np.append(np.log10(found[order] + 0.1), 0.0)
-    end = words.where(F.col("key") == _END_HASH).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-
-    scored = workspace.cut_lineage(documents.mapInArrow(_scorer(tree, common, logs), _SCORED), "scored")
-    rare = scored.select("row_id", F.explode("rare").alias("key")).groupBy("row_id", "key").agg(F.count("*").alias("times"))
-    looked_up = rare.join(words, "key", "left").groupBy("row_id").agg(
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_sum"), F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known")
-    )
-    base = F.col("common_sum") + F.coalesce("rare_sum", F.lit(0.0)) + float(np.log10(end + 0.1)) - F.col("n_tokens") * below
-    return scored.drop("rare").join(looked_up, "row_id", "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("common_known") + F.coalesce("rare_known", F.lit(0)) + int(end > 0)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        base.alias("base_score"),
-        "score",
-    )
+    scored = dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(_scorer(below), _SCORED)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
