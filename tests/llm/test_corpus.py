@@ -167,6 +167,15 @@ def test_embedding_links_equal_all_pairs(spark):
     assert linked and {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_duplicates(frame).collect()} == want
 
 
+def test_short_embeddings_equal_all_pairs(spark):
+    random_numbers = np.random.default_rng(4)
+    vectors = [random_numbers.normal(size=size).astype(np.float32).tolist() for size in (1, 2, 3) for _ in range(40)]
+    unit = [np.array(v, np.float64) / np.linalg.norm(v) for v in vectors]
+    degree = Counter(x for a, b in itertools.combinations(range(len(unit)), 2) if len(unit[a]) == len(unit[b]) and unit[a] @ unit[b] >= 0.93 for x in (a, b))
+    frame = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    assert {r.vec_id: r.n_links for r in embedding_dedup.near_duplicates(frame).collect()} == {i: degree[i] for i in range(len(vectors))}
+
+
 def test_url_rules_and_classifier(spark):
     urls = ["https://a.example.com/en/1", "http://WWW.example.com/en/2?x", "https://x.net/es/3", "https://x.net/de/3", "https://new.org/es/9", None, "no scheme", "https://notexample.com/en/"]
     parsed = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id int, url string").select("page_id", url_filter.url_host(F.col("url")).alias("host"), url_filter.url_path(F.col("url")).alias("path"))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from zonecast import workspace
 from zonecast.llm.components import connected_components
 
+#: Blocks of a vector; one with fewer components has a block for each.
 BLOCKS = 4
 TILE_ROWS = 1000
 _KEY = ["label", "block", "cell", "first_tile", "next_cell", "second_tile"]
@@ -36,10 +37,16 @@ def rotation(size: int, seed: int = 5) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(seed).normal(size=(size, size)))[0]
 
 
-def _block_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def block_budget(size: int, cosine: float) -> tuple[int, float]:
+    """Number of blocks of a vector and the squared distance that each may have."""
+    blocks = min(BLOCKS, size)
+    return blocks, (2 - 2 * cosine) / blocks
+
+
+def _block_distances(a: np.ndarray, b: np.ndarray, blocks: int) -> np.ndarray:
     """Squared distance of rows of two rotated arrays in each block."""
     square = (a - b) ** 2
-    return np.stack([part.sum(axis=1) for part in np.array_split(square, BLOCKS, axis=1)])
+    return np.stack([part.sum(axis=1) for part in np.array_split(square, blocks, axis=1)])
 
 
 def matching_pairs(left: np.ndarray, right: np.ndarray | None, block: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
@@ -48,8 +55,9 @@ def matching_pairs(left: np.ndarray, right: np.ndarray | None, block: int, cosin
     norm = lambda values: values / np.linalg.norm(values, axis=1, keepdims=True)
     one = norm(left) @ turn
     other = one if right is None else norm(right) @ turn
-    budget = (2 - 2 * cosine) / BLOCKS * (1 + 1e-9) + 1e-12
-    a, b = (np.array_split(values, BLOCKS, axis=1)[block] for values in (one, other))
+    blocks, budget = block_budget(left.shape[1], cosine)
+    budget = budget * (1 + 1e-9) + 1e-12
+    a, b = (np.array_split(values, blocks, axis=1)[block] for values in (one, other))
     square = (a**2).sum(axis=1)[:, None] + (b**2).sum(axis=1) - 2 * a @ b.T
     i, j = np.nonzero(square <= budget + 1e-9)
     if right is None:
@@ -57,7 +65,7 @@ def matching_pairs(left: np.ndarray, right: np.ndarray | None, block: int, cosin
     found = []
     for start in range(0, len(i), 100_000):
         x, y = i[start : start + 100_000], j[start : start + 100_000]
-        within = _block_distances(one[x], other[y]) <= budget
+        within = _block_distances(one[x], other[y], blocks) <= budget
         own = within[block] & (within.argmax(axis=0) == block)
         x, y = x[own], y[own]
         u, v = left[x], (left if right is None else right)[y]
@@ -102,14 +110,15 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("embedding"), F.struct("label", F.size("embedding").alias("size")).alias("label"))
     broken = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = vectors.where(F.col("vec_id").isNotNull() & F.col("label.label").isNotNull() & (F.col("label.size") > 0) & ~broken & F.exists("embedding", lambda x: x != 0))
-    radius = ((2 - 2 * cosine) / BLOCKS) ** 0.5 * (1 + 1e-6)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cells = []
             for value in batch.column("embedding").to_pylist():
                 own = np.array(value, np.float64)
-                first = [part[0] for part in np.array_split(np.arange(len(own)), BLOCKS) if len(part)]
+                blocks, budget = block_budget(len(own), cosine)
+                first = [part[0] for part in np.array_split(np.arange(len(own)), blocks)]
+                radius = budget**0.5 * (1 + 1e-6)
                 cells.append(np.floor(own / np.linalg.norm(own) @ rotation_of(len(own))[:, first] / radius).astype(np.int32).tolist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.list_(pa.int32()))], [*batch.schema.names, "cells"])
 
