@@ -67,6 +67,14 @@ def test_near_duplicates_equal_all_pairs(spark, varied, width, percent):
     assert all(r.kept == (r.component_id == r.doc_id) for r in got.values())
 
 
+def test_near_duplicates_of_each_text_of_an_id(spark):
+    draw = random.Random(8)
+    one, two = ([f"{name}{draw.randrange(10**6)}" for _ in range(100)] for name in "az")
+    rows = [(5, one), (5, two), (6, [*one, "more"]), (7, [*two, "more"]), (8, one[:50])]
+    frame = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
+    assert sorted((r.doc_id, r.component_id) for r in minhash_dedup.near_duplicates(frame).collect()) == [(5, 5), (5, 5), (6, 5), (7, 5), (8, 8)]
+
+
 def test_packing_holds_each_token_once(spark, varied):
     definition = packing.tokenizer_json()
     plain = Tokenizer.from_str(definition)

@@ -47,7 +47,7 @@ LEADER_ROUNDS = 2
 _PERMUTATIONS = np.random.default_rng(20240229).integers(0, 2**63, POSITIONS, np.uint64) * np.uint64(2) + np.uint64(1)
 _PLANES = [f"p{i}" for i in range(BITS)]
 _SKETCH = [f"o{i}" for i in range(SKETCH_WORDS)]
-_PROFILE = "doc_id long, n_shingles long, set_hash binary, " + ", ".join(f"{name} long" for name in _PLANES + _SKETCH)
+_PROFILE = "doc_id long, text_hash long, n_shingles long, set_hash binary, " + ", ".join(f"{name} long" for name in _PLANES + _SKETCH)
 
 
 def chunks_for(percent: int) -> int:
@@ -92,8 +92,8 @@ def _profiler(width: int):
                 bits.append(np.concatenate([signature_planes(shingles), odd_sketch(shingles)]))
             columns = np.array(bits).reshape(-1, BITS + SKETCH_WORDS).T
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(hashes, pa.binary()), *map(pa.array, columns)],
-                ["doc_id", "n_shingles", "set_hash", *_PLANES, *_SKETCH],
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(hashes, pa.binary()), *map(pa.array, columns)],
+                ["doc_id", "text_hash", "n_shingles", "set_hash", *_PLANES, *_SKETCH],
             )
 
     return profile
@@ -121,8 +121,8 @@ def _confirm(pairs: DataFrame, sets: DataFrame, documents: DataFrame, width: int
         .select("a", "b")
     )
     near = workspace.cut_lineage(near, "near")
-    needed = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = workspace.cut_lineage(documents.join(needed, documents["doc_id"] == needed["id"], "left_semi").groupBy("doc_id").agg(F.max("text").alias("text")), "texts")
+    needed = sets.join(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi").select("id", "first.*")
+    texts = workspace.cut_lineage(documents.join(needed, ["doc_id", "text_hash"]).groupBy("id").agg(F.max("text").alias("text")), "texts")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, last_set = None, None
@@ -136,8 +136,8 @@ def _confirm(pairs: DataFrame, sets: DataFrame, documents: DataFrame, width: int
                 keep.append(100 * both >= percent * (len(last_set) + len(one_set) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    with_texts = near.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
+    with_texts = near.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
+        texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
     )
     return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(similar, "a long, b long")
 
@@ -152,17 +152,18 @@ def near_duplicates(documents: DataFrame, width: int = 3, percent: int = 85) ->
     nothing.  If a doc_id occurs with several texts, they count as one node,
     which has the links of either.  A NULL doc_id gets a NULL component and is kept.
     """
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     profiles = workspace.cut_lineage(documents.mapInArrow(_profiler(width), _PROFILE), "profiles")
     known = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = known.groupBy("set_hash").agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("n_shingles"), *(F.max(p).alias(p) for p in _PLANES + _SKETCH))
-    sets = workspace.cut_lineage(classes, "sets")
+    # A set has a number of its own, since one doc_id can be the first of several sets.
+    classes = known.groupBy("set_hash").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.max("n_shingles").alias("n_shingles"), *(F.max(p).alias(p) for p in _PLANES + _SKETCH))
+    sets = workspace.cut_lineage(classes.withColumn("id", F.monotonically_increasing_id()), "sets")
 
     keys = with_bucket_keys(sets, chunks_for(percent))
     buckets = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key")
     shared = workspace.cut_lineage(keys.join(buckets, "key"), "shared_keys")
 
-    links = known.join(sets.select("set_hash", "id"), "set_hash").where("doc_id != id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
+    links = known.join(sets.select("set_hash", F.col("first.doc_id").alias("b")), "set_hash").where("doc_id != b").select(F.col("doc_id").alias("a"), "b")
     near = compared = None
     for round_number in range(LEADER_ROUNDS + 1):
         if near is None:
@@ -183,7 +184,9 @@ def near_duplicates(documents: DataFrame, width: int = 3, percent: int = 85) ->
         found = workspace.cut_lineage(_confirm(pairs, sets, documents, width, percent), "confirmed")
         near = found if near is None else near.union(found)
 
-    components = connected_components(links.union(near))
+    for side in ("a", "b"):
+        near = near.join(sets.select(F.col("id").alias(side), F.col("first.doc_id").alias(f"doc_{side}")), side)
+    components = connected_components(links.union(near.where("doc_a != doc_b").select("doc_a", "doc_b")))
     component = F.coalesce("component_id", "doc_id")
     return profiles.join(components, profiles["doc_id"] == components["id"], "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")
