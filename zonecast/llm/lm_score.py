@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,13 +44,12 @@ PRIOR = 20.0
 HEAD = 2
 #: Bytes of text that share one list of words and grams.
 CHUNK_BYTES = 32 << 20
-#: Listed words and grams in a task that counts them.
-TASK_ROWS = 1 << 20
 _END = b"\n"
 _END_HASH = 0
-_WORD, _GRAM = 0, 1
-_LISTED = "chunk long, kind int, key long, n long"
-_ANSWERED = "chunk long, kind int, key long, value double"
+_WORD, _GRAM, _SHORT = 0, 1, 2
+_SHORT_MASK = (1 << 8 * (HEAD + 1)) - 1
+_LISTED = "chunk long, kind int, bucket int, keys array<long>, counts array<int>"
+_ANSWERED = "chunk long, kind int, keys array<long>, answers array<float>"
 _SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -91,34 +91,45 @@ def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return keys, np.bincount(at, np.concatenate([counts for _, counts in parts]), len(keys)).astype(np.int64)
 
 
-def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words and grams of each chunk, with their counts in training texts: 0 if only others hold them."""
-    current, found = None, {_WORD: [], _GRAM: []}
-
-    def listed() -> Iterator[pa.RecordBatch]:
-        for kind, parts in found.items():
-            if parts:
-                keys, counts = _added(parts)
-                yield _columns(_LISTED, np.full(len(keys), current), np.full(len(keys), kind, np.int32), keys.view(np.int64), counts)
-
-    for batch in texts.slices(batches, 1 << 20):
-        chunks, held_out = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
-        values = texts.utf8_values(batch.column(2))
-        for chunk in np.unique(chunks):
-            if chunk != current:
-                yield from listed()
-                current, found = chunk, {_WORD: [], _GRAM: []}
-            for trains in (True, False):
-                own = [values[i] for i in np.flatnonzero((chunks == chunk) & (held_out != trains))]
-                if own:
-                    data, _, _, grams = _joined(own)
-                    keys, counts = np.unique(texts.hash_all_words(data)[1], return_counts=True)
-                    found[_WORD].append((np.append(keys, np.uint64(_END_HASH)), np.append(counts, len(own)) * trains))
-                    keys, counts = np.unique(grams, return_counts=True)
-                    found[_GRAM].append((keys, counts * trains))
-            if len(found[_GRAM]) >= 16:
-                found = {kind: [_added(parts)] for kind, parts in found.items()}
-    yield from listed()
+def _lister(buckets: int):
+    def listed(chunk: int, found: dict) -> Iterator[pa.RecordBatch]:
+        """A chunk's keys and counts, one row for each bucket of contexts or words."""
+        if not found[_GRAM]:
+            return
+        sums = {kind: _added(parts) for kind, parts in found.items()}
+        keys, counts = sums[_GRAM]
+        sums[_SHORT] = _added([(keys & np.uint64(_SHORT_MASK), counts)])
+        for kind, (keys, counts) in sums.items():
+            place = (keys >> np.uint64(8)) & np.uint64(_SHORT_MASK) if kind == _GRAM else keys
+            bucket = ((place * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(buckets)
+            order = np.argsort(bucket, kind="stable")
+            ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64)).astype(np.int32)
+            lists = (pa.ListArray.from_arrays(pa.array(ends), pa.array(values[order])) for values in (keys.view(np.int64), counts.astype(np.int32)))
+            yield _columns(_LISTED, np.full(buckets, chunk), np.full(buckets, kind, np.int32), np.arange(buckets, dtype=np.int32), *lists)
+
+    def list_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The distinct words and grams of each chunk, with their counts in training texts: 0 if only others hold them."""
+        current, found = None, {_WORD: [], _GRAM: []}
+        for batch in texts.slices(batches, 1 << 20):
+            chunks, held_out = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
+            values = texts.utf8_values(batch.column(2))
+            for chunk in np.unique(chunks):
+                if chunk != current:
+                    yield from listed(current, found)
+                    current, found = chunk, {_WORD: [], _GRAM: []}
+                for trains in (True, False):
+                    own = [values[i] for i in np.flatnonzero((chunks == chunk) & (held_out != trains))]
+                    if own:
+                        data, _, _, grams = _joined(own)
+                        keys, counts = np.unique(texts.hash_all_words(data)[1], return_counts=True)
+                        found[_WORD].append((np.append(keys, np.uint64(_END_HASH)), np.append(counts, len(own)) * trains))
+                        keys, counts = np.unique(grams, return_counts=True)
+                        found[_GRAM].append((keys, counts * trains))
+                if len(found[_GRAM]) >= 16:
+                    found = {kind: [_added(parts)] for kind, parts in found.items()}
+        yield from listed(current, found)
+
+    return list_chunks
 
 
 @dataclass
@@ -154,20 +165,27 @@ def grow(keys: np.ndarray, counts: np.ndarray, shortest: int, longest: int, shor
     return shorter
 
 
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
 def _answerer(head: Grams):
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What each chunk asks for: the count of a word, the log10 chance of a gram."""
         rows = [batch for batch in batches if batch.num_rows]
         if not rows:
             return
-        chunks, kinds, keys, counts = (column.to_numpy() for column in pa.Table.from_batches(rows).columns)
+        table = pa.Table.from_batches(rows)
         for kind in (_WORD, _GRAM):
-            own = kinds == kind
-            distinct, at = np.unique(keys[own].view(np.uint64), return_inverse=True)
-            values = np.bincount(at, counts[own], len(distinct))
+            own = table.filter(pc.field("kind") == kind).combine_chunks()
+            keys, counts = _flat(own["keys"]), _flat(own["counts"])
+            distinct, at = np.unique(keys.view(np.uint64), return_inverse=True)
+            values = np.bincount(at, counts, len(distinct))
             if kind == _GRAM:
                 values = np.log10(grow(distinct, values, HEAD + 1, DEPTH, head).chance)
-            yield _columns(_ANSWERED, chunks[own], kinds[own], keys[own], values[at])
+            ends = pa.array(np.concatenate([[0], np.cumsum(pc.list_value_length(own["keys"]).to_numpy())]).astype(np.int32))
+            lists = (pa.ListArray.from_arrays(ends, pa.array(column)) for column in (keys, values[at].astype(np.float32)))
+            yield _columns(_ANSWERED, own["chunk"].to_numpy(), own["kind"].to_numpy(), *lists)
 
     return answer
 
@@ -175,12 +193,12 @@ def _answerer(head: Grams):
 def _scorer(below: float):
     def score(documents: pa.Table, answers: pa.Table) -> pa.Table:
         """Scores of a chunk's texts, whose words and grams are all among the answers."""
-        kinds, keys, values = (answers[name].to_numpy() for name in ("kind", "key", "value"))
         known = {}
         for kind in (_WORD, _GRAM):
-            own = keys[kinds == kind].view(np.uint64)
-            order = np.argsort(own)
-            known[kind] = own[order], values[kinds == kind][order]
+            own = answers.filter(pc.field("kind") == kind)
+            keys = _flat(own["keys"]).view(np.uint64)
+            order = np.argsort(keys)
+            known[kind] = keys[order], _flat(own["answers"])[order].astype(np.float64)
         look_up = lambda kind, wanted: known[kind][1][np.searchsorted(known[kind][0], wanted)]
         end = look_up(_WORD, np.uint64(_END_HASH))
         scored = []
@@ -210,15 +228,13 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     dealt = workspace.cut_lineage(documents.mapInArrow(_deal, "chunk long, doc_id long, held_out boolean, text string"), "dealt")
-    listed = workspace.cut_lineage(dealt.select("chunk", "held_out", "text").mapInArrow(_list, _LISTED), "listed")
-    tokens, distinct = listed.where((F.col("kind") == _WORD) & (F.col("n") > 0)).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_distinct("key")).first()
-    short = F.col("key").bitwiseAND(F.lit((1 << 8 * (HEAD + 1)) - 1)).alias("key")
-    rows = listed.where(F.col("kind") == _GRAM).groupBy(short).agg(F.sum("n").alias("n")).toArrow()
-    head = grow(rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy(), 0, HEAD)
-
-    context = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * (HEAD + 1)) - 1))
-    place = F.when(F.col("kind") == _GRAM, context).otherwise(F.col("key"))
-    answers = listed.repartition(1 + listed.count() // TASK_ROWS, "kind", place).mapInArrow(_answerer(head), _ANSWERED)
+    buckets = max(1, dealt.select("chunk").distinct().count())
+    listed = workspace.cut_lineage(dealt.select("chunk", "held_out", "text").mapInArrow(_lister(buckets), _LISTED), "listed")
+    counts = lambda kind: listed.where(F.col("kind") == kind).select(F.inline(F.arrays_zip("keys", "counts")))
+    tokens, distinct = counts(_WORD).where("counts > 0").agg(F.coalesce(F.sum("counts"), F.lit(0)), F.count_distinct("keys")).first()
+    rows = counts(_SHORT).groupBy("keys").agg(F.sum("counts").alias("n")).toArrow()
+    head = grow(rows["keys"].to_numpy().view(np.uint64), rows["n"].to_numpy(), 0, HEAD)
+    answers = listed.where(F.col("kind") != _SHORT).repartition(buckets, "bucket").mapInArrow(_answerer(head), _ANSWERED)
     below = float(np.log10(tokens + 0.1 * (distinct + 1)))
     scored = dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(_scorer(below), _SCORED)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
