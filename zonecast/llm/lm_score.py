@@ -205,7 +205,9 @@ def _scorer(below: float):
         for batch in texts.slices(documents.select(["doc_id", "held_out", "text"]).to_batches(), 1 << 20):
             data, begins, predicted, grams = _joined(texts.utf8_values(batch.column(2)))
             chances = np.zeros(len(data))
-            chances[predicted] = look_up(_GRAM, grams)
+            # Sorted keys are looked up several times faster.
+            distinct, at = np.unique(grams, return_inverse=True)
+            chances[predicted] = look_up(_GRAM, distinct)[at]
             starts, words = texts.hash_all_words(data)
             counts = look_up(_WORD, words)
             first = np.searchsorted(starts, begins)
