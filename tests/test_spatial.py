@@ -1,5 +1,6 @@
 """Point-in-polygon join: hand-written boundary cases and a brute-force comparison."""
 
+import random
 import re
 
 import duckdb
@@ -146,3 +147,25 @@ def test_wkt_round_trip(spark, small_dir):
     parsed = spatial.parse_polygons(tables.read_zones(spark, small_dir))
     again = parsed.select("zip_code", "parts", geometry.parse_parts(geometry.parts_to_wkt(F.col("parts"))).alias("p2"))
     assert again.where(~F.col("parts").eqNullSafe(F.col("p2"))).count() == 0
+
+
+def test_points_and_centres_on_edges_and_vertices(spark):
+    # Made-up polygons on a coarse lattice: their vertices fall on cell borders and cell centres, and many points on edges.
+    draw = random.Random(17)
+    zones = []
+    for i in range(40):
+        parts = []
+        for _ in range(draw.randint(1, 2)):
+            ring = [(draw.randint(0, 12) / 2, draw.randint(0, 12) / 2) for _ in range(draw.randint(3, 9))]
+            parts.append("((" + ", ".join(f"{x} {y}" for x, y in [*ring, ring[0]]) + "))")
+        zones.append((f"{i:05}", f"MULTIPOLYGON({', '.join(parts)})"))
+    places = [(x / 4, y / 4) for x in range(-1, 26) for y in range(-1, 26)] + [(draw.uniform(0, 6), draw.uniform(0, 6)) for _ in range(500)]
+    points = spark.createDataFrame([(i, *place) for i, place in enumerate(places)], "trip_id bigint, pickup_longitude double, pickup_latitude double")
+    polygons = spatial.valid_polygons(spark.createDataFrame(zones, "zip_code string, zip_code_geom string"))
+    parsed = [(zip_code, _parse(wkt)) for zip_code, wkt in zones]
+    want = {i: [zip_code for zip_code, parts in parsed if _inside(parts, *place)] for i, place in enumerate(places)}
+    for cell_size in (0.5, 1.0, 0.3):
+        got = spatial.match_polygons(points, polygons, cell_size=cell_size).collect()
+        assert {row.trip_id: list(row.matched) for row in got} == want
+    edges_held = spatial.indexed_cells(polygons, 0.3)[0].select(F.max(F.size(F.flatten(F.col("zones")[0]["edges"])))).first()[0]
+    assert edges_held < max(sum(len(ring) for part in parts for ring in part) for _, parts in parsed)

@@ -56,9 +56,8 @@ def _skeleton_of(parts: Column, multi: Column) -> Column:
     )
 
 
-def is_wkt_polygon(wkt: Column) -> Column:
+def is_wkt_polygon(wkt: Column, tokens: Column) -> Column:
     """True when the text is a POLYGON or MULTIPOLYGON made of numeric coordinate pairs."""
-    tokens = parse_tokens(wkt)
     keyword = _keyword(wkt)
     multi = keyword == "MULTIPOLYGON"
     points = F.flatten(F.flatten(tokens))
@@ -79,13 +78,15 @@ def is_wkt_polygon(wkt: Column) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def parse_parts(wkt: Column) -> Column:
+def parse_parts(wkt: Column, tokens: Column | None = None) -> Column:
     """Parse WKT into parts -> rings -> points; NULL when the text is not a valid polygon.
 
-    Spacing after the keyword and around commas does not matter.
+    Spacing after the keyword and around commas does not matter.  ``tokens`` is
+    :func:`parse_tokens` of the text, if a column has it already.
     """
+    tokens = parse_tokens(wkt) if tokens is None else tokens
     parsed = F.transform(
-        parse_tokens(wkt),
+        tokens,
         lambda part: F.transform(
             part,
             lambda ring: F.transform(
@@ -96,7 +97,7 @@ def parse_parts(wkt: Column) -> Column:
             ),
         ),
     )
-    return F.when(is_wkt_polygon(wkt), parsed)
+    return F.when(is_wkt_polygon(wkt, tokens), parsed)
 
 
 def parts_to_wkt(parts: Column) -> Column:

@@ -5,15 +5,16 @@ loop, so the join is indexed with a uniform grid:
 
 1. Each polygon is split into straight edges tagged with their part number.
 2. Every grid cell inside a polygon's bounding box becomes one row of a cell
-   table, carrying only the edges that can matter for points of that cell:
-   those whose latitude span meets the cell's row and that reach at least as
-   far east as the cell.  Cells with no such edge cannot hold an inside point
-   and are left out.
-3. A point gets exactly one cell, so the join is an equi-join on the cell and
+   table.  A cell that no edge reaches lies inside or outside as a whole, so
+   its centre decides for all its points; outside cells are left out.
+3. Any other cell keeps the edges that reach it.  What lies further east
+   matters to an eastward ray only by its parity, which changes at few
+   latitudes within the cell: one vertical step each stands for all of it.
+4. A point gets exactly one cell, so the join is an equi-join on the cell and
    produces no duplicate pairs.  The cell table depends only on the polygons,
    not on the trips, and is broadcast when its measured size allows; points
    are never shuffled.
-4. The surviving pairs are tested with an eastward ray: per part, the parity
+5. The surviving pairs are tested with an eastward ray: per part, the parity
    of crossed edges says inside or outside, and the point counts as contained
    when it is inside some part and lies on no edge.  The test uses the sign of
    a cross product, so there is no division, and runs as JVM higher-order
@@ -41,8 +42,15 @@ ZONE_TASKS = 32
 
 
 def parse_polygons(zones: DataFrame, geom_col: str = "zip_code_geom") -> DataFrame:
-    """Add ``parts`` (parts -> rings -> points) parsed from the WKT column."""
-    return zones.withColumn("parts", geometry.parse_parts(F.col(geom_col)))
+    """Add ``parts`` (parts -> rings -> points) parsed from the WKT column.
+
+    Exploding a one-element array keeps the optimizer from copying the costly
+    expressions to each place that uses their result.
+    """
+    once = lambda column: F.explode(F.array(column))
+    zones = zones.drop("parts")
+    tokens = zones.select("*", once(geometry.parse_tokens(F.col(geom_col))).alias("_tokens"))
+    return tokens.select(*zones.columns, once(geometry.parse_parts(F.col(geom_col), F.col("_tokens"))).alias("parts"))
 
 
 def problem_list(parts: Column) -> Column:
@@ -96,10 +104,10 @@ def valid_polygons(zones: DataFrame, key: str = "zip_code", geom_col: str = "zip
     return parsed.where(F.size(problem_list(F.col("parts"))) == 0)
 
 
-def polygon_edges(polygons: DataFrame, key: str = "zip_code") -> DataFrame:
-    """One row per polygon edge: (key, part, x1, y1, x2, y2); rings are closed if needed."""
-    by_part = polygons.select(key, F.posexplode("parts").alias("part", "rings"))
-    by_ring = by_part.select(key, "part", F.explode("rings").alias("ring"))
+def polygon_edges(polygons: DataFrame, *keys: str) -> DataFrame:
+    """One row per polygon edge: (the keys, part, x1, y1, x2, y2); rings are closed if needed."""
+    by_part = polygons.select(*keys, F.posexplode("parts").alias("part", "rings"))
+    by_ring = by_part.select(*keys, "part", F.explode("rings").alias("ring"))
     closed = F.when(
         (F.col("ring")[0]["lon"] != F.element_at("ring", -1)["lon"])
         | (F.col("ring")[0]["lat"] != F.element_at("ring", -1)["lat"]),
@@ -116,8 +124,8 @@ def polygon_edges(polygons: DataFrame, key: str = "zip_code") -> DataFrame:
     )
     return (
         by_ring.where(F.size("ring") >= 2)
-        .select(key, "part", F.explode(edges).alias("e"))
-        .select(key, "part", "e.x1", "e.y1", "e.x2", "e.y2")
+        .select(*keys, "part", F.explode(edges).alias("e"))
+        .select(*keys, "part", "e.x1", "e.y1", "e.x2", "e.y2")
     )
 
 
@@ -125,60 +133,51 @@ def _cell(value: Column, cell_size: float) -> Column:
     return F.floor(value / F.lit(cell_size)).cast("bigint")
 
 
+def _odd_ones(values: Column) -> Column:
+    """The values that a sorted array holds an odd number of times."""
+
+    def pair_off(kept: Column, value: Column) -> Column:
+        last = F.size(kept) - 1
+        return F.when(F.get(kept, last) == value, F.slice(kept, F.lit(1), last)).otherwise(F.concat(kept, F.array(value)))
+
+    return F.aggregate(values, F.array().cast("array<double>"), pair_off)
+
+
 def cell_index(polygons: DataFrame, cell_size: float = settings.CELL_SIZE, key: str = "zip_code") -> DataFrame:
     """Grid cell table: one row per cell that can hold an inside point.
 
-    Columns: ``cx``, ``cy`` and ``zones``, an array of ``struct<key, edges>``
-    for the polygons whose test needs that cell.  An edge is needed by the
-    cells of its latitude rows that lie between the polygon's western bound
-    and the edge's eastern end, so each edge is expanded straight to those
-    cells; one shuffle then groups them.  The table's size depends only on
-    the polygons and the cell size.
-
-    Each (cell, polygon) pair is then classified once.  When no edge's
-    bounding box reaches the cell, no point of the cell can lie on or across
-    an edge, so the whole cell shares the containment of its centre: it is
-    kept as ``inside`` with no edges, or dropped when the centre is outside.
-    Only cells that an edge touches keep their edges for the per-point test.
+    Columns: ``cx``, ``cy`` and ``zones``, an array of ``struct<key, inside,
+    edges>`` for the polygons that the cell meets.  ``inside`` cells lie inside as
+    a whole and have no edges.  The others have, per part, the edges whose
+    bounding box reaches the cell, and steps for the edges further east.
+
+    An edge matters to the cells of its latitude rows from the polygon's western
+    bound to the edge's eastern end, so it is expanded straight to those; one
+    shuffle then groups them.  The table's size depends only on the polygons and
+    the cell size.
     """
-    west = polygons.select(
-        key,
-        "parts",
-        _cell(F.array_min(F.transform(F.flatten(F.flatten("parts")), lambda p: p["lon"])), cell_size).alias("cx0"),
-    )
-    edges = polygon_edges(west.select(key, "parts"), key).join(F.broadcast(west.select(key, "cx0")), key)
-    expanded = edges.select(
-        key,
-        "cx0",
-        F.explode(
-            F.sequence(_cell(F.least("y1", "y2"), cell_size), _cell(F.greatest("y1", "y2"), cell_size))
-        ).alias("cy"),
-        _cell(F.greatest("x1", "x2"), cell_size).alias("east_cx"),
-        edge_terms().alias("edge"),
-    ).select(key, "cy", F.explode(F.sequence("cx0", "east_cx")).alias("cx"), "edge")
-    per_zone = (
+    west = _cell(F.array_min(F.transform(F.flatten(F.flatten("parts")), lambda p: p["lon"])), cell_size)
+    edges = polygon_edges(polygons.select(key, "parts", west.alias("cx0")), key, "cx0")
+    rows = F.sequence(_cell(F.least("y1", "y2"), cell_size), _cell(F.greatest("y1", "y2"), cell_size))
+    reach = [_cell(end("x1", "x2"), cell_size).alias(name) for name, end in (("near_cx", F.least), ("east_cx", F.greatest))]
+    banded = edges.select(key, "part", "cx0", F.explode(rows).alias("cy"), *reach, edge_terms().alias("edge"))
+    # Latitudes a little beyond the cell's own, so that rounding leaves no point of the cell out.
+    bottom, top = ((F.col("cy") + F.lit(part)) * F.lit(cell_size) for part in (-0.001, 1.001))
+    ends = F.array(F.greatest("edge.ymin", bottom), F.least("edge.ymax", top)).alias("ends")
+    expanded = banded.select(key, "part", "cy", "near_cx", "edge", ends, F.explode(F.sequence("cx0", "east_cx")).alias("cx"))
+    near = F.col("cx") >= F.col("near_cx")
+    per_part = (
         expanded.repartition("cx", "cy")
-        .groupBy("cx", "cy", key)
-        .agg(F.collect_list("edge").alias("edges"))
-    )
-    cx, cy = F.col("cx"), F.col("cy")
-    touched = F.exists(
-        "edges",
-        lambda e: (_cell(e["xmin"], cell_size) <= cx)
-        & (_cell(e["xmax"], cell_size) >= cx)
-        & (_cell(e["ymin"], cell_size) <= cy)
-        & (_cell(e["ymax"], cell_size) >= cy),
+        .groupBy("cx", "cy", key, "part")
+        .agg(F.collect_list(F.when(near, F.col("edge"))).alias("near"), F.array_sort(F.flatten(F.collect_list(F.when(~near, F.col("ends"))))).alias("ends"))
+        .withColumn("steps", F.filter(_odd_ones(F.col("ends")), lambda latitude: latitude < top))
+        .select("cx", "cy", key, (F.size("near") > 0).alias("reached"), F.concat("near", F.transform("steps", _step_at)).alias("edges"))
     )
-    centre_inside = contains(
-        by_part(F.col("edges")), (cx + F.lit(0.5)) * F.lit(cell_size), (cy + F.lit(0.5)) * F.lit(cell_size)
-    )
-    classified = per_zone.withColumn("touched", touched).where(F.col("touched") | centre_inside)
-    entry = F.struct(
-        key,
-        (~F.col("touched")).alias("inside"),
-        F.when(F.col("touched"), by_part(F.col("edges"))).otherwise(F.filter(by_part(F.col("edges")), lambda part: F.lit(False))).alias("edges"),
-    )
-    return classified.groupBy("cx", "cy").agg(F.sort_array(F.collect_list(entry)).alias("zones"))
+    per_zone = per_part.groupBy("cx", "cy", key).agg(F.max("reached").alias("reached"), F.collect_list("edges").alias("edges"))
+    centre = [(F.col(axis) + F.lit(0.5)) * F.lit(cell_size) for axis in ("cx", "cy")]
+    met = per_zone.where(F.col("reached") | contains(F.col("edges"), *centre))
+    entry = F.struct(key, (~F.col("reached")).alias("inside"), F.when(F.col("reached"), F.col("edges")).otherwise(F.slice("edges", 1, 0)).alias("edges"))
+    return met.groupBy("cx", "cy").agg(F.sort_array(F.collect_list(entry)).alias("zones"))
 
 
 def cell_table_bytes(cells: DataFrame) -> int:
@@ -195,12 +194,6 @@ _ODD = 1
 _ON_EDGE = 2
 
 
-def by_part(edges: Column) -> Column:
-    """Edges as one array per part of their polygon."""
-    numbers = F.array_distinct(F.transform(edges, lambda e: e["part"]))
-    return F.transform(numbers, lambda part: F.filter(edges, lambda e: e["part"] == part))
-
-
 def edge_terms() -> Column:
     """Per-edge terms precomputed once, so the per-point test is a handful of operations.
 
@@ -210,7 +203,6 @@ def edge_terms() -> Column:
     """
     x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
     return F.struct(
-        F.col("part"),
         x1.alias("x1"),
         y1.alias("y1"),
         (x2 - x1).alias("dx"),
@@ -223,6 +215,16 @@ def edge_terms() -> Column:
     )
 
 
+#: A longitude east of every point.
+_FAR_EAST = 400.0
+
+
+def _step_at(latitude: Column) -> Column:
+    """A vertical edge in the far east, crossed by the rays of all points from a latitude on."""
+    terms = {"x1": _FAR_EAST, "y1": latitude, "dx": 0.0, "dy": 1.0, "sgn": 1.0, "xmin": _FAR_EAST, "xmax": _FAR_EAST, "ymin": latitude, "ymax": _FAR_EAST}
+    return F.struct(*((F.lit(value) if isinstance(value, float) else value).alias(name) for name, value in terms.items()))
+
+
 def contains(edges: Column, lon: Column, lat: Column) -> Column:
     """True when the point lies strictly inside some part described by ``edges``, an array per part.
 

@@ -204,7 +204,7 @@ def demand_anomaly_hours(spark: SparkSession, data_dir: str, year: int = setting
 def adjoining_zones(polygons: DataFrame) -> DataFrame:
     """(zip_code, neighbour) for every two polygons whose boundaries have an edge in common."""
     one, other = (F.struct(F.col(x).alias("x"), F.col(y).alias("y")) for x, y in (("x1", "y1"), ("x2", "y2")))
-    edges = spatial.polygon_edges(polygons).where(one != other).select("zip_code", F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+    edges = spatial.polygon_edges(polygons, "zip_code").where(one != other).select("zip_code", F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
     facing = edges.withColumnRenamed("zip_code", "neighbour")
     return edges.join(facing, ["a", "b"]).where("zip_code != neighbour").select("zip_code", "neighbour").distinct()
 
