@@ -6,7 +6,7 @@ import re
 import duckdb
 from pyspark.sql import functions as F
 
-from zonecast.operators import spatial
+from zonecast.operators import panel, spatial
 from zonecast.plans import demand
 
 ZONES = [
@@ -109,7 +109,7 @@ def test_result_does_not_depend_on_cell_size(spark, small_dir):
 
 
 def test_plan_broadcasts_cells_and_keeps_trips_unshuffled(spark, small_dir):
-    plan = demand.hourly_demand(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    plan = panel.hourly_counts(demand.trip_zone_assignment(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonecast import settings
-from zonecast.operators import panel, trips
+from zonecast.operators import panel
 from zonecast.plans import demand
-from zonecast.sources import tables
+from zonecast.sources import ingest, tables
 
 # Rank accuracy of percentile_approx: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -77,7 +77,7 @@ def sampled_hourly_demand(
 ) -> DataFrame:
     """Zone-hour demand estimated from a Bernoulli sample of the valid trips, scaled by 1 / fraction."""
     start, end = demand.period(year)
-    valid = trips.valid_trips(tables.read_trips(spark, data_dir), start, end)
+    valid = ingest.period_trips(spark, data_dir, start, end)
     sample = valid.sample(withReplacement=False, fraction=fraction, seed=seed)
     assigned = demand.assign_points(sample, tables.read_zones(spark, data_dir))
     counts = panel.hourly_counts(assigned)

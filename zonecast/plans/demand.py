@@ -7,7 +7,8 @@ The chain, for one year's January to March:
           observed zones and hours -> calendar parts, row lags and trailing
           statistics -> inner join with the station's daily weather
 
-Every job reads only its own year, so the training and test tables are built
+Counts are kept for all trip files and only extended by new ones.  Every table
+takes only its own year's counts, so the training and test tables are built
 independently and no history leaks from one into the other.
 
 Functions taking DataFrames (``assign``, ``features_from`` ...) are the
@@ -22,21 +23,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonecast import schemas, settings, workspace
+from zonecast import publication, schemas, settings, workspace
 from zonecast.functions import civil_time
 from zonecast.operators import features, ordered, panel, spatial, trips, weather
-from zonecast.sources import tables
+from zonecast.plans import stored_counts
+from zonecast.plans.zones import state_polygons
+from zonecast.sources import ingest, tables
 
 
 def period(year: int) -> tuple[dt.datetime, dt.datetime]:
     return civil_time.period_bounds(year)
 
 
-def state_polygons(zones: DataFrame, state: str = settings.STATE_CODE) -> DataFrame:
-    """Zones of one state whose boundaries pass validation, parsed for the spatial join."""
-    return spatial.valid_polygons(zones.where(F.col("state_code") == state).select("zip_code", "zip_code_geom"))
-
-
 def assign_points(
     points: DataFrame,
     zones: DataFrame,
@@ -100,13 +98,19 @@ def join_weather(feature_rows: DataFrame, daily: DataFrame, on: Sequence[str] =
 
 def trip_zone_assignment(spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR) -> DataFrame:
     """Each valid pickup of the year with every NY zone strictly containing it."""
-    assigned = assign(tables.read_trips(spark, data_dir), tables.read_zones(spark, data_dir), year)
+    points = ingest.period_trips(spark, data_dir, *period(year))
+    assigned = assign_points(points, tables.read_zones(spark, data_dir))
     return assigned.select("trip_id", "pickup_datetime", "zip_code")
 
 
+def counts_between(spark: SparkSession, data_dir: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Matched pickups per NY zone and clock hour of [start, end), from the counts kept for all trip files."""
+    return stored_counts.zone_hour_counts(spark, data_dir).where(civil_time.in_period(panel.HOUR, start, end))
+
+
 def hourly_demand(spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR) -> DataFrame:
     """Matched pickups per NY zone and civil clock hour."""
-    return panel.hourly_counts(trip_zone_assignment(spark, data_dir, year))
+    return counts_between(spark, data_dir, *period(year))
 
 
 def observed_hours(spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR) -> DataFrame:
@@ -145,7 +149,7 @@ def demand_features(spark: SparkSession, data_dir: str, year: int = settings.TRA
 def model_table_frame(
     spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR, station: str = settings.STATION_ID
 ) -> DataFrame:
-    """The 21-column model table as a plan; the hourly counts are written on the way."""
+    """The 21-column model table as a plan."""
     feats = demand_features(spark, data_dir, year)
     daily = daily_weather(tables.read_weather(spark, data_dir), year, station)
     return join_weather(feats, daily)
@@ -157,27 +161,27 @@ def write_model_table(df: DataFrame, out_dir: str) -> DataFrame:
     return df.sparkSession.read.schema(schemas.MODEL_TABLE).parquet(out_dir)
 
 
-# Newest model table written in this process by (session, data_dir, year, station): state of the input files, folder.
-_WRITTEN: dict[tuple[SparkSession, str, int, str], tuple[str, str]] = {}
+def _input_state(spark: SparkSession, data_dir: str) -> str:
+    return workspace.files_id(spark, [tables.table_path(data_dir, name) for name in (tables.TRIPS_TABLE, tables.ZONES_TABLE, tables.WEATHER_TABLE)])
 
 
-def _input_state(spark: SparkSession, data_dir: str) -> str:
-    return workspace.files_id(spark, [f"{data_dir.rstrip('/')}/{name}.parquet" for name in ("taxi_trips", "zip_areas", "station_obs")])
+def _table_place(spark: SparkSession, data_dir: str, station: str, span: str) -> str:
+    return workspace.path(spark, "model_tables", workspace.folder_id(data_dir), station, span)
+
+
+def _publish_model_table(spark: SparkSession, table: DataFrame, place: str, state: str) -> DataFrame:
+    """Replace the table at ``place``; frames that read the one before stay readable for a while."""
+    folder = publication.publish(spark, place, state, lambda out_dir: write_model_table(table, out_dir))
+    return spark.read.schema(schemas.MODEL_TABLE).parquet(folder)
 
 
 def model_table(
     spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR, station: str = settings.STATION_ID
 ) -> DataFrame:
-    """Build and write the model table of one year.
-
-    Each build gets a folder of its own, so tables returned earlier stay
-    readable; later jobs use the newest one.
-    """
+    """Build the model table of one year and publish it in its fixed place, replacing the one before."""
     state = _input_state(spark, data_dir)
-    out_dir = workspace.fresh(spark, f"model_table_{year}")
-    table = write_model_table(model_table_frame(spark, data_dir, year, station), out_dir)
-    _WRITTEN[spark, data_dir.rstrip("/"), year, station] = (state, out_dir)
-    return table
+    table = model_table_frame(spark, data_dir, year, station)
+    return _publish_model_table(spark, table, _table_place(spark, data_dir, station, str(year)), state)
 
 
 def span_model_table(
@@ -187,32 +191,30 @@ def span_model_table(
     end: dt.date = settings.SPAN_END,
     station: str = settings.STATION_ID,
 ) -> DataFrame:
-    """Build and write the model table of any span of dates, ``end`` excluded.
+    """Build and publish the model table of any span of dates, ``end`` excluded, replacing the one before.
 
     The span is one panel: lags and frames count rows across months without
     trips and across the turn of the year.
     """
+    state = _input_state(spark, data_dir)
     first, after = (dt.datetime.combine(day, dt.time()) for day in (start, end))
-    points = trips.valid_trips(tables.read_trips(spark, data_dir), first, after)
-    counts = panel.hourly_counts(assign_points(points, tables.read_zones(spark, data_dir)))
-    dated = features_between(counts, first, after).withColumn("date", F.to_date("pickup_hour"))
+    dated = features_between(counts_between(spark, data_dir, first, after), first, after).withColumn("date", F.to_date("pickup_hour"))
     daily = weather_between(tables.read_weather(spark, data_dir), first, after, station)
-    return write_model_table(join_weather(dated, daily, on=["date"]), workspace.fresh(spark, f"model_table_{start}_{end}"))
+    table = join_weather(dated, daily, on=["date"])
+    return _publish_model_table(spark, table, _table_place(spark, data_dir, station, f"{start}_{end}"), state)
 
 
 def shared_model_table(
     spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR, station: str = settings.STATION_ID
 ) -> DataFrame:
-    """The model table of one year, built by :func:`model_table` once per session and state of the input files.
+    """The published model table of one year, built anew only if the input files have changed since.
 
     Forecasting, encoding and hand-off jobs all start from the same two
-    tables; reading the written table instead of rebuilding it keeps the trip
-    scan and the spatial join to one run per year and session.
+    tables, also in later sessions.
     """
-    state, out_dir = _WRITTEN.get((spark, data_dir.rstrip("/"), year, station), ("", ""))
-    if out_dir and state == _input_state(spark, data_dir):
-        return spark.read.schema(schemas.MODEL_TABLE).parquet(out_dir)
-    return model_table(spark, data_dir, year, station)
+    place = _table_place(spark, data_dir, station, str(year))
+    published = publication.read_newest(spark, place, schemas.MODEL_TABLE, _input_state(spark, data_dir))
+    return model_table(spark, data_dir, year, station) if published is None else published
 
 
 def shared_holdout(

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonecast import settings, workspace
+from zonecast import publication, settings, workspace
 from zonecast.plans import demand
 from zonecast.sources import handoff, ingest, tables
 
 
 def ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable trips of both modelled periods, written partitioned by pickup date; the rest quarantined."""
-    out_dir = workspace.path(spark, "trips", workspace.folder_id(data_dir))
+    """Usable trips of both modelled periods, written partitioned by pickup date; the rest quarantined.
+
+    Later jobs read this table instead of the raw files as long as it matches them.
+    """
     quarantine_dir = workspace.path(spark, "trips_quarantine", workspace.folder_id(data_dir))
-    periods = [demand.period(settings.TRAIN_YEAR), demand.period(settings.TEST_YEAR)]
-    ingest.ingest_trips(tables.read_trips(spark, data_dir), out_dir, quarantine_dir, periods)
+    raw = tables.read_trips(spark, data_dir)
+    write = lambda folder: ingest.ingest_trips(raw, folder, quarantine_dir, ingest.modelled_periods())
+    out_dir = publication.replace(spark, ingest.ingested_place(spark, data_dir), ingest.ingested_state(spark, data_dir), write)
     return spark.read.parquet(out_dir).drop(ingest.DATE_PARTITION)
 
 

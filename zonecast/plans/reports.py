@@ -1,7 +1,7 @@
 """Demand and data-quality reports over the assigned trips and the panel.
 
-All of them start from one pass over the trips of a period; aggregates are
-combined map-side before any shuffle, so a hot zone adds no skew.
+Reports on counts start from the kept zone-hour counts, those on single trips from
+one pass over the trips of a period.
 """
 
 from __future__ import annotations
@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonecast import schemas, settings, workspace
+from zonecast.functions import civil_time
 from zonecast.operators import features, panel, spatial, trips, weather
-from zonecast.plans import demand
-from zonecast.sources import tables
+from zonecast.plans import demand, stored_counts
+from zonecast.sources import ingest, tables
 
 
 def matched_points(spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR) -> DataFrame:
     """Every valid trip row of the year, once, with ``matched``: the sorted NY zones containing it."""
     start, end = demand.period(year)
-    points = trips.valid_trips(tables.read_trips(spark, data_dir), start, end).select(
+    points = ingest.period_trips(spark, data_dir, start, end).select(
         "trip_id", "pickup_datetime", "pickup_longitude", "pickup_latitude"
     )
     return spatial.match_polygons(points, demand.state_polygons(tables.read_zones(spark, data_dir)))
@@ -26,10 +27,8 @@ def matched_points(spark: SparkSession, data_dir: str, year: int = settings.TRAI
 
 def daily_zone_demand(spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR) -> DataFrame:
     """Matched pickups per zone and civil date."""
-    assigned = demand.trip_zone_assignment(spark, data_dir, year)
-    return assigned.groupBy("zip_code", F.to_date("pickup_datetime").alias("date")).agg(
-        F.count(F.lit(1)).alias("trips")
-    )
+    hourly = demand.hourly_demand(spark, data_dir, year)
+    return hourly.groupBy("zip_code", F.to_date("pickup_hour").alias("date")).agg(F.sum("cnt").alias("trips"))
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR) -> DataFrame:
@@ -51,9 +50,7 @@ def top_zone_hours(spark: SparkSession, data_dir: str, year: int = settings.TRAI
 
 def zone_share(spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR) -> DataFrame:
     """Each zone's matched pickups and share of all matched pickups."""
-    per_zone = demand.trip_zone_assignment(spark, data_dir, year).groupBy("zip_code").agg(
-        F.count(F.lit(1)).alias("trips")
-    )
+    per_zone = demand.hourly_demand(spark, data_dir, year).groupBy("zip_code").agg(F.sum("cnt").alias("trips"))
     # One row per zone: the total over this small table is a bounded window.
     total = F.sum("trips").over(Window.partitionBy())
     return per_zone.select("zip_code", "trips", (F.col("trips") / total).alias("share"))
@@ -70,13 +67,10 @@ def year_over_year_zone_demand(
     spark: SparkSession, data_dir: str, first: int = settings.TRAIN_YEAR, second: int = settings.TEST_YEAR
 ) -> DataFrame:
     """Matched pickups per zone in two years' January to March, and their ratio."""
-    trip_rows = tables.read_trips(spark, data_dir)
-    zones = tables.read_zones(spark, data_dir)
-    a = demand.assign(trip_rows, zones, first).select("zip_code", F.lit(first).alias("y"))
-    b = demand.assign(trip_rows, zones, second).select("zip_code", F.lit(second).alias("y"))
-    counts = a.unionByName(b).groupBy("zip_code").agg(
-        F.count(F.when(F.col("y") == first, 1)).alias(f"trips_{first}"),
-        F.count(F.when(F.col("y") == second, 1)).alias(f"trips_{second}"),
+    hourly = stored_counts.zone_hour_counts(spark, data_dir)
+    within = {year: civil_time.in_period(panel.HOUR, *demand.period(year)) for year in (first, second)}
+    counts = hourly.where(within[first] | within[second]).groupBy("zip_code").agg(
+        *(F.coalesce(F.sum(F.when(chosen, F.col("cnt"))), F.lit(0)).alias(f"trips_{year}") for year, chosen in within.items())
     )
     ratio = F.when(F.col(f"trips_{first}") > 0, F.col(f"trips_{second}") / F.col(f"trips_{first}"))
     return counts.withColumn("ratio", ratio.cast("double"))
@@ -138,9 +132,7 @@ def demand_weather_daily(
 ) -> DataFrame:
     """Matched pickups per civil date of the period beside the station's weather of that date."""
     start, end = demand.period(year)
-    per_day = demand.trip_zone_assignment(spark, data_dir, year).groupBy(
-        F.to_date("pickup_datetime").alias("date")
-    ).agg(F.count(F.lit(1)).alias("trips"))
+    per_day = demand.hourly_demand(spark, data_dir, year).groupBy(F.to_date("pickup_hour").alias("date")).agg(F.sum("cnt").alias("trips"))
     days = spark.range(1).select(
         F.explode(F.sequence(F.lit(start.date()), F.date_sub(F.lit(end.date()), 1))).alias("date")
     )
@@ -306,10 +298,8 @@ FROM per_zone
 
 def zone_hour_balance(spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR) -> DataFrame:
     """Pickups and drop-offs per NY zone and clock hour; each end of a trip counts by its own time and place."""
-    rows = tables.read_trips(spark, data_dir)
-    ends = ("datetime", "longitude", "latitude")
-    arrivals = rows.select("trip_id", *(F.col(f"dropoff_{name}").alias(f"pickup_{name}") for name in ends))
-    zones = tables.read_zones(spark, data_dir)
-    counts = [panel.hourly_counts(demand.assign(side, zones, year)).select("zip_code", F.col("pickup_hour").alias("hour_start"), "cnt") for side in (rows, arrivals)]
+    arrivals = tables.read_trips(spark, data_dir).select("trip_id", *(F.col(f"dropoff_{name}").alias(f"pickup_{name}") for name in ("datetime", "longitude", "latitude")))
+    dropped_off = panel.hourly_counts(demand.assign(arrivals, tables.read_zones(spark, data_dir), year))
+    counts = [side.select("zip_code", F.col("pickup_hour").alias("hour_start"), "cnt") for side in (demand.hourly_demand(spark, data_dir, year), dropped_off)]
     both = counts[0].select("*", F.lit(0).cast("bigint").alias("other")).union(counts[1].select("zip_code", "hour_start", F.lit(0).cast("bigint"), "cnt"))
     return both.groupBy("zip_code", "hour_start").agg(F.sum("cnt").alias("pickups"), F.sum("other").alias("dropoffs")).withColumn("net", F.col("dropoffs") - F.col("pickups"))

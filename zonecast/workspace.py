@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CONF_KEY = "spark.checkpoint.dir"
 
@@ -65,10 +66,13 @@ def folder_id(data_dir: str) -> str:
 
 
 def files_id(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A short name for the present state of some files or folders: it changes with any name, size or time."""
+    """A short name for the present state of some files or folders: it changes with any name, size or time.
+
+    Spark lists the files and adds up their hashes, so only two numbers reach the driver.
+    """
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
-    files = sorted((row["path"], str(row["modificationTime"]), row["length"]) for row in listed.select("path", "modificationTime", "length").collect())
-    return hashlib.sha256(repr(files).encode()).hexdigest()[:12]
+    file = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    return hashlib.sha256(repr(listed.agg(F.count("*"), F.sum(file)).first()).encode()).hexdigest()[:12]
 
 
 def read_if_written(spark: SparkSession, schema: str, location: str) -> DataFrame | None:
@@ -81,14 +85,22 @@ def read_if_written(spark: SparkSession, schema: str, location: str) -> DataFram
         raise
 
 
+def _delete_on_exit(spark: SparkSession, folder: str) -> None:
+    """Have the file system remove a folder that this run has just written when the JVM ends in order."""
+    written = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
+
+
 def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` as Parquet to a new folder under the shared folder and return it re-read.
 
     A written table survives executor loss, unlike cached blocks, and the
     plan runs once (an eager RDD checkpoint of an unpersisted plan would run
     it twice: once to count, once to save).  The re-read frame has a short
-    lineage and column statistics for the optimizer.
+    lineage and column statistics for the optimizer.  The folder serves this
+    session only and goes when its JVM ends.
     """
     out = fresh(df.sparkSession, name)
     df.write.parquet(out)
+    _delete_on_exit(df.sparkSession, out)
     return df.sparkSession.read.schema(df.schema).parquet(out)
