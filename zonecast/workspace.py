@@ -91,16 +91,17 @@ def _delete_on_exit(spark: SparkSession, folder: str) -> None:
     written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
 
 
-def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
+def cut_lineage(df: DataFrame, name: str = "table", codec: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet to a new folder under the shared folder and return it re-read.
 
     A written table survives executor loss, unlike cached blocks, and the
     plan runs once (an eager RDD checkpoint of an unpersisted plan would run
     it twice: once to count, once to save).  The re-read frame has a short
     lineage and column statistics for the optimizer.  The folder serves this
-    session only and goes when its JVM ends.
+    session only and goes when its JVM ends.  For large tables, ``codec`` "zstd"
+    saves disk.
     """
     out = fresh(df.sparkSession, name)
-    df.write.parquet(out)
+    df.write.option("compression", codec).parquet(out)
     _delete_on_exit(df.sparkSession, out)
     return df.sparkSession.read.schema(df.schema).parquet(out)
