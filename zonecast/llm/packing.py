@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
@@ -32,8 +33,8 @@ WINDOW = 2048
 UNIT = 8
 END_ID = 1
 BLOCK_TOKENS = 2_000_000
-#: Distinct words that a worker process remembers.
-_CACHED_WORDS = 700_000
+#: Bytes of text whose distinct words are tokenized together.
+_TEXT_BYTES = 8 << 20
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids_crc32 long, tokens binary"
 
@@ -47,9 +48,8 @@ def tokenizer_json(folder: str | None = None, name: str = "word_bpe_49k.json") -
 class WordTokenizer:
     """Token ids of texts, for tokenizers that lower-case, drop white space and mark the ends of words.
 
-    Such a tokenizer never merges across white space, so each distinct word is
-    tokenized once per worker process.  Ids are little-endian unsigned 32-bit
-    numbers.
+    Such a tokenizer never merges across white space, so each distinct word of a
+    block is tokenized once.  Ids are little-endian unsigned 32-bit numbers.
     """
 
     def __init__(self, definition: str) -> None:
@@ -57,44 +57,41 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[bytes, bytes] = {}
 
     def _ids(self, values: list[str]) -> list[np.ndarray]:
         return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(values, add_special_tokens=False)]
 
-    def _learn(self, words: set[bytes]) -> None:
-        """Add words to those known; words of letters only are tokenized together, which is faster."""
-        marked = {word for word in words if word[-1:] in (b".", b",") and word[-2:-1].isalpha()}
-        stems = {word[:-1] for word in marked} - self.known.keys()
-        decoded = {word: word.decode() for word in (words - marked) | stems | {b".", b","}}
-        plain = [word for word, value in decoded.items() if value.isalpha() and value.lower().isalpha()]
-        (ids,) = self._ids([" ".join(map(decoded.__getitem__, plain))])
-        ends = np.flatnonzero(self.ends[ids]) + 1
-        if len(ends) == len(plain):
-            data, at = ids.tobytes(), [0, *(4 * ends).tolist()]
-            for i, word in enumerate(plain):
-                self.known[word] = data[at[i] : at[i + 1]]
-                del decoded[word]
-        for word, own in zip(decoded, self._ids(list(decoded.values())), strict=True):
-            self.known[word] = own.tobytes()
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
-
-    def encode(self, values: list[bytes | None]) -> list[bytes]:
-        # A special token is written in lower case; only other text may be lower-cased early.
-        words = [(value if b"<|" in value else value.lower()).split() if value else [] for value in values]
-        if len(self.known) > _CACHED_WORDS:
-            self.known = {}
-        found = [list(map(self.known.get, own)) for own in words]
-        new = {word for own, ids in zip(words, found, strict=True) if None in ids for word, known in zip(own, ids, strict=True) if known is None}
-        if new:
-            self._learn(new)
-        return [b"".join([self.known[own[i]] if known is None else known for i, known in enumerate(ids)]) if None in ids else b"".join(ids) for own, ids in zip(words, found, strict=True)]
+    def _distinct_ids(self, words: pa.Array) -> texts.Runs:
+        """All ids of distinct words in one array, with each word's first place and length there.
+
+        Words of letters only are tokenized together, which is faster; each ends in one marked token.
+        """
+        plain = pc.and_(pc.utf8_is_alpha(words), pc.equal(pc.utf8_lower(words), words)).to_numpy(zero_copy_only=False)
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        (together,) = self._ids([" ".join(words.filter(pa.array(plain)).to_pylist())])
+        ends = np.flatnonzero(self.ends[together]) + 1
+        if len(ends) != plain.sum():
+            order, together, ends = np.arange(len(words)), np.zeros(0, "<u4"), np.zeros(0, np.int64)
+        others = self._ids(words.take(pa.array(order[len(ends) :])).to_pylist())
+        sizes = np.zeros(len(words), np.int64)
+        sizes[order] = np.concatenate([np.diff(ends, prepend=0), np.array([len(ids) for ids in others], np.int64)])
+        starts = np.zeros(len(words), np.int64)
+        starts[order] = np.cumsum(sizes[order]) - sizes[order]
+        return np.concatenate([together, *others]), starts, sizes
+
+    def encode(self, values: pa.Array) -> list[bytes]:
+        """The ids of each text; NULL has none."""
+        encoded = texts.join_word_ids(values, self._distinct_ids)
+        # A special token counts wherever it stands, so texts that may hold one are tokenized whole.
+        rows = np.flatnonzero(pc.fill_null(pc.match_substring(values, "<|"), False).to_numpy(zero_copy_only=False))
+        for row, own in zip(rows.tolist(), self._ids(values.take(pa.array(rows)).to_pylist()), strict=True):
+            encoded[row] = own.tobytes()
+        return encoded
 
 
 @lru_cache(maxsize=1)
 def word_tokenizer(definition: str) -> WordTokenizer:
-    """The process's tokenizer, which keeps its known words from task to task."""
+    """The process's tokenizer, kept from task to task."""
     return WordTokenizer(definition)
 
 
@@ -216,8 +213,8 @@ def pack_documents(
             first += int(sequence.max()) + 1
             return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], [c.split()[0] for c in schema.split(", ")])
 
-        for batch in texts.slices(batches, 1 << 20):
-            encoded = [own + end for own in tokenizer.encode(texts.utf8_values(batch.column(1)))]
+        for batch in texts.slices(batches, _TEXT_BYTES):
+            encoded = [own + end for own in tokenizer.encode(batch.column(1))]
             ids += batch.column(0).to_pylist()
             tokens += encoded
             size += sum(map(len, encoded)) // 4

@@ -6,10 +6,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 # Odd multipliers that give the words of a shingle their places.
@@ -70,3 +71,50 @@ def hash_all_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hashes = (totals[ends] - totals[starts]) * back[starts]
     hashes ^= hashes >> np.uint64(32)
     return starts, hashes * np.uint64(0xD6E8FEB86659FD93)
+
+
+#: Values, and where each run of them starts and how long it is.
+Runs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def join_runs(parts: list[Runs], chosen: np.ndarray) -> Runs:
+    """For each chosen number, the runs with that number of all parts, one after another."""
+    sizes = np.stack([size[chosen] for _, _, size in parts], axis=1)
+    places = (np.cumsum(sizes) - sizes.ravel()).reshape(sizes.shape)
+    values = np.empty(int(sizes.sum()), "<u4")
+    for i, (own, starts, _) in enumerate(parts):
+        inside = np.arange(int(sizes[:, i].sum())) - np.repeat(np.cumsum(sizes[:, i]) - sizes[:, i], sizes[:, i])
+        values[np.repeat(places[:, i], sizes[:, i]) + inside] = own[np.repeat(starts[chosen], sizes[:, i]) + inside]
+    return values, places[:, 0], sizes.sum(axis=1)
+
+
+def _stem_ids(words: pa.Array, word_ids: Callable[[pa.Array], Runs]) -> Runs:
+    """The ids of distinct words, from those of fewer ones.
+
+    Upper-case words are those in lower case, and a full stop or comma after a letter
+    is a word of its own.
+    """
+    words = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words)
+    marked = pc.match_substring_regex(words, "[a-z][.,]$")
+    stems = pc.replace_substring_regex(words, "([a-z])[.,]$", r"\1").dictionary_encode()
+    marks = pc.if_else(marked, pc.if_else(pc.ends_with(words, "."), ".", ","), "").dictionary_encode()
+    parts = []
+    for part in (stems, marks):
+        ids, starts, sizes = word_ids(part.dictionary)
+        at = part.indices.to_numpy()
+        parts.append((ids, starts[at], sizes[at]))
+    return join_runs(parts, np.arange(len(words)))
+
+
+def join_word_ids(values: pa.Array, word_ids: Callable[[pa.Array], Runs]) -> list[bytes]:
+    """The token ids of each text's words, as 32-bit numbers, for tokenizers that lower-case and split off punctuation.
+
+    ``word_ids`` gives the ids of distinct words.
+    """
+    split = pc.ascii_split_whitespace(values)
+    words = split.flatten().dictionary_encode()
+    stream, _, sizes = join_runs([_stem_ids(words.dictionary, word_ids)], words.indices.to_numpy())
+    lengths = np.concatenate([[0], np.cumsum(sizes)])
+    ends = 4 * lengths[np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(split), 0).to_numpy())])]
+    data = stream.tobytes()
+    return [data[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]

@@ -31,8 +31,8 @@ def with_token_counts(documents: DataFrame, definition: str, version: str) -> Da
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(definition)
-        for batch in texts.slices(batches, 1 << 20):
-            counts = [len(ids) // 4 for ids in tokenizer.encode(texts.utf8_values(batch.column(at)))]
+        for batch in texts.slices(batches, 8 << 20):
+            counts = [len(ids) // 4 for ids in tokenizer.encode(batch.column(at))]
             kept = [i for i in range(batch.num_columns) if i != at]
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), pa.array(counts, pa.int64())], [*(batch.schema.names[i] for i in kept), "n_tokens"])
 
