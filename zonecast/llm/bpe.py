@@ -15,8 +15,10 @@ from __future__ import annotations
 import json
 import math
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +32,16 @@ from zonecast.llm.packing import tokenizer_json
 
 #: Distance from a character to the one that stands for it at the end of a word.
 _LAST = 0x1000
-#: Distinct words that a worker process remembers.
-_CACHED_WORDS = 400_000
+#: Bytes of text whose distinct words share a trie.
+_TEXT_BYTES = 2 << 20
+#: Places in words that a worker process remembers.
+_KNOWN_PLACES = 300_000
+#: Distinct runs without white space that a worker process remembers.
+_KNOWN_RUNS = 400_000
 
 Trie = dict[str, "Trie | str"]
+#: The longest beginning of a token, and size, id and known neighbours of the tokens that it ends with.
+Place = tuple[str, list[tuple[int, int, dict[int, bool]]]]
 
 
 def with_marked_end(word: str) -> str:
@@ -76,8 +84,27 @@ class Merges:
                 for size in range(1, len(spelled)):
                     self.pieces.setdefault(spelled[:size])
                 self.pieces[spelled] = number
-        self.longest = max(map(len, self.pieces), default=0)
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.sizes = {number: len(piece) for piece, number in self.pieces.items() if number is not None}
+        # For each token, whether it stays apart from the tokens that came before it so far.
+        self.apart: dict[int, dict[int, bool]] = {number: {} for number in self.sizes}
+        self.places: dict[str, Place] = {}
+
+    def place(self, characters: str) -> Place:
+        """The longest beginning of a token that characters end with, and the tokens that it ends with, longest first."""
+        piece = characters
+        while piece not in self.pieces:
+            piece = piece[1:]
+            if not piece:
+                raise ValueError(f"the vocabulary has no token for {characters[-1]!r}")
+        found = (self.pieces.get(piece[at:]) for at in range(len(piece)))
+        place = self.places[characters] = (piece, [(self.sizes[token], token, self.apart[token]) for token in found if token is not None])
+        return place
+
+    def forget(self) -> None:
+        """Empty the tables that grow with the texts."""
+        self.places.clear()
+        for known in self.apart.values():
+            known.clear()
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether no merge crosses the border between two neighbouring tokens.
@@ -102,45 +129,40 @@ class Merges:
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Each of the distinct words, their ends marked, with its token ids."""
-        # By depth on the way to the current node: last token and its length, last characters, lengths of tokens begun.
-        tokens, sizes, tails, begun = [-1], [0], [""], [[]]
+        # By depth on the way to the current node: the last token, and the longest beginning of a token.
+        tokens, begun = [-1], [""]
         path: list[str] = []
+        places, token_sizes = self.places, self.sizes
         stack = [(0, symbol, branch) for symbol, branch in word_trie(words).items()]
         while stack:
             depth, symbol, branch = stack.pop()
             is_word = isinstance(branch, str)
-            edge = symbol + branch if is_word else symbol
-            del tokens[depth + 1 :], sizes[depth + 1 :], tails[depth + 1 :], begun[depth + 1 :], path[depth:]
-            tail, lengths = tails[depth], begun[depth]
-            for at, character in enumerate(edge, depth + 1):
-                tail = (tail + character)[-self.longest :]
-                lengths = [size for size in (1, *(size + 1 for size in lengths)) if tail[-size:] in self.pieces]
-                for size in lengths:
-                    token = self.pieces[tail[-size:]]
-                    if token is not None and (size == at or self._stay_apart(tokens[at - size], token)):
-                        tokens.append(token)
-                        sizes.append(size)
+            del tokens[depth + 1 :], begun[depth + 1 :], path[depth:]
+            path.append(symbol + branch if is_word else symbol)
+            piece = begun[depth]
+            for at, character in enumerate(path[-1], depth + 1):
+                piece += character
+                piece, endings = places.get(piece) or self.place(piece)
+                for size, token, apart in endings:
+                    if size == at:
                         break
-                else:
-                    raise ValueError(f"the vocabulary has no token for {character!r}")
-            path.append(edge)
+                    before = tokens[at - size]
+                    separate = apart.get(before)
+                    if separate is None:
+                        separate = apart[before] = self.stay_apart(before, token)
+                    if separate:
+                        break
+                tokens.append(token)
             if is_word:
                 at, found = len(tokens) - 1, []
                 while at:
                     found.append(tokens[at])
-                    at -= sizes[at]
+                    at -= token_sizes[tokens[at]]
                 yield "".join(path), found[::-1]
             else:
-                tails.append(tail)
-                begun.append(lengths)
+                begun.append(piece)
                 stack += [(depth + 1, symbol, below) for symbol, below in branch.items()]
 
-    def _stay_apart(self, left: int, right: int) -> bool:
-        known = self.apart.get((left, right))
-        if known is None:
-            known = self.apart[left, right] = self.stay_apart(left, right)
-        return known
-
 
 class TrieTokenizer:
     """Encodes texts for tokenizers that drop white space and mark the ends of words.
@@ -155,42 +177,49 @@ class TrieTokenizer:
         merges = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"]]
         self.merges = Merges(model["vocab"], merges, model["end_of_word_suffix"])
         special = {token.content.encode(): number for number, token in self.tokenizer.get_added_tokens_decoder().items()}
-        self.special = {token: np.array([number], "<i4").tobytes() for token, number in special.items()}
+        self.special = {token: array("i", [number]).tobytes() for token, number in special.items()}
         self.special_pattern = re.compile(b"(" + b"|".join(map(re.escape, sorted(special, key=len, reverse=True))) + b")") if special else None
-        self.known = dict(self.special)
-
-    def _split(self, value: bytes | None) -> list[bytes]:
-        """Runs without white space, and special tokens."""
+        self.known: dict[str, bytes] = {}
+    def _words(self, value: str) -> list[str]:
+        """The words that the definition makes of a run, their ends marked."""
         if not value:
             return []
-        if self.special_pattern is None or not self.special_pattern.search(value):
-            return value.split()
-        parts = self.special_pattern.split(value)
-        return [word for i, part in enumerate(parts) for word in ([part] if i % 2 else part.split())]
-
-    def _words(self, run: bytes) -> list[str]:
-        """The words that the definition makes of a run, their ends marked."""
-        value = run.decode()
         if value.isascii() and value.isalpha():
             return [with_marked_end(value.lower())]
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(value))
         return [with_marked_end(word) for word, _ in split]
 
-    def encode(self, values: list[bytes | None]) -> list[bytes]:
-        """Token ids of each text, as little-endian 32-bit numbers."""
-        runs = [self._split(value) for value in values]
-        if len(self.known) > _CACHED_WORDS:
-            self.known = dict(self.special)
-        new = {run: self._words(run) for run in set().union(*runs) - self.known.keys()}
+    def _run_ids(self, runs: pa.Array) -> texts.Runs:
+        """The ids of distinct runs without white space."""
+        if len(self.merges.places) > _KNOWN_PLACES:
+            self.merges.forget()
+        if len(self.known) > _KNOWN_RUNS:
+            self.known.clear()
+        wanted = runs.to_pylist()
+        new = {run: self._words(run) for run in wanted if run not in self.known}
         ids = dict(self.merges.encode({word for words in new.values() for word in words}))
         for run, words in new.items():
-            self.known[run] = np.array([number for word in words for number in ids[word]], "<i4").tobytes()
-        return [b"".join(map(self.known.__getitem__, own)) for own in runs]
+            own = ids[words[0]] if len(words) == 1 else [number for word in words for number in ids[word]]
+            self.known[run] = array("i", own).tobytes()
+        found = [self.known[run] for run in wanted]
+        sizes = np.array([len(own) for own in found], np.int64) // 4
+        return np.frombuffer(b"".join(found), np.int32), np.cumsum(sizes) - sizes, sizes
+
+    def encode(self, values: pa.Array) -> list[bytes]:
+        """Token ids of each text, as 32-bit numbers; NULL has none."""
+        encoded = texts.join_word_ids(values, self._run_ids)
+        if self.special_pattern is not None:
+            for row, value in enumerate(texts.utf8_values(values)):
+                if value and self.special_pattern.search(value):
+                    parts = self.special_pattern.split(value)
+                    plain = texts.join_word_ids(pa.array(parts[::2], pa.binary()).cast(pa.string()), self._run_ids)
+                    encoded[row] = b"".join(ids + self.special.get(special, b"") for ids, special in zip_longest(plain, parts[1::2]))
+        return encoded
 
 
 @lru_cache(maxsize=1)
 def trie_tokenizer(definition: str) -> TrieTokenizer:
-    """The process's tokenizer, which keeps its known words from task to task."""
+    """The process's tokenizer, kept from task to task."""
     return TrieTokenizer(definition)
 
 
@@ -204,10 +233,10 @@ def encode_texts(documents: DataFrame, definition: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = trie_tokenizer(definition)
-        for batch in texts.slices(batches, 1 << 20):
-            found = tokenizer.encode(texts.utf8_values(batch.column(1)))
+        for batch in texts.slices(batches, _TEXT_BYTES):
+            found = tokenizer.encode(batch.column(1))
             ends = np.cumsum([0, *(len(ids) // 4 for ids in found)]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
 
     return documents.selectExpr("CAST(doc_id AS long) doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
