@@ -23,6 +23,7 @@ similarity allows is left out without any risk.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -99,25 +100,43 @@ def _profiler(width: int):
     return profile
 
 
-def with_bucket_keys(sets: DataFrame, chunks: int) -> DataFrame:
-    """``id`` and ``key``: for each set its 64 keys, each chunk without each of its positions."""
+def key_masks(chunks: int) -> list[int]:
+    """The positions that each key is made of, as signed 64-bit numbers: each chunk without each of its positions."""
     masks = []
     for chunk in np.array_split(np.arange(POSITIONS), chunks):
         for left_out in chunk:
             kept = sum(1 << int(i) for i in chunk if i != left_out)
-            masks.append(F.lit(kept - (1 << 64) if kept >= 1 << 63 else kept).cast("long"))
-    masked = sets.select("id", *_PLANES, F.explode(F.array(*masks)).alias("mask"))
-    return masked.select("id", F.xxhash64("mask", *(F.col(p).bitwiseAND(F.col("mask")) for p in _PLANES)).alias("key"))
+            masks.append(kept - (1 << 64) if kept >= 1 << 63 else kept)
+    return masks
+
+
+def _mask_array(chunks: int) -> Column:
+    return F.array(*(F.lit(mask).cast("long") for mask in key_masks(chunks)))
+
+
+def with_bucket_keys(sets: DataFrame, chunks: int) -> DataFrame:
+    """``id``, ``place`` and ``key``: for each set its 64 keys, numbered from 0."""
+    masked = sets.select("id", *_PLANES, F.posexplode(_mask_array(chunks)).alias("place", "mask"))
+    return masked.select("id", "place", F.xxhash64("mask", *(F.col(p).bitwiseAND(F.col("mask")) for p in _PLANES)).alias("key"))
+
+
+def _differing(one: str, other: str) -> Column:
+    """The positions in which two signatures differ, as the bits of a number."""
+    planes = [F.col(f"{one}.{name}").bitwiseXOR(F.col(f"{other}.{name}")) for name in _PLANES]
+    return functools.reduce(Column.bitwiseOR, planes)
+
+
+def _first_shared(chunks: int, one: str, other: str) -> Column:
+    """Whether two sets of a bucket share no key before the bucket's own."""
+    earlier = F.slice(_mask_array(chunks), F.lit(1), F.col(f"{one}.place"))
+    return ~F.exists(earlier, lambda mask: _differing(one, other).bitwiseAND(mask) == 0)
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose full shingle sets are similar enough."""
-    differing = F.col("x.p0").bitwiseXOR(F.col("y.p0"))
-    for name in _PLANES[1:]:
-        differing = differing.bitwiseOR(F.col(f"x.{name}").bitwiseXOR(F.col(f"y.{name}")))
     near = (
         pairs.join(sets.alias("x"), F.col("a") == F.col("x.id")).join(sets.alias("y"), F.col("b") == F.col("y.id"))
-        .where((F.bit_count(differing) <= 2 * chunks_for(percent) - 1) & may_be_similar(percent, "x", "y"))
+        .where((F.bit_count(_differing("x", "y")) <= 2 * chunks_for(percent) - 1) & may_be_similar(percent, "x", "y"))
         .select("a", "b")
     )
     near = workspace.cut_lineage(near, "near")
@@ -176,9 +195,10 @@ def near_duplicates(documents: DataFrame, width: int = 3, percent: int = 85) ->
             leading = "first" if round_number % 2 == 0 else "last"
             pairs = placed.join(apart.select("key", F.col(leading).alias("leader")), "key").where("component_id != leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
         else:
-            open_keys = placed.join(apart.select("key"), "key").join(sets.select("id", "n_shingles", *_SKETCH), "id")
+            open_keys = placed.join(apart.select("key"), "key").join(sets.select("id", "n_shingles", *_PLANES, *_SKETCH), "id")
             open_pairs = open_keys.alias("x").join(open_keys.alias("y"), "key").where(F.col("x.component_id") < F.col("y.component_id"))
-            pairs = open_pairs.where(may_be_similar(percent, "x", "y")).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+            # Alike sets share many keys, so a pair counts in the first of their buckets only.
+            pairs = open_pairs.where(may_be_similar(percent, "x", "y") & _first_shared(chunks_for(percent), "x", "y")).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         pairs = workspace.cut_lineage(pairs.distinct() if compared is None else pairs.distinct().join(compared, ["a", "b"], "left_anti"), "pairs")
         compared = pairs if compared is None else compared.union(pairs)
         found = workspace.cut_lineage(_confirm(pairs, sets, documents, width, percent), "confirmed")
