@@ -44,6 +44,8 @@ PRIOR = 20.0
 HEAD = 2
 #: Bytes of text that share one list of words and grams.
 CHUNK_BYTES = 32 << 20
+#: Buckets of contexts and words for each chunk: what one task sorts at once is that much smaller than a chunk's lists.
+BUCKETS_PER_CHUNK = 4
 _END = b"\n"
 _END_HASH = 0
 _WORD, _GRAM, _SHORT = 0, 1, 2
@@ -93,7 +95,7 @@ def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
 
 def _lister(buckets: int):
     def listed(chunk: int, found: dict) -> Iterator[pa.RecordBatch]:
-        """A chunk's keys and counts, one row for each bucket of contexts or words."""
+        """A chunk's keys and counts, one row for each bucket that it has contexts or words for."""
         if not found[_GRAM]:
             return
         sums = {kind: _added(parts) for kind, parts in found.items()}
@@ -104,8 +106,10 @@ def _lister(buckets: int):
             bucket = ((place * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64)).astype(np.int32)
+            filled = np.flatnonzero(np.diff(ends)).astype(np.int32)
+            ends = np.append(ends[filled], ends[-1])
             lists = (pa.ListArray.from_arrays(pa.array(ends), pa.array(values[order])) for values in (keys.view(np.int64), counts.astype(np.int32)))
-            yield _columns(_LISTED, np.full(buckets, chunk), np.full(buckets, kind, np.int32), np.arange(buckets, dtype=np.int32), *lists)
+            yield _columns(_LISTED, np.full(len(filled), chunk), np.full(len(filled), kind, np.int32), filled, *lists)
 
     def list_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The distinct words and grams of each chunk, with their counts in training texts: 0 if only others hold them."""
@@ -229,9 +233,9 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     per row.  A NULL text is empty: an end alone.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    dealt = workspace.cut_lineage(documents.mapInArrow(_deal, "chunk long, doc_id long, held_out boolean, text string"), "dealt")
-    buckets = max(1, dealt.select("chunk").distinct().count())
-    listed = workspace.cut_lineage(dealt.select("chunk", "held_out", "text").mapInArrow(_lister(buckets), _LISTED), "listed")
+    dealt = workspace.cut_lineage(documents.mapInArrow(_deal, "chunk long, doc_id long, held_out boolean, text string"), "dealt", codec="zstd")
+    buckets = BUCKETS_PER_CHUNK * max(1, dealt.select("chunk").distinct().count())
+    listed = workspace.cut_lineage(dealt.select("chunk", "held_out", "text").mapInArrow(_lister(buckets), _LISTED), "listed", codec="zstd")
     counts = lambda kind: listed.where(F.col("kind") == kind).select(F.inline(F.arrays_zip("keys", "counts")))
     tokens, distinct = counts(_WORD).where("counts > 0").agg(F.coalesce(F.sum("counts"), F.lit(0)), F.count_distinct("keys")).first()
     rows = counts(_SHORT).groupBy("keys").agg(F.sum("counts").alias("n")).toArrow()
