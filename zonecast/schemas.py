@@ -39,6 +39,8 @@ TRIPS = StructType(
     ]
 )
 
+ARRIVALS = StructType([StructField("trip_id", LongType()), StructField("received_at", TimestampNTZType())])
+
 ZONES = StructType(
     [
         StructField("zip_code", StringType()),

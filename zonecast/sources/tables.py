@@ -15,6 +15,7 @@ from zonecast import schemas
 TRIPS_TABLE = "taxi_trips"
 ZONES_TABLE = "zip_areas"
 WEATHER_TABLE = "station_obs"
+ARRIVALS_TABLE = "trip_arrivals"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -32,6 +32,13 @@ def read_trip_stream(spark: SparkSession, data_dir: str, files_per_trigger: int
     return reader.parquet(stream_path(data_dir, tables.TRIPS_TABLE))
 
 
+def read_arrival_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(schemas.ARRIVALS)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(stream_path(data_dir, tables.ARRIVALS_TABLE))
+
+
 def read_weather_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schemas.WEATHER)
     if files_per_trigger:
