@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonecast import workspace
+from zonecast.llm import text as texts
 
 SEED = 17
 MAX_EPOCHS = 2
@@ -96,7 +97,7 @@ def mix(
     together, and those without words come with their place in the order.
     """
     levels = list(weights)
-    documents = documents.drop("epoch")
+    documents, names = texts.set_aside(documents.drop("epoch"), (*levels, "doc_id", "n_words"))
     # A document's place in the last, partial epoch of its leaf.
     place = F.xxhash64("doc_id", F.lit(seed), "_epochs")
     part = F.pmod(F.shiftrightunsigned(place, 32), F.lit(RANGES))
@@ -125,7 +126,7 @@ def mix(
     drawn = documents.join(plan, _same_leaf(levels))
     in_last = F.coalesce((part < F.col("_last")) | ((part == F.col("_last")) & (place <= F.col("_bound"))), F.lit(False))
     times = F.col("_epochs") + in_last.cast("int")
-    return drawn.withColumn("_times", times).where("_times > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_times") - 1))).select(*documents.columns, "epoch")
+    return drawn.withColumn("_times", times).where("_times > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_times") - 1))).select(*documents.columns, "epoch").toDF(*names, "epoch")
 
 
 #: Kinds of text that the sources hold, and the weights of the tree's nodes.

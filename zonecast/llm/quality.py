@@ -21,23 +21,44 @@ from zonecast.llm import text as texts
 
 SYMBOLS = b"#*$%&|<>"
 
-#: Phrases of lines that sites repeat under every text, in lower case.
+#: Phrases of lines that sites repeat under every text, in lower case: English, German, French and Spanish.
 BOILERPLATE = (
-    b"accept cookies",
-    b"all rights reserved",
-    b"click here",
-    b"cookie policy",
-    b"enable javascript",
-    b"lorem ipsum",
-    b"privacy policy",
-    b"sign up for our newsletter",
-    b"skip to content",
-    b"terms of service",
-    b"terms of use",
-    b"use of cookies",
+    "accept cookies",
+    "all rights reserved",
+    "click here",
+    "cookie policy",
+    "enable javascript",
+    "lorem ipsum",
+    "privacy policy",
+    "sign up for our newsletter",
+    "skip to content",
+    "terms of service",
+    "terms of use",
+    "use of cookies",
+    "alle rechte vorbehalten",
+    "allgemeine geschäftsbedingungen",
+    "cookies akzeptieren",
+    "datenschutzerklärung",
+    "hier klicken",
+    "newsletter abonnieren",
+    "zum inhalt springen",
+    "accepter les cookies",
+    "aller au contenu",
+    "cliquez ici",
+    "conditions d'utilisation",
+    "inscrivez-vous à notre newsletter",
+    "politique de confidentialité",
+    "tous droits réservés",
+    "aceptar cookies",
+    "haga clic aquí",
+    "política de privacidad",
+    "saltar al contenido",
+    "suscríbete a nuestro boletín",
+    "todos los derechos reservados",
+    "términos de uso",
 )
 
-_BOILERPLATE = re.compile(b"|".join(map(re.escape, BOILERPLATE)))
+_BOILERPLATE = re.compile("|".join(map(re.escape, BOILERPLATE)).encode())
 _SEPARATOR = re.compile("(?:^|\\s)(?:[|»›>•·]|::)(?=\\s|$)".encode())
 _SHOUT = re.compile(rb"[!?]{2,}(?=\s|$)")
 
@@ -51,6 +72,7 @@ class Rules:
     max_symbol_share: float = 0.3
     max_shout_share: float = 0.3
     max_separator_share: float = 0.2
+    max_boilerplate_share: float = 0.25
     max_removed_share: float = 0.5
 
 
@@ -71,7 +93,8 @@ def line_fails(line: bytes, rules: Rules = Rules()) -> bool:
         return True
     if len(_SEPARATOR.findall(line)) > rules.max_separator_share * n_words:
         return True
-    return bool(_BOILERPLATE.search(line.lower()))
+    # A sentence may mention such a phrase; a line made of them goes.
+    return sum(map(len, _BOILERPLATE.findall(line.lower()))) > rules.max_boilerplate_share * len(line.strip())
 
 
 def repeated_words(words: list[bytes]) -> int:

@@ -6,12 +6,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
 
 # Odd multipliers that give the words of a shingle their places.
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
@@ -22,6 +23,12 @@ def utf8_values(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.large_binary()).to_pylist()
 
 
+def set_aside(rows: DataFrame, needed: Iterable[str]) -> tuple[DataFrame, list[str]]:
+    """The rows with all but the needed columns renamed, so that they can't clash with new ones, and the old names."""
+    needed = set(needed)
+    return rows.toDF(*(name if name in needed else f"aside_{i}" for i, name in enumerate(rows.columns))), rows.columns
+
+
 def hash_words(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast import workspace
+from zonecast.llm import text as texts
 
 FEATURES = 1 << 14
 GRAM_SIZES = (3, 4, 5)
@@ -81,20 +82,29 @@ def _featured(urls: DataFrame) -> DataFrame:
     return hashing.transform(urls.withColumn("_grams", F.concat(_grams(F.col("host"), "h"), _grams(F.col("path"), "p"))))
 
 
-def fit(labelled: DataFrame) -> LogisticRegressionModel:
-    """Train on ``host``, ``path`` and ``verdict`` (allow or block) of at most MAX_LABELLED URLs."""
+def fit(labelled: DataFrame) -> LogisticRegressionModel | None:
+    """Train on ``host``, ``path`` and ``verdict`` (allow or block) of at most MAX_LABELLED URLs; None without any."""
     rows = labelled.select("host", "path", (F.col("verdict") == "block").cast("double").alias("_label")).distinct()
     drawn = workspace.cut_lineage(rows.orderBy(F.xxhash64("host", "path"), "host", "path").limit(MAX_LABELLED), "labelled_urls")
+    if drawn.isEmpty():
+        return None
     return LogisticRegression(featuresCol="_features", labelCol="_label", regParam=0.001, maxIter=50).fit(_featured(drawn))
 
 
-def judge(urls: DataFrame, model: LogisticRegressionModel, threshold: float = 0.5) -> DataFrame:
-    """Add ``block_score`` (0 to 1) and ``verdict``: the rule's where there is one, else the classifier's."""
+def judge(urls: DataFrame, model: LogisticRegressionModel | None, threshold: float = 0.5) -> DataFrame:
+    """Add ``block_score`` (0 to 1) and ``verdict``: the rule's where there is one, else the classifier's.
+
+    They replace columns of the same name.  Without a classifier the score is 0 and
+    URLs without a rule are allowed.
+    """
+    if model is None:
+        return urls.withColumns({"block_score": F.lit(0.0), "verdict": F.coalesce("rule_verdict", F.lit("allow"))})
+    urls, names = texts.set_aside(urls.drop("block_score", "verdict"), ("host", "path", "rule_verdict"))
     weights = model.copy()
     weights.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_chances")
     scored = weights.transform(_featured(urls)).withColumn("block_score", vector_to_array("_chances")[1])
     guessed = F.when(F.col("block_score") > threshold, "block").otherwise("allow")
-    return scored.withColumn("verdict", F.coalesce("rule_verdict", guessed)).drop("_grams", "_features", "_chances")
+    return scored.select(*urls.columns, "block_score", F.coalesce("rule_verdict", guessed)).toDF(*names, "block_score", "verdict")
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
