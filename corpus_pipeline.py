@@ -21,7 +21,12 @@ MIXED_SHARE = 0.6
 
 
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; those without letters or a clear language go."""
+    """Documents in a language that the labelled ones teach; those without letters or a clear language go.
+
+    If no document is labelled, nothing can be taught and all stay.
+    """
+    if docs.where("lang IS NOT NULL AND length(text) > 0").isEmpty():
+        return docs
     predicted = language_id.predict_languages(docs, language_id.fit(docs))
     known = predicted.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     return known.select(*docs.columns)
@@ -34,7 +39,10 @@ def cleaned(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: five-word shingles, similarity 0.8 or more."""
+    """One document of each group of near-duplicates: five-word shingles, similarity 0.8 or more.
+
+    Rows that repeat a doc_id are one document and stay or go together.
+    """
     groups = minhash_dedup.near_duplicates(docs, width=5, percent=80)
     dropped = groups.where("NOT kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
