@@ -2,8 +2,8 @@
 
 The training and test model tables are written first, once per session (see
 ``demand.shared_holdout``), so model fitting reads short-lineage Parquet.
-Fitting uses MLlib: least squares from the distributed normal equations, and
-a 20-tree random forest grown from distributed histograms.  Only model
+Least squares needs one aggregate over the rows, whatever the number of zones; the
+20-tree random forest is MLlib's, grown from distributed histograms.  Only model
 parameters and category lists reach the driver.
 """
 
@@ -11,10 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler, VectorSlicer
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
-    LinearRegression,
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
@@ -23,7 +21,7 @@ from pyspark.sql import functions as F
 
 from zonecast import schemas, settings, workspace
 from zonecast.functions import civil_time
-from zonecast.operators import encoding, features, metrics, ordered, panel
+from zonecast.operators import encoding, features, group_effects, metrics, ordered, panel
 from zonecast.plans import demand, weather
 from zonecast.sources import tables
 
@@ -165,41 +163,25 @@ def naive_lag_score(spark: SparkSession, data_dir: str, year: int = settings.TES
 # Linear forecaster ---------------------------------------------------------
 
 
-def linear_features(onehot: PipelineModel) -> list[str]:
-    return schemas.FEATURE_COLUMNS + encoding.indicator_names(onehot)
+def fit_linear(train: DataFrame, test: DataFrame) -> tuple[group_effects.GroupedFit, float]:
+    """Least squares without a penalty on the numeric features and one effect per training zone.
 
-
-def left_out(onehot: PipelineModel) -> set[str]:
-    """Features that others determine; their coefficient is 0."""
-    return {"value", *encoding.indicator_names(onehot)[-1:]}
-
-
-def fit_linear(train: DataFrame, test: DataFrame):
-    """Least squares with an intercept and no penalty on 18 features plus zone indicators.
-
-    Returns (one-hot model, preparing stages, linear model).  ``value`` repeats
-    TMAX, and the zone indicators add up to the intercept.  So the fit leaves out
-    ``value`` and the last indicator, which makes the optimum unique.
+    Returns the fit and the intercept, which is the effect of the last training zone
+    and stands in for zones unseen in training.  ``value`` repeats TMAX and is left
+    out, so its coefficient is 0.
     """
     require_filled(train, test)
-    onehot = encoding.one_hot_pipeline().fit(train.select("zip_code"))
-    kept = [i for i, name in enumerate(linear_features(onehot)) if name not in left_out(onehot)]
-    assembler = PipelineModel(
-        [
-            VectorAssembler(inputCols=schemas.FEATURE_COLUMNS + ["zone_vec"], outputCol="all_features"),
-            VectorSlicer(inputCol="all_features", outputCol="features", indices=kept),
-        ]
-    )
-    rows = assembler.transform(encoding.with_indicators(onehot, train)).withColumn("label", F.col("cnt").cast("double"))
-    lr = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, elasticNetParam=0.0, solver="auto", tol=1e-13, maxIter=5000)
-    return onehot, assembler, lr.fit(rows)
+    fit = group_effects.fit_group_effects(train, [name for name in schemas.FEATURE_COLUMNS if name != "value"], "cnt", "zip_code")
+    return fit, fit.effects.agg(F.max_by("effect", "zip_code")).first()[0]
 
 
 def predict_linear(train: DataFrame, test: DataFrame) -> DataFrame:
     """Fit least squares on ``train``; the test rows with their unclipped, unrounded prediction."""
-    onehot, assembler, model = fit_linear(train, test)
-    scored = model.transform(assembler.transform(encoding.with_indicators(onehot, test)))
-    return scored.select("zip_code", "pickup_hour", "cnt", F.col("prediction").cast("double"))
+    fit, intercept = fit_linear(train, test)
+    # One row per zone, as for the zone codes.
+    placed = test.join(F.broadcast(fit.effects), "zip_code", "left")
+    prediction = F.coalesce("effect", F.lit(intercept)) + fit.shared_part()
+    return placed.select("zip_code", "pickup_hour", "cnt", prediction.alias("prediction"))
 
 
 def linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,13 +225,10 @@ def linear_zone_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intercept and one coefficient per feature and per training-zone indicator."""
-    train, test = holdout(spark, data_dir)
-    onehot, _, model = fit_linear(train, test)
-    fitted = iter(model.coefficients.toArray())
-    rows = [("intercept", float(model.intercept))] + [
-        (name, 0.0 if name in left_out(onehot) else float(next(fitted))) for name in linear_features(onehot)
-    ]
-    return spark.createDataFrame(rows, "feature string, coefficient double")
+    fit, intercept = fit_linear(*holdout(spark, data_dir))
+    rows = [("intercept", intercept), *((name, fit.coefficients.get(name, 0.0)) for name in schemas.FEATURE_COLUMNS)]
+    zones = fit.effects.select(F.concat(F.lit(encoding.INDICATOR_PREFIX), "zip_code"), F.col("effect") - intercept)
+    return spark.createDataFrame(rows, "feature string, coefficient double").union(zones)
 
 
 # Forest forecaster ---------------------------------------------------------
