@@ -49,9 +49,11 @@ BUCKETS_PER_CHUNK = 4
 _END = b"\n"
 _END_HASH = 0
 _WORD, _GRAM, _SHORT = 0, 1, 2
+#: Counts of words, and log10 chances of grams.
+_ANSWER_TYPES = {_WORD: np.int64, _GRAM: np.float32}
 _SHORT_MASK = (1 << 8 * (HEAD + 1)) - 1
-_LISTED = "chunk long, kind int, bucket int, keys array<long>, counts array<int>"
-_ANSWERED = "chunk long, kind int, keys array<long>, answers array<float>"
+_LISTED = "chunk long, kind int, bucket int, keys binary, counts binary"
+_ANSWERED = "chunk long, kind int, keys binary, answers binary"
 _SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -77,6 +79,26 @@ def _columns(names: str, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], [part.split()[0] for part in names.split(", ")])
 
 
+def _packed(values: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """Runs of numbers as bytes: first the lowest byte of each number, then the next, which compresses well if the numbers are alike."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return [planes[:, a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends)]
+
+
+def _unpacked(runs: pa.ChunkedArray | pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of packed runs in one array, and where each run ends."""
+    parts = [np.frombuffer(run, np.uint8).reshape(np.dtype(kind).itemsize, -1) for run in runs.to_pylist()]
+    ends = np.cumsum([part.shape[1] for part in parts], dtype=np.int64)
+    planes = np.concatenate(parts, axis=1) if parts else np.empty((np.dtype(kind).itemsize, 0), np.uint8)
+    return np.ascontiguousarray(planes.T).view(kind).ravel(), ends
+
+
+def _numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each listed key and its count."""
+    for batch in texts.slices(batches):
+        yield _columns("keys long, counts long", *(_unpacked(column, np.int64)[0] for column in batch.columns))
+
+
 def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number the chunks of a task's texts."""
     chunk, size = TaskContext.get().partitionId() << 32, 0
@@ -103,13 +125,13 @@ def _lister(buckets: int):
         sums[_SHORT] = _added([(keys & np.uint64(_SHORT_MASK), counts)])
         for kind, (keys, counts) in sums.items():
             place = (keys >> np.uint64(8)) & np.uint64(_SHORT_MASK) if kind == _GRAM else keys
-            bucket = ((place * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(buckets)
-            order = np.argsort(bucket, kind="stable")
-            ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64)).astype(np.int32)
-            filled = np.flatnonzero(np.diff(ends)).astype(np.int32)
-            ends = np.append(ends[filled], ends[-1])
-            lists = (pa.ListArray.from_arrays(pa.array(ends), pa.array(values[order])) for values in (keys.view(np.int64), counts.astype(np.int32)))
-            yield _columns(_LISTED, np.full(len(filled), chunk), np.full(len(filled), kind, np.int32), filled, *lists)
+            mixed = (place * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)
+            # Grams of one context stay together, so that a bucket's keys are alike.
+            order = np.argsort(mixed, kind="stable")
+            bucket = ((mixed[order] * np.uint64(buckets)) >> np.uint64(31)).astype(np.int32)
+            ends = np.append(np.flatnonzero(np.diff(bucket)) + 1, len(bucket))
+            lists = (_packed(values[order], ends) for values in (keys, counts))
+            yield _columns(_LISTED, np.full(len(ends), chunk), np.full(len(ends), kind, np.int32), bucket[ends - 1], *lists)
 
     def list_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The distinct words and grams of each chunk, with their counts in training texts: 0 if only others hold them."""
@@ -151,10 +173,15 @@ def grow(keys: np.ndarray, counts: np.ndarray, shortest: int, longest: int, shor
     ``keys`` hold a context and the byte after it, and all that was counted after
     each of their contexts.  ``shorter`` has the grams one byte below ``shortest``.
     """
+    lengths = {}
+    for length in range(longest, shortest - 1, -1):
+        keys, at = np.unique(keys & np.uint64((1 << 8 * (length + 1)) - 1), return_inverse=True)
+        counts = np.bincount(at, counts, len(keys))
+        lengths[length] = keys, counts
     for length in range(shortest, longest + 1):
-        grams, at = np.unique(keys & np.uint64((1 << 8 * (length + 1)) - 1), return_inverse=True)
-        n = np.bincount(at, counts, len(grams))
-        context = np.unique(grams >> np.uint64(8), return_inverse=True)[1]
+        grams, n = lengths[length]
+        contexts = grams >> np.uint64(8)
+        context = np.cumsum(np.diff(contexts, prepend=contexts[:1]) != 0)
         total = np.bincount(context, n)
         if shorter is None:
             below = Grams(grams, np.full(len(grams), 1 / 256), np.full(len(grams), 1 / 256))
@@ -169,10 +196,6 @@ def grow(keys: np.ndarray, counts: np.ndarray, shortest: int, longest: int, shor
     return shorter
 
 
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
-
-
 def _answerer(head: Grams):
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What each chunk asks for: the count of a word, the log10 chance of a gram."""
@@ -182,14 +205,14 @@ def _answerer(head: Grams):
         table = pa.Table.from_batches(rows)
         for kind in (_WORD, _GRAM):
             own = table.filter(pc.field("kind") == kind).combine_chunks()
-            keys, counts = _flat(own["keys"]), _flat(own["counts"])
-            distinct, at = np.unique(keys.view(np.uint64), return_inverse=True)
-            values = np.bincount(at, counts, len(distinct))
+            if not own.num_rows:
+                continue
+            keys, ends = _unpacked(own["keys"], np.uint64)
+            distinct, at = np.unique(keys, return_inverse=True)
+            values = np.bincount(at, _unpacked(own["counts"], np.int64)[0], len(distinct)).astype(_ANSWER_TYPES[_WORD])
             if kind == _GRAM:
-                values = np.log10(grow(distinct, values, HEAD + 1, DEPTH, head).chance)
-            ends = pa.array(np.concatenate([[0], np.cumsum(pc.list_value_length(own["keys"]).to_numpy())]).astype(np.int32))
-            lists = (pa.ListArray.from_arrays(ends, pa.array(column)) for column in (keys, values[at].astype(np.float32)))
-            yield _columns(_ANSWERED, own["chunk"].to_numpy(), own["kind"].to_numpy(), *lists)
+                values = np.log10(grow(distinct, values, HEAD + 1, DEPTH, head).chance).astype(_ANSWER_TYPES[_GRAM])
+            yield _columns(_ANSWERED, own["chunk"].to_numpy(), own["kind"].to_numpy(), own["keys"].combine_chunks(), _packed(values[at], ends))
 
     return answer
 
@@ -200,9 +223,9 @@ def _scorer(below: float):
         known = {}
         for kind in (_WORD, _GRAM):
             own = answers.filter(pc.field("kind") == kind)
-            keys = _flat(own["keys"]).view(np.uint64)
+            keys = _unpacked(own["keys"], np.uint64)[0]
             order = np.argsort(keys)
-            known[kind] = keys[order], _flat(own["answers"])[order].astype(np.float64)
+            known[kind] = keys[order], _unpacked(own["answers"], _ANSWER_TYPES[kind])[0][order]
         look_up = lambda kind, wanted: known[kind][1][np.searchsorted(known[kind][0], wanted)]
         end = look_up(_WORD, np.uint64(_END_HASH))
         scored = []
@@ -236,7 +259,7 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     dealt = workspace.cut_lineage(documents.mapInArrow(_deal, "chunk long, doc_id long, held_out boolean, text string"), "dealt", codec="zstd")
     buckets = BUCKETS_PER_CHUNK * max(1, dealt.select("chunk").distinct().count())
     listed = workspace.cut_lineage(dealt.select("chunk", "held_out", "text").mapInArrow(_lister(buckets), _LISTED), "listed", codec="zstd")
-    counts = lambda kind: listed.where(F.col("kind") == kind).select(F.inline(F.arrays_zip("keys", "counts")))
+    counts = lambda kind: listed.where(F.col("kind") == kind).select("keys", "counts").mapInArrow(_numbers, "keys long, counts long")
     tokens, distinct = counts(_WORD).where("counts > 0").agg(F.coalesce(F.sum("counts"), F.lit(0)), F.count_distinct("keys")).first()
     rows = counts(_SHORT).groupBy("keys").agg(F.sum("counts").alias("n")).toArrow()
     head = grow(rows["keys"].to_numpy().view(np.uint64), rows["n"].to_numpy(), 0, HEAD)
