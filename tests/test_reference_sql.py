@@ -27,6 +27,7 @@ PLANS = {
     "weather_gaps": weather.weather_gaps,
     "weather_flagged_values": weather.weather_flagged_values,
     "repeated_trip_records": reports.repeated_trip_records,
+    "zone_flows": reports.zone_flows,
     "trip_quarantine": reports.trip_quarantine,
 }
 

@@ -49,6 +49,14 @@ def truncate_hour(ts: Column | str) -> Column:
     )
 
 
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from one civil timestamp to another, independent of the session zone; negative if ``end`` is earlier."""
+    start, end = (F.col(ts) if isinstance(ts, str) else ts for ts in (start, end))
+    gap = end - start
+    units = {"DAY": 86_400_000_000, "HOUR": 3_600_000_000, "MINUTE": 60_000_000, "SECOND": 1_000_000}
+    return sum(((F.extract(F.lit(unit), gap).cast("decimal(18,6)") * micros).cast("bigint") for unit, micros in units.items()), F.lit(0).cast("bigint"))
+
+
 def calendar_parts(ts: Column | str) -> dict[str, Column]:
     """month, day, weekday (Monday = 0) and hour as bigint columns."""
     ts = F.col(ts) if isinstance(ts, str) else ts

@@ -175,15 +175,19 @@ def fit_linear(train: DataFrame, test: DataFrame) -> tuple[group_effects.Grouped
     return fit, fit.effects.agg(F.max_by("effect", "zip_code")).first()[0]
 
 
-def predict_linear(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Fit least squares on ``train``; the test rows with their unclipped, unrounded prediction."""
-    fit, intercept = fit_linear(train, test)
+def apply_linear(fit: group_effects.GroupedFit, intercept: float, rows: DataFrame) -> DataFrame:
+    """The rows with their unclipped, unrounded prediction by a fitted model."""
     # One row per zone, as for the zone codes.
-    placed = test.join(F.broadcast(fit.effects), "zip_code", "left")
+    placed = rows.join(F.broadcast(fit.effects), "zip_code", "left")
     prediction = F.coalesce("effect", F.lit(intercept)) + fit.shared_part()
     return placed.select("zip_code", "pickup_hour", "cnt", prediction.alias("prediction"))
 
 
+def predict_linear(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Fit least squares on ``train`` and predict the test rows."""
+    return apply_linear(*fit_linear(train, test), test)
+
+
 def linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per test row: the true count and the least-squares prediction."""
     return predict_linear(*holdout(spark, data_dir))

@@ -30,5 +30,6 @@ QUERIES: dict[str, str] = {
     "weather_gaps": weather.WEATHER_GAPS_SQL,
     "weather_flagged_values": weather.WEATHER_FLAGGED_VALUES_SQL,
     "repeated_trip_records": reports.REPEATED_TRIP_RECORDS_SQL,
+    "zone_flows": reports.ZONE_FLOWS_SQL,
     "trip_quarantine": reports.TRIP_QUARANTINE_SQL,
 }

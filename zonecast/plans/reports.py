@@ -303,3 +303,63 @@ def zone_hour_balance(spark: SparkSession, data_dir: str, year: int = settings.T
     counts = [side.select("zip_code", F.col("pickup_hour").alias("hour_start"), "cnt") for side in (demand.hourly_demand(spark, data_dir, year), dropped_off)]
     both = counts[0].select("*", F.lit(0).cast("bigint").alias("other")).union(counts[1].select("zip_code", "hour_start", F.lit(0).cast("bigint"), "cnt"))
     return both.groupBy("zip_code", "hour_start").agg(F.sum("cnt").alias("pickups"), F.sum("other").alias("dropoffs")).withColumn("net", F.col("dropoffs") - F.col("pickups"))
+
+
+def zone_flows(spark: SparkSession, data_dir: str, year: int = settings.TRAIN_YEAR) -> DataFrame:
+    """Trips from each pickup zone to each drop-off zone, NULL if there is none, with their exact median minutes.
+
+    Both ends of a trip are placed on its own row, so only groups are shuffled.
+    Trips that end before they start count, but have no duration.  Copies of a
+    record count each time.
+    """
+    zones = demand.state_polygons(tables.read_zones(spark, data_dir))
+    points = ingest.period_trips(spark, data_dir, *demand.period(year)).select(
+        "pickup_datetime", "pickup_longitude", "pickup_latitude", "dropoff_datetime", "dropoff_longitude", "dropoff_latitude"
+    )
+    left = spatial.match_polygons(points, zones, out="left")
+    both = spatial.match_polygons(left, zones, "dropoff_longitude", "dropoff_latitude", out="reached")
+    micros = civil_time.micros_between("pickup_datetime", "dropoff_datetime")
+    # Equal durations are added up first, so that a hot pair of zones is no larger than its distinct durations.
+    routes = both.groupBy("left", "reached", F.when(micros >= 0, micros).alias("micros")).agg(F.count("*").alias("n"))
+    pairs = routes.select("*", F.explode("left").alias("pickup_zip")).select("pickup_zip", F.explode_outer("reached").alias("dropoff_zip"), "micros", "n")
+    return pairs.groupBy("pickup_zip", "dropoff_zip").agg(
+        F.sum("n").alias("trips"), (F.percentile("micros", 0.5, F.col("n")) / 60_000_000).alias("median_minutes")
+    )
+
+
+ZONE_FLOWS_SQL = f"""
+WITH {demand.NY_MATCHES_CTES_SQL},
+trip_rows AS (
+  SELECT row_number() OVER () AS row_id, pickup_datetime, dropoff_datetime, dropoff_longitude AS dx, dropoff_latitude AS dy
+  FROM taxi_trips
+  WHERE ((pickup_datetime >= TIMESTAMP '2015-01-01 00:00:00' AND pickup_datetime < TIMESTAMP '2015-04-01 00:00:00')
+      OR (pickup_datetime >= TIMESTAMP '2016-01-01 00:00:00' AND pickup_datetime < TIMESTAMP '2016-04-01 00:00:00'))
+    AND pickup_latitude BETWEEN -90 AND 90
+),
+starts AS (
+  SELECT m.zip_code AS pickup_zip, t.* FROM matches m JOIN trip_rows t ON m.row_id = t.row_id WHERE m.yr = 2015
+),
+end_tests AS (
+  SELECT t.row_id, b.zip_code, e.part,
+         sum(CASE WHEN (e.y1 > t.dy) <> (e.y2 > t.dy)
+                   AND ((e.x2 - e.x1) * (t.dy - e.y1) - (e.y2 - e.y1) * (t.dx - e.x1))
+                       * (CASE WHEN e.y2 > e.y1 THEN 1 ELSE -1 END) > 0
+                  THEN 1 ELSE 0 END) AS crossings,
+         max(CASE WHEN (e.x2 - e.x1) * (t.dy - e.y1) - (e.y2 - e.y1) * (t.dx - e.x1) = 0
+                   AND t.dx BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
+                   AND t.dy BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)
+                  THEN 1 ELSE 0 END) AS on_edge
+  FROM (SELECT DISTINCT row_id, dx, dy FROM starts) t
+  JOIN boxes b ON t.dx BETWEEN b.xmin AND b.xmax AND t.dy BETWEEN b.ymin AND b.ymax
+  JOIN edges e ON b.zip_code = e.zip_code
+  GROUP BY t.row_id, b.zip_code, e.part
+),
+ends AS (
+  SELECT row_id, zip_code FROM end_tests GROUP BY row_id, zip_code HAVING max(crossings % 2) = 1 AND max(on_edge) = 0
+)
+SELECT s.pickup_zip, d.zip_code AS dropoff_zip, CAST(count(*) AS BIGINT) AS trips,
+       median(CASE WHEN dropoff_datetime >= pickup_datetime
+                   THEN date_diff('microsecond', pickup_datetime, dropoff_datetime) END) / 60000000 AS median_minutes
+FROM starts s LEFT JOIN ends d ON s.row_id = d.row_id
+GROUP BY 1, 2
+"""

@@ -1,119 +1,26 @@
 -- Zone-hour demand features for one period, in Spark SQL.
--- Parameters: :state (zone state code), :start and :end (civil period bounds,
--- end exclusive), :last_hour (the period's final clock hour), :cell (grid cell
--- size in degrees).  Reads the catalog tables taxi_trips and zip_areas.
-WITH zones AS (
-  SELECT zip_code, zip_code_geom AS wkt
-  FROM zip_areas
-  WHERE state_code = :state
-),
-tokens AS (
-  SELECT zip_code, wkt,
-         upper(regexp_extract(wkt, '^\\s*([A-Za-z]+)', 1)) AS keyword,
-         transform(
-           regexp_extract_all(regexp_replace(wkt, '^\\s*[A-Za-z]+\\s*', ''),
-                              '\\(\\s*\\([^()]*\\)(?:\\s*,\\s*\\([^()]*\\))*\\s*\\)', 0),
-           part -> transform(regexp_extract_all(part, '\\(([^()]*)\\)', 1),
-                     ring -> transform(split(trim(ring), '\\s*,\\s*'),
-                               pair -> split(trim(pair), '\\s+')))) AS parts
-  FROM zones
-),
-parsed AS (
-  SELECT zip_code,
-         transform(parts, part -> transform(part, ring -> transform(ring,
-           p -> named_struct('lon', try_cast(get(p, 0) AS DOUBLE), 'lat', try_cast(get(p, 1) AS DOUBLE))))) AS parts,
-         keyword, wkt, parts AS tok
-  FROM tokens
-),
-valid AS (
-  SELECT zip_code, parts
-  FROM parsed
-  WHERE keyword IN ('POLYGON', 'MULTIPOLYGON')
-    AND size(parts) >= 1
-    AND (keyword = 'MULTIPOLYGON' OR size(parts) = 1)
-    AND forall(flatten(flatten(tok)), p -> size(p) = 2
-               AND get(p, 0) RLIKE '^[-+]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][-+]?[0-9]+)?$'
-               AND get(p, 1) RLIKE '^[-+]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][-+]?[0-9]+)?$')
-    AND regexp_replace(wkt, '[^()]', '') =
-        CASE WHEN keyword = 'MULTIPOLYGON'
-             THEN concat('(', array_join(transform(tok, x -> concat('(', repeat('()', size(x)), ')')), ''), ')')
-             ELSE concat('(', repeat('()', size(get(tok, 0))), ')') END
-    AND regexp_replace(regexp_replace(wkt, '^\\s*[A-Za-z]+\\s*', ''), '\\([^()]*\\)', '') RLIKE '^[\\s,()]*$'
-    AND NOT exists(flatten(parts), r -> size(r) < 4
-                   OR get(r, 0).lon <> get(r, size(r) - 1).lon OR get(r, 0).lat <> get(r, size(r) - 1).lat)
-    AND forall(flatten(flatten(parts)), p -> p.lon BETWEEN -180 AND 180 AND p.lat BETWEEN -90 AND 90)
-),
-rings AS (
-  SELECT zip_code, part, ring
-  FROM valid
-  LATERAL VIEW posexplode(parts) pp AS part, ring_list
-  LATERAL VIEW explode(ring_list) rr AS ring
-),
-edges AS (
-  SELECT zip_code, part, e.x1, e.y1, e.x2, e.y2
-  FROM rings
-  LATERAL VIEW explode(transform(sequence(0, size(ring) - 2), i -> named_struct(
-      'x1', ring[i].lon, 'y1', ring[i].lat, 'x2', ring[i + 1].lon, 'y2', ring[i + 1].lat))) ee AS e
-),
-boxes AS (
-  SELECT zip_code,
-         CAST(floor(least(min(x1), min(x2)) / :cell) AS BIGINT) AS cx0,
-         CAST(floor(greatest(max(x1), max(x2)) / :cell) AS BIGINT) AS cx1,
-         CAST(floor(least(min(y1), min(y2)) / :cell) AS BIGINT) AS cy0,
-         CAST(floor(greatest(max(y1), max(y2)) / :cell) AS BIGINT) AS cy1
-  FROM edges
-  GROUP BY zip_code
-),
-box_cells AS (
-  SELECT zip_code, cx, cy
-  FROM boxes
-  LATERAL VIEW explode(sequence(cx0, cx1)) xs AS cx
-  LATERAL VIEW explode(sequence(cy0, cy1)) ys AS cy
-),
-band_edges AS (
-  SELECT zip_code, cy,
-         CAST(floor(greatest(x1, x2) / :cell) AS BIGINT) AS east_cx,
-         named_struct('part', part, 'x1', x1, 'y1', y1, 'x2', x2, 'y2', y2) AS edge
-  FROM edges
-  LATERAL VIEW explode(sequence(CAST(floor(least(y1, y2) / :cell) AS BIGINT),
-                                CAST(floor(greatest(y1, y2) / :cell) AS BIGINT))) bands AS cy
-),
-zone_cells AS (
-  SELECT b.cx, b.cy, b.zip_code, collect_list(e.edge) AS edges
-  FROM box_cells b JOIN band_edges e ON b.zip_code = e.zip_code AND b.cy = e.cy
-  WHERE e.east_cx >= b.cx
-  GROUP BY b.cx, b.cy, b.zip_code
-),
-cells AS (
-  SELECT cx, cy, collect_list(named_struct('zip_code', zip_code, 'edges', edges)) AS zones
-  FROM zone_cells
-  GROUP BY cx, cy
-),
-points AS (
+-- Parameters: :start and :end (civil period bounds, end exclusive) and
+-- :last_hour (the period's final clock hour).  Reads the catalog table
+-- taxi_trips, and finds the zones of a point with the view zone_cells and the
+-- functions grid_cell and zones_at.
+WITH points AS (
   SELECT pickup_datetime, pickup_longitude AS lon, pickup_latitude AS lat,
-         CASE WHEN pickup_longitude BETWEEN -180 AND 180
-              THEN CAST(floor(pickup_longitude / :cell) AS BIGINT) END AS cx,
-         CAST(floor(pickup_latitude / :cell) AS BIGINT) AS cy
+         CASE WHEN pickup_longitude BETWEEN -180 AND 180 THEN grid_cell(pickup_longitude) END AS cx,
+         grid_cell(pickup_latitude) AS cy
   FROM taxi_trips
   WHERE pickup_datetime >= CAST(:start AS TIMESTAMP_NTZ)
     AND pickup_datetime < CAST(:end AS TIMESTAMP_NTZ)
     AND pickup_latitude BETWEEN -90 AND 90
 ),
+placed AS (
+  SELECT p.pickup_datetime, zones_at(c.zones, p.lon, p.lat) AS inside
+  FROM points p JOIN zone_cells c ON p.cx = c.cx AND p.cy = c.cy
+),
+-- OUTER keeps Spark from testing each point a second time to drop empty lists early.
 matched AS (
-  SELECT /*+ BROADCAST(c) */ p.pickup_datetime, z.zip_code
-  FROM points p
-  JOIN cells c ON p.cx = c.cx AND p.cy = c.cy
-  LATERAL VIEW explode(filter(c.zones, z ->
-      exists(array_distinct(transform(z.edges, e -> e.part)), part -> aggregate(z.edges, 0, (acc, e) ->
-        CASE WHEN e.part = part AND ((e.y1 > p.lat) <> (e.y2 > p.lat))
-                  AND (CASE WHEN e.y2 > e.y1
-                            THEN (e.x2 - e.x1) * (p.lat - e.y1) - (e.y2 - e.y1) * (p.lon - e.x1) > 0
-                            ELSE (e.x2 - e.x1) * (p.lat - e.y1) - (e.y2 - e.y1) * (p.lon - e.x1) < 0 END)
-             THEN 1 - acc ELSE acc END) = 1)
-      AND NOT exists(z.edges, e ->
-        (e.x2 - e.x1) * (p.lat - e.y1) - (e.y2 - e.y1) * (p.lon - e.x1) = 0
-        AND p.lon BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
-        AND p.lat BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)))) mz AS z
+  SELECT pickup_datetime, zip_code
+  FROM placed
+  LATERAL VIEW OUTER explode(inside) z AS zip_code
 ),
 hourly AS (
   SELECT zip_code,

@@ -35,9 +35,14 @@ _PUBLISHED = "zip_code string, pickup_hour timestamp_ntz, on_time_cnt bigint, ba
 _MARKS = "latest timestamp_ntz, batch_id bigint"
 
 
-def zones_of_trips(spark: SparkSession, data_dir: str, years: Sequence[int] = YEARS) -> DataFrame:
-    """(trip_id, zip_code, pickup_hour) of each trip record in a zone, copies counted once."""
+def zones_of_trips(spark: SparkSession, data_dir: str, years: Sequence[int] = YEARS, ids: DataFrame | None = None) -> DataFrame:
+    """(trip_id, zip_code, pickup_hour) of each trip record in a zone, copies counted once.
+
+    With ``ids``, only the records with these values of ``trip_id`` are placed.
+    """
     valid = tables.read_trips(spark, data_dir).where(in_periods(years) & trips.valid_latitude())
+    if ids is not None:
+        valid = valid.join(ids, "trip_id", "left_semi")
     polygons = zone_plans.state_polygons(tables.read_zones(spark, data_dir))
     matched = spatial.match_polygons(valid.select("trip_id", trips.TIME_COL, trips.LON_COL, trips.LAT_COL), polygons).where(F.size("matched") > 0)
     return matched.dropDuplicates(["trip_id"]).select("trip_id", F.explode("matched").alias("zip_code"), civil_time.truncate_hour(trips.TIME_COL).alias("pickup_hour"))
