@@ -3,8 +3,10 @@
 import math
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
+from zonecast import schemas
 from zonecast.plans import demand, diagnostics, forecast
 
 
@@ -43,3 +45,22 @@ def test_every_model_column_has_its_drift(spark, small_dir):
     train, test = ([row.cnt for row in holdout if row.split == split] for split in ("train", "test"))
     share = lambda values, x: sum(value <= x for value in values) / len(values)
     assert rows["cnt"].gap == pytest.approx(max(abs(share(train, x) - share(test, x)) for x in {*train, *test}))
+
+
+def test_leaving_features_out_never_improves_the_linear_fit(spark, small_dir):
+    train, test = forecast.holdout(spark, small_dir)
+    rows = {(row.model, row.left_out): row for row in diagnostics.ablation(train, test, trees=2).collect()}
+    assert len(rows) == 8 and all(row.mae**2 <= row.mse for row in rows.values())
+    full = rows["linear", "none"]
+    assert all(rows["linear", group].train_mse >= full.train_mse * (1 - 1e-9) for group in diagnostics.FEATURE_GROUPS)
+    scores = forecast.linear_forecast(spark, small_dir).first()
+    assert (full.mae, full.mse) == (pytest.approx(scores.mae), pytest.approx(scores.mse))
+
+    # Without the location: ordinary least squares with one constant.
+    columns = [name for name in schemas.FEATURE_COLUMNS if name != "value"]
+    known, coming = (rows.select(*columns, "cnt").toPandas().to_numpy(float) for rows in (train, test))
+    mean, scale = known[:, :-1].mean(0), known[:, :-1].std(0)
+    scale[scale == 0] = 1
+    design = lambda data: np.column_stack([np.ones(len(data)), (data[:, :-1] - mean) / scale])
+    solved = np.linalg.lstsq(design(known), known[:, -1])[0]
+    assert rows["linear", "location"].mse == pytest.approx(np.mean((coming[:, -1] - design(coming) @ solved) ** 2), rel=1e-6)

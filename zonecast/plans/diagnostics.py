@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonecast import schemas
+from zonecast import schemas, settings
+from zonecast.operators import metrics
 from zonecast.plans import demand, forecast
 
 #: The range leaves out one in this many past errors at either end.
@@ -64,3 +65,39 @@ def column_drift(holdout: DataFrame, columns: list[str]) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each model column's distribution differs between the training and the test year."""
     return column_drift(demand.shared_holdout(spark, data_dir), ["cnt", *schemas.FEATURE_COLUMNS])
+
+
+#: What the forecasters predict from, by group; the zone stands for the pickup's location.
+FEATURE_GROUPS = {
+    "none": [],
+    "past_demand": [*settings.LAGS, *settings.ROLLING],
+    "location": ["zip_code_le"],
+    "weather": ["value", *settings.WEATHER_ELEMENTS],
+}
+
+
+def ablation(train: DataFrame, test: DataFrame, trees: int = settings.FOREST_TREES) -> DataFrame:
+    """Errors of both forecasters on the training and the test rows, with all features and without one group each.
+
+    Without the location, the linear model has one constant for all zones.
+    """
+    scored = []
+    for left_out, columns in FEATURE_GROUPS.items():
+        kept = [name for name in forecast.FOREST_COLUMNS if name not in columns]
+        everywhere = [rows.withColumn("everywhere", F.lit("")) for rows in (train, test)]
+        group = "zip_code" if "zip_code_le" in kept else "everywhere"
+        fit = forecast.fit_linear(*everywhere, [name for name in kept if name != "zip_code_le"], group)
+        inputs = forecast.forest_inputs(train, test, columns=kept)
+        forest = forecast.fit_forest(inputs[0], trees=trees)
+        for model, (known, coming) in {
+            "linear": [forecast.apply_linear(*fit, rows) for rows in everywhere],
+            "forest": [forest.transform(rows) for rows in inputs],
+        }.items():
+            errors = metrics.score(coming).first()
+            scored.append((model, left_out, metrics.score(known).first().mse, errors.mae, errors.mse))
+    return train.sparkSession.createDataFrame(scored, "model string, left_out string, train_mse double, mae double, mse double")
+
+
+def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What past demand, location and weather each contribute to both forecasters."""
+    return ablation(*forecast.holdout(spark, data_dir))

@@ -10,6 +10,7 @@ parameters and category lists reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
@@ -163,22 +164,24 @@ def naive_lag_score(spark: SparkSession, data_dir: str, year: int = settings.TES
 # Linear forecaster ---------------------------------------------------------
 
 
-def fit_linear(train: DataFrame, test: DataFrame) -> tuple[group_effects.GroupedFit, float]:
-    """Least squares without a penalty on the numeric features and one effect per training zone.
+def fit_linear(
+    train: DataFrame, test: DataFrame, columns: Sequence[str] = schemas.FEATURE_COLUMNS, group: str = "zip_code"
+) -> tuple[group_effects.GroupedFit, float]:
+    """Least squares without a penalty on the numeric features and one effect per training zone, or other ``group``.
 
     Returns the fit and the intercept, which is the effect of the last training zone
     and stands in for zones unseen in training.  ``value`` repeats TMAX and is left
     out, so its coefficient is 0.
     """
     require_filled(train, test)
-    fit = group_effects.fit_group_effects(train, [name for name in schemas.FEATURE_COLUMNS if name != "value"], "cnt", "zip_code")
-    return fit, fit.effects.agg(F.max_by("effect", "zip_code")).first()[0]
+    fit = group_effects.fit_group_effects(train, [name for name in columns if name != "value"], "cnt", group)
+    return fit, fit.effects.agg(F.max_by("effect", group)).first()[0]
 
 
 def apply_linear(fit: group_effects.GroupedFit, intercept: float, rows: DataFrame) -> DataFrame:
     """The rows with their unclipped, unrounded prediction by a fitted model."""
     # One row per zone, as for the zone codes.
-    placed = rows.join(F.broadcast(fit.effects), "zip_code", "left")
+    placed = rows.join(F.broadcast(fit.effects), fit.group, "left")
     prediction = F.coalesce("effect", F.lit(intercept)) + fit.shared_part()
     return placed.select("zip_code", "pickup_hour", "cnt", prediction.alias("prediction"))
 
@@ -238,7 +241,11 @@ def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 # Forest forecaster ---------------------------------------------------------
 
 
-def forest_inputs(train: DataFrame, test: DataFrame, refit_codes: bool = False) -> tuple[DataFrame, DataFrame]:
+#: The forest's inputs: the numeric features and the zone code.
+FOREST_COLUMNS = [*schemas.FEATURE_COLUMNS, "zip_code_le"]
+
+
+def forest_inputs(train: DataFrame, test: DataFrame, refit_codes: bool = False, columns: Sequence[str] = FOREST_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Add the zone code and the feature vector.
 
     Codes are fitted on train, with the next free ones for unseen zones.
@@ -251,7 +258,7 @@ def forest_inputs(train: DataFrame, test: DataFrame, refit_codes: bool = False)
         train_codes, test_codes = (refitted.where(F.col("split") == split).drop("split") for split in ("train", "test"))
     else:
         train_codes = test_codes = encoding.label_codes(train, test).drop("seen")
-    assembler = VectorAssembler(inputCols=schemas.FEATURE_COLUMNS + ["zip_code_le"], outputCol="features")
+    assembler = VectorAssembler(inputCols=list(columns), outputCol="features")
     # One row per zone: broadcasting the code table is bounded by the zone count.
     def prep(df: DataFrame, codes: DataFrame) -> DataFrame:
         return assembler.transform(df.join(F.broadcast(codes), "zip_code")).withColumn(

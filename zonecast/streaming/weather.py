@@ -2,15 +2,16 @@
 
 Each micro-batch turns its rows into per-(id, date) changes: the batch's
 values merged over the latest stored version of the same keys.  Changes are
-appended as one folder per batch (rewritten if the batch is replayed), and the
-table is the latest change of every key.  A re-delivered row produces the same
+appended as one folder per batch (rewritten if the batch is replayed), split by
+month, so that a batch reads earlier changes of its own months only.  The table is
+the latest change of every key.  A re-delivered row produces the same
 values and flags, so it leaves the table unchanged; a later element fills its
 own column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast import settings, workspace
@@ -25,10 +26,15 @@ CHANGE_SCHEMA = (
     + ", ".join(f"{e} double" for e in ELEMENTS)
     + ", "
     + ", ".join(f"{_FLAG.format(e)} boolean" for e in ELEMENTS)
-    + ", batch_id bigint"
+    + ", batch_id bigint, month int"
 )
 
 
+def _month() -> Column:
+    """A date's year and month as one number, such as 201502."""
+    return (F.year("date") * 100 + F.month("date")).cast("int")
+
+
 def batch_changes(batch: DataFrame) -> DataFrame:
     """Per (id, date) of the batch: each element's value and whether that row is flagged."""
     rows = weather.distinct_observations(batch.where(F.col("element").isin(ELEMENTS)))
@@ -62,7 +68,9 @@ def run_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         incoming = batch_changes(batch)
         written = workspace.read_if_written(spark, CHANGE_SCHEMA, changes_dir)
         if written is not None:
-            earlier = written.where(F.col("batch_id") < batch_id)
+            # One value per month of observations.
+            months = [row[0] for row in batch.select(_month()).distinct().collect()]
+            earlier = written.where((F.col("batch_id") < batch_id) & F.col("month").isin(months))
             previous = latest(earlier.join(incoming.select(*KEY), KEY, "left_semi"))
             merged = incoming.alias("n").join(previous.alias("o"), KEY, "left").select(
                 *KEY,
@@ -74,7 +82,7 @@ def run_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         else:
             merged = incoming
-        merged.write.mode("overwrite").parquet(f"{changes_dir}/batch_id={batch_id}")
+        merged.withColumn("month", _month()).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(f"{changes_dir}/batch_id={batch_id}")
 
     query = (
         sources.read_weather_stream(spark, data_dir)
