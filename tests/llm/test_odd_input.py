@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from zonecast.llm import embedding_dedup, language_id, mixing, preference_format, quality, token_rollup, url_filter
+from zonecast import workspace
+from zonecast.llm import embedding_dedup, language_id, minhash_dedup, mixing, preference_format, quality, token_rollup, url_filter
 from zonecast.llm.packing import tokenizer_json
 
 
@@ -53,3 +54,27 @@ def test_unlabelled_documents_pass_the_language_stage(spark):
     assert corpus_pipeline.identified(spark, documents, "").count() == 2
     labelled = documents.withColumn("lang", F.lit("en"))
     assert corpus_pipeline.identified(spark, labelled, "").count() == 1
+
+
+def _unmerged_joins(df):
+    """Joins that Spark may broadcast, and the number of all."""
+    joins = [line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    return [line for line in joins if "strategy=merge" not in line], len(joins)
+
+
+WORDS = [f"word{i}" for i in range(200)]
+SHORTENED = [(i, " ".join(WORDS[: 200 - i])) for i in range(6)] + [(9, "another text of its own")]
+
+
+def test_the_near_duplicate_search_broadcasts_nothing(spark, monkeypatch):
+    """Sizes are estimated before a step, and the 64 keys of each set are far more than the sets."""
+    found, cut = [], workspace.cut_lineage
+
+    def recorded(df, *args, **kwargs):
+        found.append(_unmerged_joins(df))
+        return cut(df, *args, **kwargs)
+
+    monkeypatch.setattr(workspace, "cut_lineage", recorded)
+    groups = recorded(minhash_dedup.near_duplicates(spark.createDataFrame(SHORTENED, "doc_id long, text string")))
+    assert {row.doc_id: row.component_id for row in groups.collect()} == {**dict.fromkeys(range(6), 0), 9: 9}
+    assert sum(count for _, count in found) > 20 and [line for lines, _ in found for line in lines] == []

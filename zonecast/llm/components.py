@@ -16,13 +16,14 @@ def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
     """Link the larger (or smaller) neighbours of each node to its smallest neighbour.
 
     The smallest neighbour is aggregated before the shuffle, so a node with
-    very many neighbours costs one row per task.
+    very many neighbours costs one row per task.  Both sides of the join grow with
+    the graph, so it is a merge, which needs none of the driver's memory.
     """
     near = _both_ways(edges)
     if not larger:
         near = near.where("b < a")
     least = near.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-    linked = near.join(least, "a")
+    linked = near.join(least.hint("merge"), "a")
     if larger:
         return linked.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b").distinct()
     moved = linked.select(F.col("b").alias("a"), F.col("least").alias("b"))
