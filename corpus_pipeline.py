@@ -45,7 +45,7 @@ def distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """
     groups = minhash_dedup.near_duplicates(docs, width=5, percent=80)
     dropped = groups.where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

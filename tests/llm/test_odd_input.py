@@ -78,3 +78,13 @@ def test_the_near_duplicate_search_broadcasts_nothing(spark, monkeypatch):
     groups = recorded(minhash_dedup.near_duplicates(spark.createDataFrame(SHORTENED, "doc_id long, text string")))
     assert {row.doc_id: row.component_id for row in groups.collect()} == {**dict.fromkeys(range(6), 0), 9: 9}
     assert sum(count for _, count in found) > 20 and [line for lines, _ in found for line in lines] == []
+
+
+def test_dropping_near_duplicates_broadcasts_nothing(spark, monkeypatch):
+    import corpus_pipeline
+
+    groups = spark.createDataFrame([(1, True), (2, False)], "doc_id long, kept boolean")
+    monkeypatch.setattr(minhash_dedup, "near_duplicates", lambda *args, **kwargs: groups)
+    kept = corpus_pipeline.distinct(spark, spark.createDataFrame([(1, "a"), (2, "a"), (None, "b")], "doc_id long, text string"), "")
+    assert {row.doc_id for row in kept.collect()} == {1, None}
+    assert _unmerged_joins(kept) == ([], 1)
