@@ -20,9 +20,9 @@ odd number of shingles fell on it.  Two sketches differ in at most as many bits
 their sets differ in shingles, so a pair whose sketches differ in more than the
 similarity allows is left out without any risk.
 
-All tables grow with the corpus, so every join asks for a merge.  Spark would
-broadcast those that are small in compressed form, and texts and sketches can be
-far larger than that in the driver's memory.
+Joins of keys, signatures and texts ask for a merge.  Spark would broadcast them
+by the compressed size of the sets, which misses that each has 64 keys, and they
+would fill the driver's memory.
 """
 
 from __future__ import annotations
@@ -144,8 +144,8 @@ def _confirm(pairs: DataFrame, sets: DataFrame, documents: DataFrame, width: int
         .select("a", "b")
     )
     near = workspace.cut_lineage(near, "near")
-    needed = sets.join(near.select(F.explode(F.array("a", "b")).alias("id")).distinct().hint("merge"), "id", "left_semi").select("id", "first.*")
-    texts = workspace.cut_lineage(documents.join(needed.hint("merge"), ["doc_id", "text_hash"]).groupBy("id").agg(F.max("text").alias("text")), "texts")
+    needed = sets.join(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi").select("id", "first.*")
+    texts = workspace.cut_lineage(documents.join(needed, ["doc_id", "text_hash"]).groupBy("id").agg(F.max("text").alias("text")), "texts")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, last_set = None, None
@@ -186,33 +186,33 @@ def near_duplicates(documents: DataFrame, width: int = 3, percent: int = 85) ->
     buckets = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key")
     shared = workspace.cut_lineage(keys.join(buckets.hint("merge"), "key"), "shared_keys")
 
-    links = known.join(sets.select("set_hash", F.col("first.doc_id").alias("b")).hint("merge"), "set_hash").where("doc_id != b").select(F.col("doc_id").alias("a"), "b")
+    links = known.join(sets.select("set_hash", F.col("first.doc_id").alias("b")), "set_hash").where("doc_id != b").select(F.col("doc_id").alias("a"), "b")
     near = compared = None
     for round_number in range(LEADER_ROUNDS + 1):
         if near is None:
             placed = shared.withColumn("component_id", F.col("id"))
         else:
-            placed = shared.join(connected_components(near).hint("merge"), "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+            placed = shared.join(connected_components(near), "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
         apart = placed.groupBy("key").agg(F.min("component_id").alias("first"), F.max("component_id").alias("last")).where("first < last")
         if round_number < LEADER_ROUNDS:
             # The leader is the smallest member of the smallest, then of the largest component.
             leading = "first" if round_number % 2 == 0 else "last"
-            pairs = placed.join(apart.select("key", F.col(leading).alias("leader")).hint("merge"), "key").where("component_id != leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+            pairs = placed.join(apart.select("key", F.col(leading).alias("leader")), "key").where("component_id != leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
         else:
-            open_keys = placed.join(apart.select("key").hint("merge"), "key").join(sets.select("id", "n_shingles", *_PLANES, *_SKETCH).hint("merge"), "id")
-            open_pairs = open_keys.alias("x").join(open_keys.alias("y").hint("merge"), "key").where(F.col("x.component_id") < F.col("y.component_id"))
+            open_keys = placed.join(apart.select("key"), "key").join(sets.select("id", "n_shingles", *_PLANES, *_SKETCH), "id")
+            open_pairs = open_keys.alias("x").join(open_keys.alias("y"), "key").where(F.col("x.component_id") < F.col("y.component_id"))
             # Alike sets share many keys, so a pair counts in the first of their buckets only.
             pairs = open_pairs.where(may_be_similar(percent, "x", "y") & _first_shared(chunks_for(percent), "x", "y")).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-        pairs = workspace.cut_lineage(pairs.distinct() if compared is None else pairs.distinct().join(compared.hint("merge"), ["a", "b"], "left_anti"), "pairs")
+        pairs = workspace.cut_lineage(pairs.distinct() if compared is None else pairs.distinct().join(compared, ["a", "b"], "left_anti"), "pairs")
         compared = pairs if compared is None else compared.union(pairs)
         found = workspace.cut_lineage(_confirm(pairs, sets, documents, width, percent), "confirmed")
         near = found if near is None else near.union(found)
 
     for side in ("a", "b"):
-        near = near.join(sets.select(F.col("id").alias(side), F.col("first.doc_id").alias(f"doc_{side}")).hint("merge"), side)
+        near = near.join(sets.select(F.col("id").alias(side), F.col("first.doc_id").alias(f"doc_{side}")), side)
     components = connected_components(links.union(near.where("doc_a != doc_b").select("doc_a", "doc_b")))
     component = F.coalesce("component_id", "doc_id")
-    return profiles.join(components.hint("merge"), profiles["doc_id"] == components["id"], "left").select(
+    return profiles.join(components, profiles["doc_id"] == components["id"], "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")
     )
 
